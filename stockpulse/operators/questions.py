@@ -209,7 +209,7 @@ def answer_questions(
     flags = flag_warehouse_questions(questions)
     q = questions.join(flags, "question_id")
     asked = q.filter(F.col("is_warehouse"))
-    periods = question_periods(asked.select("question_id", "text", "asked_on"), default_year, compat)
+    periods = question_periods(asked.select("question_id", "text", "asked_on"), default_year, compat).checkpoint(eager=True)
     distinct = periods.select("period_id", "kind", "start_date", "end_date", "description").distinct()
     ctx = period_context(inbound, inventory, outbound, distinct)
     with_ctx = periods.select("question_id", "period_id").join(ctx, "period_id")
