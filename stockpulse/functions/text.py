@@ -28,31 +28,74 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
 
 
+# The same characters listed one by one, for cheap edge checks.
+WHITE_SPACE_CHARS = (
+    [chr(c) for c in (9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 0x85, 0xA0, 0x1680)]
+    + [chr(c) for c in range(0x2000, 0x200B)]
+    + [chr(c) for c in (0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
+)
+
+DIGITS = "0123456789"
+
+
+def _c(col: Column | str) -> Column:
+    return F.col(col) if isinstance(col, str) else col
+
+
+def _shape(s: Column) -> Column:
+    """The text with every ASCII digit removed: ``'2024-01-05'`` has shape ``'--'``."""
+    return F.translate(s, DIGITS, "")
+
+
 def strip_space(col: Column | str) -> Column:
-    """Remove Unicode white space (tab, U+00A0, U+3000, ...) from both ends."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    """Remove Unicode white space (tab, U+00A0, U+3000, ...) from both ends.
+
+    Text whose first and last characters are not white space is returned as
+    is; only the rest goes through the regular expression.
+    """
+    c = _c(col)
+    edges_clean = ~F.substring(c, 1, 1).isin(*WHITE_SPACE_CHARS) & ~F.substring(c, -1, 1).isin(*WHITE_SPACE_CHARS)
+    return F.when(edges_clean | (F.length(c) == 0), c).otherwise(F.regexp_replace(c, _EDGE_SPACE, ""))
 
 
 def parse_decimal(col: Column | str) -> Column:
     """Read text as a signed decimal number; anything else becomes NULL.
 
     ``' 6 '`` reads as 6.0; ``'n/a'``, ``'NaN'``, ``'12d'``, ``'1,200'``, ``'-'``
-    and ``''`` read as NULL. Numeric input columns are passed through as double.
+    and ``''`` read as NULL. Plain digit strings take a cast without a regular
+    expression.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    s = strip_space(c.cast("string"))
-    return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
+    raw = _c(col).cast("string")
+    plain = (F.length(raw) > 0) & (_shape(raw) == "")
+    s = strip_space(raw)
+    return F.when(plain, raw.try_cast("double")).when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
+
+
+def _fast_day(s: Column) -> Column:
+    """``YYYY-MM-DD`` or ``YYYY-MM-DD HH:MM:SS`` recognised by shape, without a regex."""
+    shape = _shape(s)
+    n = F.length(s)
+    dashes = (F.substring(s, 5, 1) == "-") & (F.substring(s, 8, 1) == "-")
+    day_only = (n == 10) & (shape == "--")
+    with_time = (
+        (n == 19) & (shape == "-- ::") & (F.substring(s, 11, 1) == " ")
+        & (F.substring(s, 14, 1) == ":") & (F.substring(s, 17, 1) == ":")
+    )
+    return dashes & (day_only | with_time)
 
 
 def parse_day(col: Column | str, dots_as_dashes: bool = True) -> Column:
     """Read ``YYYY-MM-DD`` (optionally with a time of day, which is dropped).
 
     Dots read as dashes when ``dots_as_dashes``. Other forms and impossible days
-    such as ``2024.02.30`` give NULL; callers quarantine those rows.
+    such as ``2024.02.30`` give NULL; callers quarantine those rows. The common
+    shapes are recognised by character positions; the regular expression only
+    sees padded or unusual text.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    s = strip_space(c.cast("string"))
+    raw = _c(col).cast("string")
     if dots_as_dashes:
-        s = F.translate(s, ".", "-")
-    return F.when(s.rlike(DAY_PATTERN), F.substring(s, 1, 10).try_cast("date"))
+        raw = F.translate(raw, ".", "-")
+    s = strip_space(raw)
+    return F.when(_fast_day(raw), F.substring(raw, 1, 10).try_cast("date")).when(
+        s.rlike(DAY_PATTERN), F.substring(s, 1, 10).try_cast("date")
+    )

@@ -4,14 +4,16 @@ A SKU's series is its daily rows, all zones together, ordered by
 (date, temp_category); gaps between dates are not filled, so windows count
 rows. Moving averages and weekday means are window functions. The smoothing
 recurrences (exponential, Holt, Croston) are sequential by nature, so they run
-as grouped-map pandas functions over one SKU's series at a time; the series
-length is bounded by the calendar (days x zones), never by shipment volume.
-All per-SKU work shares one shuffle by ``sku_code``: later windows and the
-grouped map reuse that partitioning.
+as one ``mapInPandas`` scan per partition over rows hash-partitioned by SKU and
+sorted by (sku, date, zone); a series is bounded by the calendar (days x
+zones), never by shipment volume. All per-SKU work shares that one shuffle by
+``sku_code``: the windows and the scan reuse its partitioning.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -56,90 +58,95 @@ def weekday_forecast(daily: DataFrame) -> DataFrame:
     return daily.select(*KEYS, "dayofweek", "daily_boxes", F.avg("daily_boxes").over(w).alias("forecast"))
 
 
-# --- sequential recurrences, one SKU series per call -------------------------------------------
-
-
-def _ema(y: np.ndarray, alpha: float) -> np.ndarray:
-    e = np.empty(len(y))
-    acc = 0.0
-    for t, v in enumerate(y):
-        acc = v if t == 0 else alpha * v + (1.0 - alpha) * acc
-        e[t] = acc
-    return e
-
-
-def _holt(y: np.ndarray, alpha: float, beta: float):
-    n = len(y)
-    level, trend, fc = np.empty(n), np.empty(n), np.full(n, np.nan)
-    lev, tr = 0.0, 0.0
-    for t, v in enumerate(y):
-        if t == 0:
-            lev, tr = v, 0.0
-        else:
-            f = lev + tr
-            fc[t] = f
-            new_lev = alpha * v + (1.0 - alpha) * f
-            tr = beta * (new_lev - lev) + (1.0 - beta) * tr
-            lev = new_lev
-        level[t], trend[t] = lev, tr
-    return level, trend, fc
-
-
-def _croston_steps(days: np.ndarray, sizes: np.ndarray, alpha: float):
-    """Croston state after each distinct date: (demands, z, p), NaN before the first demand."""
-    n = len(days)
-    cnt = np.zeros(n, dtype=np.int64)
-    z_out, p_out = np.full(n, np.nan), np.full(n, np.nan)
-    demands, z, p, prev = 0, np.nan, np.nan, None
-    start = days[0] if n else 0
-    for i in range(n):
-        s = sizes[i]
-        if s > 0:
-            if demands == 0:
-                z, p = s, float(days[i] - start + 1)
-            else:
-                q = float(days[i] - prev)
-                z = z + alpha * (s - z)
-                p = p + alpha * (q - p)
-            demands += 1
-            prev = days[i]
-        cnt[i], z_out[i], p_out[i] = demands, z, p
-    return cnt, z_out, p_out
+# --- sequential recurrences over SKU-partitioned, sorted rows ----------------------------------
 
 
-def _day_numbers(dates: pd.Series) -> np.ndarray:
-    return (pd.to_datetime(dates).values.astype("datetime64[D]").astype(np.int64))
-
-
-def _recurrence_columns(alpha: float, holt_alpha: float, holt_beta: float, croston_alpha: float):
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(SERIES_ORDER, kind="mergesort").reset_index(drop=True)
-        y = pdf["daily_boxes"].to_numpy(dtype=float)
-        ema = _ema(y, alpha)
-        ema_fc = np.concatenate([[np.nan], ema[:-1]]) if len(y) else ema
-        level, trend, holt_fc = _holt(y, holt_alpha, holt_beta)
-        # Croston runs on per-date totals; a row sees the state of earlier dates only.
-        days = _day_numbers(pdf["date"])
-        udays, inverse = np.unique(days, return_inverse=True)
-        sizes = np.bincount(inverse, weights=y, minlength=len(udays))
-        _, z, p = _croston_steps(udays, sizes, croston_alpha)
-        before = np.concatenate([[np.nan], z[:-1] / p[:-1]]) if len(udays) else z
-        out = pdf.assign(
-            ema=ema,
-            ema_forecast=ema_fc,
-            level=level,
-            trend=trend,
-            holt_forecast=holt_fc,
-            croston_forecast=before[inverse],
-        )
-        return out
+class _SeriesState:
+    """Recurrence state of the SKU series being scanned; reset at each new SKU."""
+
+    def __init__(self):
+        self.sku = None
+
+    def reset(self, sku, first_day):
+        self.sku = sku
+        self.t = 0
+        self.ema = 0.0
+        self.level = 0.0
+        self.trend = 0.0
+        # Croston: demands so far, size z, interval p, last demand day, first day,
+        # the day being summed and its running total, and z / p before that day.
+        self.demands, self.z, self.p, self.prev = 0, math.nan, math.nan, None
+        self.first = first_day
+        self.day, self.day_total, self.before = None, 0.0, math.nan
+
+    def close_day(self, alpha):
+        if self.day is not None and self.day_total > 0:
+            if self.demands == 0:
+                self.z, self.p = self.day_total, float(self.day - self.first + 1)
+            else:
+                self.z += alpha * (self.day_total - self.z)
+                self.p += alpha * (float(self.day - self.prev) - self.p)
+            self.demands += 1
+            self.prev = self.day
+
+
+def _recurrence_batches(alpha: float, holt_alpha: float, holt_beta: float, croston_alpha: float):
+    def fn(batches):
+        st = _SeriesState()
+        for pdf in batches:
+            skus = pdf["sku_code"].tolist()
+            days = _day_numbers(pdf["date"]).tolist()
+            ys = pdf["daily_boxes"].astype(float).tolist()
+            n = len(ys)
+            ema, ema_fc = [0.0] * n, [math.nan] * n
+            level, trend, holt_fc, cro = [0.0] * n, [0.0] * n, [math.nan] * n, [math.nan] * n
+            for i in range(n):
+                sku, d, y = skus[i], days[i], ys[i]
+                if sku != st.sku:
+                    st.reset(sku, d)
+                if st.t == 0:
+                    st.ema, st.level, st.trend = y, y, 0.0
+                else:
+                    ema_fc[i] = st.ema
+                    st.ema = alpha * y + (1.0 - alpha) * st.ema
+                    f = st.level + st.trend
+                    holt_fc[i] = f
+                    new_level = holt_alpha * y + (1.0 - holt_alpha) * f
+                    st.trend = holt_beta * (new_level - st.level) + (1.0 - holt_beta) * st.trend
+                    st.level = new_level
+                if d != st.day:
+                    st.close_day(croston_alpha)
+                    st.day, st.day_total = d, 0.0
+                    st.before = st.z / st.p if st.demands else math.nan
+                st.day_total += y
+                st.t += 1
+                ema[i], level[i], trend[i], cro[i] = st.ema, st.level, st.trend, st.before
+            yield pdf.assign(
+                ema=ema, ema_forecast=ema_fc, level=level, trend=trend, holt_forecast=holt_fc, croston_forecast=cro
+            )
 
     return fn
 
 
+def _day_numbers(dates: pd.Series) -> np.ndarray:
+    return pd.to_datetime(dates).values.astype("datetime64[D]").astype(np.int64)
+
+
 RECURRENCE_FIELDS = "ema double, ema_forecast double, level double, trend double, holt_forecast double, croston_forecast double"
 
 
+def _by_sku(daily: DataFrame) -> DataFrame:
+    """Hash-partition daily rows by SKU: the one shuffle every per-SKU step reuses."""
+    return daily.repartition("sku_code")
+
+
+def _map_recurrences(partitioned: DataFrame, alpha, holt_alpha, holt_beta, croston_alpha) -> DataFrame:
+    """Run the recurrences over rows already partitioned by SKU; sorts locally, no shuffle."""
+    schema = ", ".join(f"{n} {t}" for n, t in partitioned.dtypes) + ", " + RECURRENCE_FIELDS
+    ordered = partitioned.sortWithinPartitions("sku_code", *SERIES_ORDER)
+    return ordered.mapInPandas(_recurrence_batches(alpha, holt_alpha, holt_beta, croston_alpha), schema)
+
+
 def with_recurrences(
     daily: DataFrame,
     alpha: float = 0.3,
@@ -152,11 +159,11 @@ def with_recurrences(
     ``ema``/``ema_forecast``: e_0 = y_0, e_t = a y_t + (1 - a) e_(t-1), forecast
     e_(t-1). ``level``/``trend``/``holt_forecast``: additive-trend smoothing with
     l_0 = y_0, b_0 = 0. ``croston_forecast``: z / p from the SKU's dates before
-    the row's date. One grouped-map call per SKU series.
+    the row's date. Rows are hash-partitioned by SKU and sorted within each
+    partition; one pass per partition scans every series in order, carrying
+    the state across Arrow batches, so there is no per-SKU call overhead.
     """
-    schema = ", ".join(f"{n} {t}" for n, t in daily.dtypes) + ", " + RECURRENCE_FIELDS
-    fn = _recurrence_columns(alpha, holt_alpha, holt_beta, croston_alpha)
-    return daily.groupBy("sku_code").applyInPandas(fn, schema)
+    return _map_recurrences(_by_sku(daily), alpha, holt_alpha, holt_beta, croston_alpha)
 
 
 def exp_smoothing_forecast(daily: DataFrame, alpha: float = 0.3) -> DataFrame:
@@ -175,36 +182,50 @@ def holt_forecast(daily: DataFrame, alpha: float = 0.3, beta: float = 0.1) -> Da
     )
 
 
-def _croston_summary(alpha: float):
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        days = _day_numbers(pdf["date"])
-        y = pdf["daily_boxes"].to_numpy(dtype=float)
-        udays, inverse = np.unique(days, return_inverse=True)
-        sizes = np.bincount(inverse, weights=y, minlength=len(udays))
-        cnt, z, p = _croston_steps(udays, sizes, alpha)
-        demands = int(cnt[-1]) if len(cnt) else 0
-        zl, pl = (z[-1], p[-1]) if demands else (np.nan, np.nan)
-        return pd.DataFrame(
-            {
-                "sku_code": [pdf["sku_code"].iloc[0]],
-                "demands": [demands],
-                "size_level": [zl],
-                "interval_level": [pl],
-                "forecast": [zl / pl if demands else np.nan],
-            }
-        )
+def _croston_batches(alpha: float):
+    def fn(batches):
+        st = _SeriesState()
+        out = {"sku_code": [], "demands": [], "size_level": [], "interval_level": [], "forecast": []}
+
+        def emit():
+            st.close_day(alpha)
+            has = st.demands > 0
+            out["sku_code"].append(st.sku)
+            out["demands"].append(st.demands)
+            out["size_level"].append(st.z if has else math.nan)
+            out["interval_level"].append(st.p if has else math.nan)
+            out["forecast"].append(st.z / st.p if has else math.nan)
+
+        for pdf in batches:
+            skus = pdf["sku_code"].tolist()
+            days = _day_numbers(pdf["date"]).tolist()
+            ys = pdf["daily_boxes"].astype(float).tolist()
+            for sku, d, y in zip(skus, days, ys):
+                if sku != st.sku:
+                    if st.sku is not None:
+                        emit()
+                    st.reset(sku, d)
+                if d != st.day:
+                    st.close_day(alpha)
+                    st.day, st.day_total = d, 0.0
+                st.day_total += y
+        if st.sku is not None:
+            emit()
+        yield pd.DataFrame(out).astype({"sku_code": "int64", "demands": "int64"})
 
     return fn
 
 
 def croston_forecast(daily: DataFrame, alpha: float = 0.1) -> DataFrame:
-    """Croston's intermittent-demand forecast per SKU from its per-date box totals."""
+    """Croston's intermittent-demand forecast per SKU from its per-date box totals.
+
+    One scan per SKU partition in (sku, date) order; a SKU's series is bounded
+    by its calendar days and zones.
+    """
     schema = "sku_code bigint, demands bigint, size_level double, interval_level double, forecast double"
-    return (
-        daily.select("sku_code", "date", "daily_boxes")
-        .groupBy("sku_code")
-        .applyInPandas(_croston_summary(alpha), schema)
-    )
+    rows = _by_sku(daily.select("sku_code", "date", "temp_category", "daily_boxes"))
+    ordered = rows.sortWithinPartitions("sku_code", *SERIES_ORDER)
+    return ordered.mapInPandas(_croston_batches(alpha), schema)
 
 
 def all_forecasts(daily: DataFrame, window: int = 7, alpha: float = 0.3) -> DataFrame:
@@ -221,14 +242,15 @@ def with_model_forecasts(daily: DataFrame, window: int = 7, alpha: float = 0.3,
     """Daily rows with one forecast column per model (see ``MODEL_COLUMNS``)."""
     w = _series_window()
     wd = Window.partitionBy("sku_code", "dayofweek")
-    base = daily.select(
+    base = _by_sku(daily).select(
         *KEYS,
         "dayofweek",
         "daily_boxes",
         F.avg("daily_boxes").over(w.rowsBetween(-window, -1)).alias("fc_moving_average"),
         F.avg("daily_boxes").over(wd).alias("fc_weekday_pattern"),
     )
-    rec = with_recurrences(base, alpha=alpha, **recurrence)
+    params = {"holt_alpha": 0.3, "holt_beta": 0.1, "croston_alpha": 0.1, **recurrence}
+    rec = _map_recurrences(base, alpha, params["holt_alpha"], params["holt_beta"], params["croston_alpha"])
     return rec.withColumnsRenamed(
         {"ema_forecast": "fc_exponential_smoothing", "holt_forecast": "fc_holt", "croston_forecast": "fc_croston"}
     )

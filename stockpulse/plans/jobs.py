@@ -17,6 +17,8 @@ from stockpulse.operators import demand, features, forecast, periods, questions,
 from stockpulse.operators import inventory as inv
 from stockpulse.operators import segment
 from stockpulse.operators.prepare import prepare_shipments, shipment_quality_report
+from stockpulse.session import scratch_path
+from stockpulse.sources import sinks
 from stockpulse.sources.shipments import read_shipments
 from stockpulse.sources.warehouse import load_inbound, load_inventory, load_outbound
 
@@ -51,8 +53,17 @@ def daily_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.daily_demand(prepared_shipments(spark, data_dir))
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def shipment_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepared_shipments(spark, data_dir)
+    """Clean the export, write the prepared table and the quarantine, return the prepared rows."""
+    out = scratch_path(spark, "shipment_ingest")
+    prep = prepare_shipments(raw_shipments(spark, data_dir))
+    prep.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    return _written(prep.rows, f"{out}/prepared")
 
 
 def shipment_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +173,11 @@ def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def horizon_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast.horizon_forecast(daily_rows(spark, data_dir), 7)
+    """The seven-day horizon, also written as CSV with a byte-order mark."""
+    out = scratch_path(spark, "horizon_forecast")
+    horizon = _written(forecast.horizon_forecast(daily_rows(spark, data_dir), 7), f"{out}/horizon")
+    sinks.write_forecast_csv(horizon, f"{out}/horizon_csv")
+    return horizon
 
 
 def recent_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,12 +284,22 @@ def _need(df: DataFrame | None, name: str) -> DataFrame:
     return df
 
 
+def _load_and_write(spark: SparkSession, loaded, name: str) -> DataFrame:
+    if loaded is None:
+        raise FileNotFoundError(f"table {name} is missing")
+    out = scratch_path(spark, f"{name}_load")
+    loaded.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    return _written(loaded.rows, f"{out}/{name}")
+
+
 def inbound_ledger_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _need(inbound_rows(spark, data_dir), "inbound")
+    """Typed inbound ledger, written with its quarantine; the file may be missing elsewhere."""
+    return _load_and_write(spark, load_inbound(spark, table_path(data_dir, "inbound")), "inbound")
 
 
 def outbound_ledger_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _need(outbound_rows(spark, data_dir), "outbound")
+    """Typed outbound ledger, written with its quarantine."""
+    return _load_and_write(spark, load_outbound(spark, table_path(data_dir, "outbound")), "outbound")
 
 
 def inventory_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,23 +311,25 @@ def report_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return periods.period_rows(inbound_ledger_load(spark, data_dir), report_periods(spark, data_dir))
+    return periods.period_rows(_need(inbound_rows(spark, data_dir), "inbound"), report_periods(spark, data_dir))
 
 
 def latest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return periods.latest_rows(inbound_ledger_load(spark, data_dir), ["date", "in_cntr", "sku_code", "in_qty"], 5000)
+    ledger = _need(inbound_rows(spark, data_dir), "inbound")
+    return periods.latest_rows(ledger, ["date", "in_cntr", "sku_code", "in_qty"], 5000)
 
 
 def inbound_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return periods.inbound_summary(inbound_ledger_load(spark, data_dir), report_periods(spark, data_dir))
+    return periods.inbound_summary(_need(inbound_rows(spark, data_dir), "inbound"), report_periods(spark, data_dir))
 
 
 def outbound_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return periods.outbound_summary(outbound_ledger_load(spark, data_dir), report_periods(spark, data_dir))
+    return periods.outbound_summary(_need(outbound_rows(spark, data_dir), "outbound"), report_periods(spark, data_dir))
 
 
 def approx_period_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return periods.approx_period_distinct_counts(inbound_ledger_load(spark, data_dir), report_periods(spark, data_dir))
+    ledger = _need(inbound_rows(spark, data_dir), "inbound")
+    return periods.approx_period_distinct_counts(ledger, report_periods(spark, data_dir))
 
 
 def period_top_skus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -331,7 +358,7 @@ def period_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inventory_vs_outbound(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inv.inventory_vs_outbound(inventory_snapshot_load(spark, data_dir), outbound_ledger_load(spark, data_dir))
+    return inv.inventory_vs_outbound(inventory_snapshot_load(spark, data_dir), _need(outbound_rows(spark, data_dir), "outbound"))
 
 
 # --- questions -----------------------------------------------------------------------------------------

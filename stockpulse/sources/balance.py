@@ -1,0 +1,21 @@
+"""Spread a small scan over the session's cores.
+
+A large input arrives in many files and row groups, so its scan already runs
+in many tasks. A small table stored as one row group is read by one or two
+tasks, and every per-row expression after it runs there too. For such inputs
+a round-robin repartition to the default parallelism is a cheap shuffle that
+lets the parsing use every core; inputs that already have enough partitions
+are returned unchanged.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    sc = df.sparkSession.sparkContext
+    target = min_partitions or sc.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
