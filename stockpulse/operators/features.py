@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpulse.functions.numeric import sample_std_of_array
+from stockpulse.functions.ranking import exact_median
 
 Y = "daily_boxes"
 
@@ -143,11 +144,6 @@ def sku_features(daily: DataFrame) -> DataFrame:
     return agg.withColumns({"cv": _cv(), **_pattern_cols(), "weekend_ratio": _weekend_ratio()}).select(*FEATURE_COLUMNS)
 
 
-def exact_median(df: DataFrame, col: str) -> DataFrame:
-    """One-row frame with the exact median of ``col`` (mean of the middle two for even counts)."""
-    return df.agg(F.percentile(col, 0.5).alias("_median"))
-
-
 def sku_demand_classes(features: DataFrame) -> DataFrame:
     """Variability band, intermittency band and demand-versus-variability quadrant per SKU."""
     cv = F.col("cv")

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpulse.functions.numeric import round_half_even
-from stockpulse.operators.features import CLUSTER_FEATURES, exact_median
+from stockpulse.functions.ranking import dense_index, exact_median
+from stockpulse.operators.features import CLUSTER_FEATURES
 
 FEATS = CLUSTER_FEATURES
 
@@ -221,6 +222,7 @@ def dbscan_clusters(scaled: DataFrame, eps: float = 0.5, min_samples: int = 2) -
     """
     if min_samples != 2:
         raise ValueError("only min_samples=2 (connected components) is supported")
+    scaled = _checkpoint(scaled.select("sku_code", *FEATS))
     groups = scaled.groupBy(*FEATS).agg(F.min("sku_code").alias("rep"), F.count(F.lit(1)).alias("size"))
     groups = _checkpoint(groups)
     edges = neighbour_pairs(groups, eps)
@@ -229,8 +231,7 @@ def dbscan_clusters(scaled: DataFrame, eps: float = 0.5, min_samples: int = 2) -
         F.sum("size").alias("members")
     )
     real = sizes.filter(F.col("members") >= 2).select("label")
-    # One row per cluster: number them in a global window over cluster labels.
-    numbered = real.select("label", (F.row_number().over(Window.orderBy("label")) - 1).cast("int").alias("cid"))
+    numbered = dense_index(real, ["label"], "cid").withColumn("cid", F.col("cid").cast("int"))
     n_clusters = real.agg(F.count(F.lit(1)).cast("int").alias("n_clusters"))
     rep_of = scaled.join(groups, FEATS).select("sku_code", "rep")
     out = (
@@ -565,11 +566,6 @@ def cluster_policies(labelled: DataFrame, policies: DataFrame) -> DataFrame:
 
 # --- nearest neighbours --------------------------------------------------------------------------------
 
-# Above this many SKUs the reference vectors are no longer broadcast whole;
-# the block join below takes over.
-BROADCAST_SKU_LIMIT = 200_000
-
-
 def _kth_smallest_rows(x: np.ndarray, ref: np.ndarray, k: int) -> np.ndarray:
     """For each row of ``x`` the ``k`` smallest distances to ``ref`` (sorted), chunked."""
     out = np.full((len(x), k), np.inf)
@@ -583,55 +579,39 @@ def _kth_smallest_rows(x: np.ndarray, ref: np.ndarray, k: int) -> np.ndarray:
     return out
 
 
-def k_distance(scaled: DataFrame, k: int = 5, blocks: int | None = None) -> DataFrame:
+def k_distance(scaled: DataFrame, k: int = 5, block_size: int = 5000) -> DataFrame:
     """Distance from each SKU to its k-th nearest vector (itself first, at 0), ranked descending.
 
-    Exact. Up to ``BROADCAST_SKU_LIMIT`` SKUs the vectors are broadcast once and
-    each task scans them with NumPy; beyond that the vectors are cut into hash
-    blocks, block pairs are joined, each pair keeps every SKU's k best
-    candidates, and a final aggregate merges the candidates per SKU.
+    Exact. Vectors are cut into hash blocks of about ``block_size``; every SKU
+    visits every block through an equi-join on the block id, each task
+    compares its SKUs with one block in NumPy and keeps their k best
+    distances, and an aggregate merges the candidates per SKU. No block is
+    larger than ``block_size`` plus hash imbalance, and nothing passes through
+    the driver. The work is quadratic in the number of SKUs.
     """
     n = scaled.count()
     pts = scaled.select("sku_code", *FEATS)
-    schema = "sku_code bigint, cand array<double>"
-
-    if n <= BROADCAST_SKU_LIMIT and blocks is None:
-        ref = pts.toPandas()[FEATS].to_numpy(dtype=float)
-        bc = scaled.sparkSession.sparkContext.broadcast(ref)
-
-        def knn(batches):
-            r = bc.value
-            for pdf in batches:
-                best = _kth_smallest_rows(pdf[FEATS].to_numpy(dtype=float), r, k)
-                yield pd.DataFrame({"sku_code": pdf["sku_code"].to_numpy(), "cand": list(best)})
-
-        cands = pts.mapInPandas(knn, schema)
-        kth = cands.select("sku_code", F.col("cand")[k - 1].alias("kd"))
-    else:
-        nb = blocks or max(1, math.ceil(n / 20_000))
-        blk = pts.withColumn("_b", F.pmod(F.xxhash64("sku_code"), F.lit(nb)).cast("int"))
-        packed = blk.groupBy("_b").agg(F.collect_list(F.array(*[F.col(f) for f in FEATS])).alias("_ref"))
-        # Every SKU visits every reference block: an equi-join on the block id.
-        visits = blk.withColumn("_rb", F.explode(F.sequence(F.lit(0), F.lit(nb - 1))))
-        pairs = visits.join(packed.withColumnRenamed("_b", "_rb"), "_rb")
-
-        def knn_block(batches):
-            for pdf in batches:
-                for rb, grp in pdf.groupby("_rb"):
-                    ref = np.array(grp["_ref"].iloc[0].tolist(), dtype=float)
-                    best = _kth_smallest_rows(grp[FEATS].to_numpy(dtype=float), ref, k)
-                    yield pd.DataFrame({"sku_code": grp["sku_code"].to_numpy(), "cand": list(best)})
-
-        cands = pairs.mapInPandas(knn_block, schema)
-        merged = cands.select("sku_code", F.explode("cand").alias("d")).groupBy("sku_code").agg(
-            F.array_sort(F.collect_list("d")).alias("all")
-        )
-        kth = merged.select("sku_code", F.col("all")[k - 1].alias("kd"))
+    nb = max(2, math.ceil(n / block_size))
+    blk = pts.withColumn("_b", F.pmod(F.xxhash64("sku_code"), F.lit(nb)).cast("int"))
+    packed = blk.groupBy("_b").agg(F.collect_list(F.array(*[F.col(f) for f in FEATS])).alias("_ref"))
+    visits = blk.withColumn("_rb", F.explode(F.sequence(F.lit(0), F.lit(nb - 1))))
+    pairs = visits.join(packed.withColumnRenamed("_b", "_rb"), "_rb")
+
+    def knn_block(batches):
+        for pdf in batches:
+            for _, grp in pdf.groupby("_rb"):
+                ref = np.array(grp["_ref"].iloc[0].tolist(), dtype=float)
+                best = _kth_smallest_rows(grp[FEATS].to_numpy(dtype=float), ref, k)
+                yield pd.DataFrame({"sku_code": grp["sku_code"].to_numpy(), "cand": list(best)})
+
+    cands = pairs.mapInPandas(knn_block, "sku_code bigint, cand array<double>")
+    kth = cands.groupBy("sku_code").agg(
+        F.element_at(F.array_sort(F.flatten(F.collect_list("cand"))), k).alias("kd")
+    )
     kd = F.when(F.lit(n) >= k, F.when(F.col("kd") < float("inf"), F.col("kd")))
     ranked = kth.select("sku_code", kd.alias("k_distance"))
-    # The ranking is over every SKU: one sorted pass numbers the positions.
-    w = Window.orderBy(F.desc_nulls_last("k_distance"), F.asc("sku_code"))
-    return ranked.select("sku_code", "k_distance", F.row_number().over(w).cast("bigint").alias("position"))
+    positioned = dense_index(ranked, [F.desc_nulls_last("k_distance"), F.asc("sku_code")], "position", start=1)
+    return positioned.select("sku_code", "k_distance", "position")
 
 
 # --- bootstrap stability -------------------------------------------------------------------------------

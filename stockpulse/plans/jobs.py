@@ -212,13 +212,14 @@ def zone_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    daily = daily_rows(spark, data_dir)
+    daily = daily_rows(spark, data_dir).checkpoint(eager=True)
     return report.recommendations(report.weekday_insights(daily), report.zone_share(daily))
 
 
 def summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    prepared = prepared_shipments(spark, data_dir)
-    return report.summary_report(prepared, demand.daily_demand(prepared))
+    # Every section reads the same rows: materialise them once.
+    prepared = prepared_shipments(spark, data_dir).checkpoint(eager=True)
+    return report.summary_report(prepared, demand.daily_demand(prepared).checkpoint(eager=True))
 
 
 # --- segmentation ------------------------------------------------------------------------------------

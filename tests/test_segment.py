@@ -86,13 +86,13 @@ def test_pca_matches_numpy(tables):
     assert got.ev1.iloc[0] == pytest.approx(vals[order[0]] / vals.sum())
 
 
-def test_k_distance_both_paths_match_brute_force(tables):
+def test_k_distance_matches_brute_force_for_any_block_size(tables):
     _, _, scaled, pdf = tables
     x = pdf[FEATS].to_numpy()
     d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
     exp = np.sort(d, axis=1)[:, 4]
-    for blocks in (None, 3):
-        got = segment.k_distance(scaled, 5, blocks=blocks).toPandas().set_index("sku_code").loc[pdf.sku_code]
+    for block_size in (5000, 700):
+        got = segment.k_distance(scaled, 5, block_size=block_size).toPandas().set_index("sku_code").loc[pdf.sku_code]
         assert np.allclose(got.k_distance.to_numpy(), exp, atol=1e-9)
         assert sorted(got.position) == list(range(1, len(pdf) + 1))
 
