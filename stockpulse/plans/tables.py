@@ -59,7 +59,11 @@ class SnapshotTable:
         st = self.state()
         version = st["version"] + 1
         data.write.mode("overwrite").parquet(f"{self.root}/v{version:05d}")
-        new = {**st, **updates, "version": version}
+        self.commit_state({**st, **updates, "version": version})
+
+    def commit_state(self, new: dict) -> None:
+        """Replace the committed state record (written to a temp file, then renamed)."""
+        version = new["version"]
         fs, final, jvm = _fs(self.spark, f"{self.root}/{POINTER}")
         tmp = jvm.org.apache.hadoop.fs.Path(f"{self.root}/.{POINTER}.{version}.tmp")
         out = fs.create(tmp, True)
@@ -89,25 +93,78 @@ def merge_daily(current: DataFrame, batch_daily: DataFrame) -> DataFrame:
     return with_day_labels(merged).select(*DAILY_COLUMNS)
 
 
-def apply_shipment_files(spark: SparkSession, raw: DataFrame, root: str) -> SnapshotTable:
+class MonthlyTable:
+    """A daily table stored as one folder per calendar month, versioned per commit.
+
+    The committed state maps each month to the folder holding its current
+    rows, plus the files applied so far. A merge rewrites only the months its
+    batch touches and commits the new map in one atomic rename, so the cost of
+    a file is proportional to the months it touches, not to the table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self._pointer = SnapshotTable(spark, root, schema)
+
+    def state(self) -> dict:
+        st = self._pointer.state()
+        st.setdefault("months", {})
+        return st
+
+    def read(self, months: list[str] | None = None) -> DataFrame:
+        st = self.state()
+        wanted = st["months"] if months is None else {m: st["months"][m] for m in months if m in st["months"]}
+        if not wanted:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/{d}" for d in wanted.values()])
+
+    def commit_months(self, rows: DataFrame, touched: list[str], **updates) -> None:
+        """Write ``rows`` (covering exactly the ``touched`` months) and commit them with ``updates``."""
+        st = self.state()
+        version = st["version"] + 1
+        folder = f"v{version:05d}"
+        rows.withColumn("_month", F.date_format("date", "yyyy-MM")).write.mode("overwrite").partitionBy(
+            "_month"
+        ).parquet(f"{self.root}/{folder}")
+        months = dict(st["months"])
+        for m in touched:
+            months[m] = f"{folder}/_month={m}"
+        self._pointer.commit_state({**st, **updates, "version": version, "months": months})
+
+
+def apply_shipment_files(spark: SparkSession, raw: DataFrame, root: str) -> MonthlyTable:
     """Merge each not-yet-applied source file into the daily demand table, in file-name order.
 
     Each file is cleaned like the batch ingest (unreadable dates go to
-    ``<root>/quarantine``), aggregated to daily rows and added into the table;
-    the file name is recorded in the same commit. Files already recorded are
-    skipped, so a restart after a stop applies each file exactly once.
+    ``<root>/quarantine``) and aggregated to daily rows; the months it touches
+    (its own and those of late rows) are re-read, summed with the batch and
+    rewritten, and the file name is recorded in the same commit. Files already
+    recorded are skipped, so a restart after a stop applies each file exactly
+    once.
     """
-    table = SnapshotTable(spark, root, DAILY_SCHEMA)
+    table = MonthlyTable(spark, root, DAILY_SCHEMA)
+    applied = set(table.state()["applied"])
     # The list of file names is metadata: one row per monthly file.
     files = sorted(r[0] for r in raw.select("src_file").distinct().collect() if r[0] is not None)
-    for name in files:
+    pending = [f for f in files if f not in applied]
+    if not pending:
+        return table
+    # Clean the pending files once; each is then merged and committed on its own.
+    prep = prepare_shipments(raw.filter(F.col("src_file").isin(pending)))
+    prep.quarantine.write.mode("overwrite").partitionBy("src_file").parquet(f"{table.root}/quarantine")
+    prepared = prep.rows.checkpoint(eager=True)
+    for name in pending:
         st = table.state()
         if name in st["applied"]:
             continue
-        prep = prepare_shipments(raw.filter(F.col("src_file") == name))
-        prep.quarantine.write.mode("overwrite").parquet(f"{table.root}/quarantine/{name}")
-        merged = merge_daily(table.read(), daily_demand(prep.rows))
-        table.commit(merged, applied=st["applied"] + [name])
+        # One file's daily rows: small, and cheap to recompute if lost.
+        batch = daily_demand(prepared.filter(F.col("src_file") == name)).persist()
+        touched = sorted(r[0] for r in batch.select(F.date_format("date", "yyyy-MM")).distinct().collect())
+        merged = merge_daily(table.read(touched), batch)
+        table.commit_months(merged, touched, applied=st["applied"] + [name])
+        batch.unpersist()
     return table
 
 
