@@ -52,9 +52,17 @@ def moving_average_forecast(daily: DataFrame, window: int = 7) -> DataFrame:
     )
 
 
-def weekday_forecast(daily: DataFrame) -> DataFrame:
-    """In-sample weekday mean: each row gets its SKU's mean boxes on that weekday, zones pooled."""
+def weekday_forecast(daily: DataFrame, causal: bool = False) -> DataFrame:
+    """Weekday-mean forecast: each row gets its SKU's mean boxes on that weekday, zones pooled.
+
+    By default the mean is in-sample (all of the SKU's rows on that weekday,
+    the row itself included). With ``causal`` only earlier rows of that
+    weekday count, in (date, zone) order, so the score is out-of-sample; the
+    first such row has no forecast.
+    """
     w = Window.partitionBy("sku_code", "dayofweek")
+    if causal:
+        w = w.orderBy(*SERIES_ORDER).rowsBetween(Window.unboundedPreceding, -1)
     return daily.select(*KEYS, "dayofweek", "daily_boxes", F.avg("daily_boxes").over(w).alias("forecast"))
 
 

@@ -307,6 +307,33 @@ SELECT question_id, (text LIKE '%출고%' OR text LIKE '%주문%' OR text LIKE '
        OR text LIKE '%입고%' OR text LIKE '%이상%' OR text LIKE '%현황%' OR text LIKE '%확인%') AS is_warehouse
 FROM questions"""
 
+HORIZON_TOTALS_SQL = f"""WITH h AS ({HORIZON_FORECAST_SQL})
+SELECT 'date' AS level, date, CAST(NULL AS BIGINT) AS sku_code, sum(forecast_boxes) AS total_forecast FROM h GROUP BY date
+UNION ALL
+SELECT 'sku', CAST(NULL AS DATE), sku_code, sum(forecast_boxes) FROM h GROUP BY sku_code"""
+
+RECOMMENDATIONS_SQL = _with_daily(f"""
+, per AS (SELECT weekday_kr, avg(daily_boxes) m FROM daily GROUP BY weekday_kr),
+z AS (SELECT temp_category, sum(daily_boxes) t FROM daily GROUP BY temp_category),
+top AS (SELECT temp_category, t * 100 / (SELECT sum(t) FROM z) AS pct FROM z ORDER BY t DESC, temp_category LIMIT 1),
+means AS (SELECT avg(daily_boxes) FILTER (WHERE is_weekend = 0) AS wd, avg(daily_boxes) FILTER (WHERE is_weekend = 1) AS we FROM daily)
+SELECT 1 AS line_no, '• ' || (SELECT weekday_kr FROM per ORDER BY m DESC, weekday_kr LIMIT 1)
+       || '요일은 입고량이 가장 많으므로 충분한 인력 및 공간 확보 필요' AS text
+UNION ALL
+SELECT 2, '• 주말 입고량이 평일 대비 ' || CASE WHEN we > wd THEN '높으므로' ELSE '낮으므로' END || ' 주말 운영 전략 검토' FROM means
+UNION ALL
+SELECT 3, '• ' || temp_category || ' 상품이 전체의 ' || printf('%.1f', {_r2('pct', 1)}) || '%를 차지하므로 별도 관리 필요' FROM top""")
+
+SKU_DEMAND_CLASSES_SQL = f"""WITH {PREPARED_SHIPMENTS},{DAILY},{_SKU_BASE},
+med AS (SELECT median(mean_demand) AS m FROM feat)
+SELECT sku_code,
+       CASE WHEN cv < 0.5 THEN '안정적' WHEN cv < 1.0 THEN '중간 변동성' WHEN cv >= 1.0 THEN '높은 변동성' END AS cv_band,
+       CASE WHEN zero_demand_ratio < 0.1 THEN '안정적' WHEN zero_demand_ratio < 0.3 THEN '간헐적' ELSE '매우 불규칙' END AS zero_band,
+       CASE WHEN mean_demand > med.m THEN '고수요' ELSE '저수요' END AS demand_level,
+       CASE WHEN cv IS NULL THEN NULL
+            ELSE (CASE WHEN mean_demand > med.m THEN '고수요' ELSE '저수요' END) || '-' || (CASE WHEN cv < 1.0 THEN '저변동' ELSE '고변동' END) END AS quadrant
+FROM feat, med"""
+
 QUERIES: dict[str, str] = {
     "shipment_ingest": SHIPMENT_INGEST_SQL,
     "shipment_quality_report": SHIPMENT_QUALITY_REPORT_SQL,
@@ -343,4 +370,7 @@ QUERIES: dict[str, str] = {
     "latest_rows": LATEST_ROWS_SQL,
     "inventory_vs_outbound": INVENTORY_VS_OUTBOUND_SQL,
     "flag_warehouse_questions": FLAG_WAREHOUSE_QUESTIONS_SQL,
+    "horizon_totals": HORIZON_TOTALS_SQL,
+    "recommendations": RECOMMENDATIONS_SQL,
+    "sku_demand_classes": SKU_DEMAND_CLASSES_SQL,
 }

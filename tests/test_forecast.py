@@ -115,3 +115,9 @@ def test_horizon_skips_unseen_weekdays(spark):
     assert all(str(r.date) > last for r in h)
     seen = {(r[1], r[2], pd.Timestamp(r[0]).dayofweek) for r in ROWS}
     assert {(r.sku_code, r.temp_category, pd.Timestamp(r.date).dayofweek) for r in h} <= seen
+
+
+def test_causal_weekday_forecast_uses_earlier_rows_only(spark):
+    rows = [("2024-01-01", 1, "냉장", 4.0), ("2024-01-08", 1, "냉장", 8.0), ("2024-01-15", 1, "냉장", 3.0)]
+    got = forecast.weekday_forecast(_daily(spark, rows), causal=True).orderBy("date").collect()
+    assert [r.forecast for r in got] == [None, 4.0, 6.0]
