@@ -127,13 +127,18 @@ def kmeans_fit(scaled: DataFrame, k: int = 4, seed: int = 42, n_init: int = 10,
     return labels
 
 
-def rank_clusters(labels: DataFrame, features: DataFrame, label: str = "cluster") -> DataFrame:
-    """Map cluster ids to 0.. by descending mean of unscaled mean_demand (ties: smallest member SKU)."""
+def rank_clusters(labels: DataFrame, features: DataFrame, label: str = "cluster", ties: str = "member") -> DataFrame:
+    """Map cluster ids to 0.. by descending mean of unscaled mean_demand.
+
+    Ties go to the cluster with the smallest member SKU (``ties="member"``) or
+    to the smaller cluster id (``ties="id"``).
+    """
     stats = labels.join(features.select("sku_code", "mean_demand"), "sku_code").groupBy(label).agg(
         F.avg("mean_demand").alias("_m"), F.min("sku_code").alias("_first")
     )
+    tie = F.asc("_first") if ties == "member" else F.asc(label)
     # One row per cluster: a global window over k rows.
-    w = Window.orderBy(F.desc_nulls_last("_m"), F.asc("_first"))
+    w = Window.orderBy(F.desc_nulls_last("_m"), tie)
     return stats.select(label, (F.row_number().over(w) - 1).cast("int").alias("_rank"))
 
 
@@ -384,7 +389,7 @@ def _reference_points(scaled: DataFrame, per_cluster: int, seed: int = 7) -> pd.
     return picked.join(sizes, "cluster").select("sku_code", "cluster", "_size", *FEATS).toPandas()
 
 
-def silhouette_scores(scaled: DataFrame, per_cluster: int = 2000) -> DataFrame:
+def silhouette_scores(scaled: DataFrame, per_cluster: int = 5000) -> DataFrame:
     """Per-SKU silhouette (Euclidean) against reference members of every cluster.
 
     Mean distances to a cluster use all its members when it has at most
@@ -401,40 +406,45 @@ def silhouette_scores(scaled: DataFrame, per_cluster: int = 2000) -> DataFrame:
     def score(batches):
         ids, cl, pts = bc.value
         labels = np.unique(cl)
+        members = [cl == lab for lab in labels]
         for pdf in batches:
-            x = pdf[FEATS].to_numpy(dtype=float)
-            own = pdf["cluster"].to_numpy()
-            me = pdf["sku_code"].to_numpy()
-            d = np.sqrt(((x[:, None, :] - pts[None, :, :]) ** 2).sum(axis=2))
-            means = np.full((len(x), len(labels)), np.nan)
-            self_in = np.zeros(len(x))
-            for j, lab in enumerate(labels):
-                m = cl == lab
-                cnt = m.sum()
-                sums = d[:, m].sum(axis=1)
-                is_self = (me[:, None] == ids[m][None, :]).any(axis=1) & (own == lab)
-                denom = cnt - is_self.astype(int)
-                with np.errstate(invalid="ignore", divide="ignore"):
-                    means[:, j] = np.where(denom > 0, sums / denom, np.nan)
-                self_in += np.where(own == lab, denom, 0)
-            out = np.zeros(len(x))
-            for i in range(len(x)):
-                j_own = np.searchsorted(labels, own[i])
-                a = means[i, j_own]
-                others = np.delete(means[i], j_own)
-                others = others[~np.isnan(others)]
-                if self_in[i] <= 0 or np.isnan(a) or len(others) == 0:
-                    out[i] = 0.0
-                else:
-                    b = others.min()
-                    mx = max(a, b)
-                    out[i] = 0.0 if mx == 0 else (b - a) / mx
-            yield pd.DataFrame({"sku_code": me, "silhouette": out})
+            x_all = pdf[FEATS].to_numpy(dtype=float)
+            own_all = pdf["cluster"].to_numpy()
+            me_all = pdf["sku_code"].to_numpy()
+            out = np.zeros(len(x_all))
+            for s0 in range(0, len(x_all), 256):
+                x, own, me = x_all[s0 : s0 + 256], own_all[s0 : s0 + 256], me_all[s0 : s0 + 256]
+                d2 = np.zeros((len(x), len(pts)))
+                for f in range(pts.shape[1]):
+                    d2 += (x[:, f, None] - pts[None, :, f]) ** 2
+                d = np.sqrt(d2)
+                means = np.full((len(x), len(labels)), np.nan)
+                self_in = np.zeros(len(x))
+                for j, m in enumerate(members):
+                    cnt = m.sum()
+                    sums = d[:, m].sum(axis=1)
+                    is_self = (me[:, None] == ids[m][None, :]).any(axis=1) & (own == labels[j])
+                    denom = cnt - is_self.astype(int)
+                    with np.errstate(invalid="ignore", divide="ignore"):
+                        means[:, j] = np.where(denom > 0, sums / denom, np.nan)
+                    self_in += np.where(own == labels[j], denom, 0)
+                for i in range(len(x)):
+                    j_own = np.searchsorted(labels, own[i])
+                    a = means[i, j_own]
+                    others = np.delete(means[i], j_own)
+                    others = others[~np.isnan(others)]
+                    if self_in[i] <= 0 or np.isnan(a) or len(others) == 0:
+                        out[s0 + i] = 0.0
+                    else:
+                        b = others.min()
+                        mx = max(a, b)
+                        out[s0 + i] = 0.0 if mx == 0 else (b - a) / mx
+            yield pd.DataFrame({"sku_code": me_all, "silhouette": out})
 
     return scaled.select("sku_code", "cluster", *FEATS).mapInPandas(score, "sku_code bigint, silhouette double")
 
 
-def cluster_quality(scaled: DataFrame, per_cluster: int = 2000) -> DataFrame:
+def cluster_quality(scaled: DataFrame, per_cluster: int = 5000) -> DataFrame:
     """Inertia, silhouette, Calinski-Harabasz and Davies-Bouldin of a labelling of scaled vectors."""
     cents = dict(centroids_of(scaled))
     ids = sorted(cents)
@@ -479,7 +489,7 @@ def cluster_quality(scaled: DataFrame, per_cluster: int = 2000) -> DataFrame:
     )
 
 
-def select_k(scaled: DataFrame, ks=range(2, 11), seed: int = 42, n_init: int = 10, per_cluster: int = 2000) -> DataFrame:
+def select_k(scaled: DataFrame, ks=range(2, 11), seed: int = 42, n_init: int = 10, per_cluster: int = 5000) -> DataFrame:
     """K-means inertia and silhouette for each k, to choose the number of segments."""
     rows = []
     cached = scaled.persist()
@@ -549,8 +559,8 @@ def sku_features_by(daily: DataFrame, period: str) -> DataFrame:
 
 
 def cluster_policies(labelled: DataFrame, policies: DataFrame) -> DataFrame:
-    """Each SKU's segment rank (0 = highest mean demand) and that rank's stock policy row."""
-    ranks = rank_clusters(labelled.select("sku_code", "cluster"), labelled)
+    """Each SKU's segment rank (0 = highest mean demand, ties to the smaller id) and its policy row."""
+    ranks = rank_clusters(labelled.select("sku_code", "cluster"), labelled, ties="id")
     pol = policies.select(
         "cluster_rank", "segment_name", "stock_policy", "safety_days_min", "safety_days_max", "order_cycle",
         "storage_area", "forecast_model",
@@ -569,9 +579,13 @@ def cluster_policies(labelled: DataFrame, policies: DataFrame) -> DataFrame:
 def _kth_smallest_rows(x: np.ndarray, ref: np.ndarray, k: int) -> np.ndarray:
     """For each row of ``x`` the ``k`` smallest distances to ``ref`` (sorted), chunked."""
     out = np.full((len(x), k), np.inf)
-    step = max(1, 4_000_000 // max(1, len(ref)))
+    step = max(1, 1_000_000 // max(1, len(ref)))
     for s in range(0, len(x), step):
-        d = np.sqrt(((x[s : s + step, None, :] - ref[None, :, :]) ** 2).sum(axis=2))
+        xs = x[s : s + step]
+        d2 = np.zeros((len(xs), len(ref)))
+        for f in range(ref.shape[1]):
+            d2 += (xs[:, f, None] - ref[None, :, f]) ** 2
+        d = np.sqrt(d2)
         kk = min(k, d.shape[1])
         part = np.partition(d, kk - 1, axis=1)[:, :kk]
         part.sort(axis=1)
