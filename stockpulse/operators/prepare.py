@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockpulse.functions.calendar import with_calendar
+from stockpulse.functions.calendar import day_type, is_weekend, season_label, with_calendar
 from stockpulse.functions.text import parse_day, parse_decimal, strip_space
 from stockpulse.sources.shipments import REQUIRED_SHIPMENT_COLUMNS, check_columns
 
@@ -39,6 +39,63 @@ def _sku(df: DataFrame):
     return F.col("sku_code").cast("bigint")
 
 
+# --- the cleaning steps one by one, each a DataFrame -> DataFrame function -------------------------
+
+
+def normalize_dates(df: DataFrame, col: str = "date", errors: str = "raise") -> DataFrame:
+    """Parse ``col`` (dots read as dashes, optional time of day dropped) into a date.
+
+    ``errors="raise"`` fails when any non-empty value cannot be read (one
+    distributed check that stops at the first bad row); ``errors="null"``
+    leaves such values NULL for the caller to quarantine.
+    """
+    out = df.withColumn(col, parse_day(F.col(col)))
+    if errors == "raise":
+        bad = df.filter(F.col(col).isNotNull() & parse_day(F.col(col)).isNull()).limit(1).collect()
+        if bad:
+            raise ValueError(f"unreadable {col}: {bad[0][col]!r}")
+    elif errors != "null":
+        raise ValueError("errors must be 'raise' or 'null'")
+    return out
+
+
+def calendar_features(df: DataFrame, col: str = "date") -> DataFrame:
+    """Add year, month, day, dayofweek (Monday 0), ISO week, quarter, weekday_kr, season and day flags."""
+    return with_calendar(df, col)
+
+
+def season_labels(df: DataFrame, col: str = "date") -> DataFrame:
+    """Add ``season``: 봄 for March-May, 여름 June-August, 가을 September-November, else 겨울."""
+    return df.withColumn("season", season_label(F.month(col)))
+
+
+def day_flags(df: DataFrame, col: str = "date") -> DataFrame:
+    """Add is_weekend, day_type, is_month_start (day <= 7) and is_month_end (day >= 24) as 0/1 flags."""
+    dow = F.weekday(col)
+    day = F.dayofmonth(col)
+    return df.withColumns(
+        {
+            "is_weekend": is_weekend(dow),
+            "day_type": day_type(dow),
+            "is_month_start": (day <= 7).cast("int"),
+            "is_month_end": (day >= 24).cast("int"),
+        }
+    )
+
+
+def normalize_zone(df: DataFrame, col: str = "degr") -> DataFrame:
+    """Add ``temp_category``: ``col`` without surrounding Unicode white space."""
+    return df.withColumn("temp_category", strip_space(F.col(col).cast("string")))
+
+
+def coerce_quantities(df: DataFrame) -> DataFrame:
+    """``box_qty`` as a decimal or NULL; pcs_change, in_qty, plt_change likewise but NULL or absent become 0."""
+    cols = {"box_qty": parse_decimal("box_qty")}
+    for name in OPTIONAL_QUANTITIES:
+        cols[name] = F.coalesce(parse_decimal(name), F.lit(0.0)) if name in df.columns else F.lit(0.0)
+    return df.withColumns(cols)
+
+
 def prepare_shipments(raw: DataFrame) -> Prepared:
     """Validate and clean raw shipment rows.
 
@@ -59,19 +116,11 @@ def prepare_shipments(raw: DataFrame) -> Prepared:
     quarantine = tagged.filter(F.col("_day").isNull()).select(
         *[F.col(c).cast("string").alias(c) for c in raw.columns], F.lit(UNREADABLE_DATE).alias("reason")
     )
-    good = tagged.filter(F.col("_day").isNotNull())
-    cols = {
-        "date": F.col("_day"),
-        "sku_code": _sku(raw),
-        "temp_category": strip_space(F.col("degr").cast("string")),
-        "box_qty": parse_decimal("box_qty"),
-    }
-    for name in OPTIONAL_QUANTITIES:
-        cols[name] = F.coalesce(parse_decimal(name), F.lit(0.0)) if name in raw.columns else F.lit(0.0)
+    good = tagged.filter(F.col("_day").isNotNull()).withColumns({"date": F.col("_day"), "sku_code": _sku(raw)})
     for name in ("doc_no", "src_file"):
-        cols[name] = F.col(name).cast("string") if name in raw.columns else F.lit(None).cast("string")
-    base = good.select(*[c.alias(n) for n, c in cols.items()])
-    return Prepared(with_calendar(base).select(*PREPARED_COLUMNS), quarantine)
+        good = good.withColumn(name, F.col(name).cast("string") if name in raw.columns else F.lit(None).cast("string"))
+    cleaned = good.transform(normalize_zone).transform(coerce_quantities)
+    return Prepared(calendar_features(cleaned).select(*PREPARED_COLUMNS), quarantine)
 
 
 def shipment_quality_report(raw: DataFrame) -> DataFrame:

@@ -92,3 +92,28 @@ def test_horizon(example):
         ("2024-03-04", "월", 200, "상온", 7.0),
         ("2024-03-10", "일", 300, "상온", 9.0),
     ])
+
+
+def test_cleaning_steps_compose(spark):
+    from stockpulse.operators import prepare
+
+    # Made-up raw rows for the test.
+    raw = spark.createDataFrame(
+        [("2024.01.06", "\u3000냉장\t", " 6 "), ("2024-12-30 00:00:00", "상온", "1,200")], "date string, degr string, box_qty string"
+    )
+    out = (
+        raw.transform(prepare.normalize_dates)
+        .transform(prepare.normalize_zone)
+        .transform(prepare.coerce_quantities)
+        .transform(prepare.calendar_features)
+        .orderBy("date")
+        .collect()
+    )
+    assert [r.temp_category for r in out] == ["냉장", "상온"]
+    assert [r.box_qty for r in out] == [6.0, None] and out[0].pcs_change == 0.0
+    assert (out[0].dayofweek, out[0].is_weekend, out[0].season, out[0].is_month_start) == (5, 1, "겨울", 1)
+    assert (out[1].week, out[1].is_month_end) == (1, 1)
+    bad = spark.createDataFrame([("2024.02.30",)], "date string")
+    with pytest.raises(ValueError):
+        prepare.normalize_dates(bad)
+    assert prepare.normalize_dates(bad, errors="null").collect()[0].date is None
