@@ -119,3 +119,35 @@ def test_prompts(spark, data_root):
             assert texts[r.question_id] in r.prompt and "SKU" in r.prompt
             ctx_of.setdefault(r.period_id, set()).add(r.prompt.split("JSON):\n", 1)[1].split("\n\n답변", 1)[0])
     assert all(len(v) == 1 for v in ctx_of.values())
+
+
+def test_top_skus_block_cover_matches_brute_force(spark):
+    import random
+
+    import pandas as pd
+
+    rng = random.Random(7)
+    base = dt.date(2024, 1, 1)
+    # Made-up ledger rows for the test, with repeated SKUs and a null quantity.
+    ledger_rows = [
+        (base + dt.timedelta(days=rng.randint(0, 90)), rng.choice([1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12]),
+         None if rng.random() < 0.05 else float(rng.randint(-3, 50)), "C")
+        for _ in range(400)
+    ]
+    inbound = spark.createDataFrame(ledger_rows, "date date, sku_code bigint, in_qty double, in_cntr string")
+    spans = []
+    for i in range(40):
+        s = base + dt.timedelta(days=rng.randint(-20, 100))
+        e = s + dt.timedelta(days=rng.choice([0, 1, 6, 13, 30, 64, 200]))
+        spans.append((f"p{i}", "range", s, e, "x"))
+    per = spark.createDataFrame(spans, "period_id string, kind string, start_date date, end_date date, description string")
+    got = {(r.period_id, r.rank): (r.sku_code, r.qty) for r in periods.period_top_skus(inbound, None, per).collect()}
+    pdf = pd.DataFrame(ledger_rows, columns=["date", "sku_code", "in_qty", "in_cntr"])
+    exp = {}
+    for pid, _, s, e, _ in spans:
+        m = pdf[(pdf.date >= s) & (pdf.date <= e)]
+        tot = m.groupby("sku_code").in_qty.sum(min_count=0).fillna(0).reset_index()
+        tot = tot.sort_values(["in_qty", "sku_code"], ascending=[False, True]).head(10)
+        for rank, (sku, q) in enumerate(zip(tot.sku_code, tot.in_qty), start=1):
+            exp[(pid, rank)] = (int(sku), float(q))
+    assert got == exp
