@@ -121,7 +121,7 @@ def test_prompts(spark, data_root):
     assert all(len(v) == 1 for v in ctx_of.values())
 
 
-def test_top_skus_block_cover_matches_brute_force(spark):
+def test_top_skus_match_brute_force_on_random_spans(spark):
     import random
 
     import pandas as pd
