@@ -61,27 +61,38 @@ def run_cluster_drift(
     ``threshold`` defaults to the 95th percentile of the training distances.
     """
     hist = SnapshotTable(spark, f"{root}/history", DAILY_SCHEMA)
-    if hist.state()["version"] == 0:
-        hist.commit(history.select(*DAILY_COLUMNS))
-    feats = features.sku_features(hist.read()).checkpoint(eager=True)
-    stats = segment.scaler_stats(feats).checkpoint(eager=True)
-    scaled = segment.apply_scaler(feats, stats).checkpoint(eager=True)
-    labels = segment.kmeans_fit(scaled, k).checkpoint(eager=True)
-    cents_by_id = dict(segment.centroids_of(scaled.join(labels, "sku_code")))
-    centroids = [cents_by_id.get(j, [0.0] * len(segment.FEATS)) for j in range(k)]
-    base = distance_to_own_centre(feats, stats, centroids, labels)
-    if threshold is None:
-        threshold = float(base.agg(F.percentile_approx("distance", 0.95, 10000)).collect()[0][0])
+    model = SnapshotTable(spark, f"{root}/model", "sku_code bigint, cluster int")
+    if model.state()["version"] == 0:
+        # First run: build the stored model from the shipment history and keep it,
+        # so a restart scores against the same scaler, centres and labels.
+        if hist.state()["version"] == 0:
+            hist.commit(history.select(*DAILY_COLUMNS))
+        feats = features.sku_features(hist.read()).checkpoint(eager=True)
+        stats_df = segment.scaler_stats(feats)
+        scaled = segment.apply_scaler(feats, stats_df).checkpoint(eager=True)
+        labels = segment.kmeans_fit(scaled, k).checkpoint(eager=True)
+        cents_by_id = dict(segment.centroids_of(scaled.join(labels, "sku_code")))
+        centroids = [cents_by_id.get(j, [0.0] * len(segment.FEATS)) for j in range(k)]
+        base = distance_to_own_centre(feats, stats_df, centroids, labels)
+        if threshold is None:
+            threshold = float(base.agg(F.percentile_approx("distance", 0.95, 10000)).collect()[0][0])
+        stats_row = stats_df.collect()[0].asDict()
+        model.commit(labels, stats=stats_row, centroids=centroids, threshold=threshold)
+    st = model.state()
+    stats = spark.createDataFrame([st["stats"]])
+    centroids = st["centroids"]
+    threshold = st["threshold"] if threshold is None else threshold
+    labels = model.read()
     flags = SnapshotTable(spark, f"{root}/flags", DRIFT_SCHEMA)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        st = flags.state()
-        if batch_id <= st.get("last_batch", -1):
+        if batch_id <= flags.state().get("last_batch", -1):
             return
         add = feed_daily_rows(batch).checkpoint(eager=True)
         touched = add.select("sku_code").distinct()
-        merged = merge_daily(hist.read(), add)
-        hist.commit(merged, last_batch=batch_id)
+        # The history and the flags commit separately; each skips a batch it already holds.
+        if batch_id > hist.state().get("last_batch", -1):
+            hist.commit(merge_daily(hist.read(), add), last_batch=batch_id)
         recent = hist.read().join(touched, "sku_code", "left_semi")
         dist = distance_to_own_centre(features.sku_features(recent), stats, centroids, labels)
         new = dist.select(

@@ -62,3 +62,20 @@ def test_forecast_csv_has_bom_and_korean_text(spark, data_root):
     raw = open(part, "rb").read()
     assert raw.startswith("\ufeff".encode())
     assert set(r.weekday for r in back.collect()) <= set("월화수목금토일")
+
+
+def test_drift_stream_restart_keeps_model_and_history(spark, data_root):
+    from stockpulse.streaming import drift
+
+    folder = f"{data_root}/sf0.001"
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    history = jobs.daily_rows(spark, folder)
+    flags = drift.run_cluster_drift(spark, history, folder, root, file_glob="shipment_feed.parquet")
+    first = sorted(tuple(r) for r in flags.read().collect())
+    model_state = tables.SnapshotTable(spark, f"{root}/model", "sku_code bigint, cluster int").state()
+    hist_state = tables.SnapshotTable(spark, f"{root}/history", tables.DAILY_SCHEMA).state()
+    drift.run_cluster_drift(spark, history, folder, root, file_glob="shipment_feed.parquet")
+    assert sorted(tuple(r) for r in flags.read().collect()) == first
+    assert tables.SnapshotTable(spark, f"{root}/model", "sku_code bigint, cluster int").state() == model_state
+    assert tables.SnapshotTable(spark, f"{root}/history", tables.DAILY_SCHEMA).state() == hist_state
+    assert first and all(r[3] > 0 for r in first)
