@@ -217,9 +217,12 @@ def recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five-section report, also written as one UTF-8 text file with lines in order."""
     # Every section reads the same rows: materialise them once.
     prepared = prepared_shipments(spark, data_dir).checkpoint(eager=True)
-    return report.summary_report(prepared, demand.daily_demand(prepared).checkpoint(eager=True))
+    lines = report.summary_report(prepared, demand.daily_demand(prepared).checkpoint(eager=True)).checkpoint(eager=True)
+    sinks.write_report_text(lines, f"{scratch_path(spark, 'summary_report')}/summary_report.txt")
+    return lines
 
 
 # --- segmentation ------------------------------------------------------------------------------------

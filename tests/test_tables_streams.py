@@ -79,3 +79,16 @@ def test_drift_stream_restart_keeps_model_and_history(spark, data_root):
     assert tables.SnapshotTable(spark, f"{root}/model", "sku_code bigint, cluster int").state() == model_state
     assert tables.SnapshotTable(spark, f"{root}/history", tables.DAILY_SCHEMA).state() == hist_state
     assert first and all(r[3] > 0 for r in first)
+
+
+def test_report_text_file_keeps_line_order(spark, data_root):
+    from stockpulse.operators import report
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/report.txt"
+    prepared = jobs.prepared_shipments(spark, f"{data_root}/sf0.001")
+    lines = report.summary_report(prepared, jobs.daily_demand(spark, f"{data_root}/sf0.001"))
+    sinks.write_report_text(lines, out)
+    part = sorted(glob.glob(f"{out}/part-*"))
+    text = "".join(open(p, encoding="utf-8").read() for p in part).splitlines()
+    assert text == [r.text for r in lines.orderBy("line_no").collect()]
+    assert text[1] == "1. 데이터 기본 정보" and text[0] == "=" * 60
