@@ -216,3 +216,81 @@ def test_question_periods_match_plain_python(spark, data_root, scale):
     got = {r.question_id: (r.kind, r.start_date, r.end_date) for r in questions.question_periods(q).collect()}
     for r in q.collect():
         assert got[r.question_id] == _python_period(r.text, r.asked_on), r.text
+
+
+def _pandas_context(folder: str) -> dict:
+    """Every period's context document rebuilt with pandas from the stated rules."""
+    import math
+
+    import pandas as pd
+
+    def typed(name):
+        df = pd.read_parquet(f"{folder}/{name}.parquet")
+        ok = df.date.str.fullmatch(r"\d{4}-\d{2}-\d{2}( \d{2}:\d{2}(:\d{2}(\.\d+)?)?)?").fillna(False)
+        df = df[ok].copy()
+        df["date"] = pd.to_datetime(df.date.str[:10], errors="coerce").dt.date
+        return df[df.date.notna()]
+
+    inb, outb = typed("inbound"), typed("outbound")
+    inv = pd.read_parquet(f"{folder}/inventory.parquet")
+    per = pd.read_parquet(f"{folder}/report_periods.parquet")
+
+    def clean(v):
+        if v is None or (isinstance(v, float) and math.isnan(v)):
+            return None
+        return v.item() if hasattr(v, "item") else v
+
+    def section(df, qty, detail, order, counts):
+        n = len(df)
+        top = df[df.sku_code.notna()].groupby("sku_code")[qty].sum(min_count=0).fillna(0).reset_index()
+        top = top.sort_values([qty, "sku_code"], ascending=[False, True]).head(5 if n > 10000 else 10)
+        samp = df.sort_values(order, na_position="first", kind="mergesort").head(3 if n > 10000 else 5)
+        out = dict(counts(df))
+        out["top_skus"] = {str(int(k)): float(v) for k, v in zip(top.sku_code, top[qty])}
+        out["sample_data"] = [
+            {"date": str(r.date), "sku_code": clean(r.sku_code), qty: clean(getattr(r, qty)), detail: clean(getattr(r, detail))}
+            for r in samp.itertuples()
+        ]
+        return out
+
+    def inb_counts(df):
+        return {"total_records": len(df), "total_quantity": int(df.in_qty.sum()) if len(df) else 0,
+                "unique_skus": int(df.sku_code.nunique()), "unique_containers": int(df.in_cntr.nunique())}
+
+    def out_counts(df):
+        return {"total_records": len(df), "total_box_qty": int(df.box_qty.sum()) if len(df) else 0,
+                "total_ea_qty": int(df.ea_qty.sum()) if len(df) else 0,
+                "unique_skus": int(df.sku_code.nunique()), "unique_channels": int(df.channel.nunique())}
+
+    first5 = inv.sort_values(["sku_code", "snapshot_month"], kind="mergesort").head(5)
+    inventory = {"total_skus": len(inv), "columns": list(inv.columns),
+                 "sample_data": [{c: clean(v) for c, v in zip(inv.columns, row)} for row in first5.itertuples(index=False)]}
+    docs = {}
+    for p in per.itertuples():
+        usable = p.kind in ("day", "range", "week") and p.start_date is not None and p.end_date is not None and p.start_date <= p.end_date
+        mi = inb[(inb.date >= p.start_date) & (inb.date <= p.end_date)] if usable else inb.iloc[0:0]
+        mo = outb[(outb.date >= p.start_date) & (outb.date <= p.end_date)] if usable else outb.iloc[0:0]
+        s, e = (str(p.start_date) if p.start_date else None), (str(p.end_date) if p.end_date else None)
+        # A range with a missing end has no target text.
+        span = f"{s} ~ {e}" if s and e else None
+        head = {"range": (p.description, p.description, span), "day": (s, s, s), "week": ("week",) * 3}.get(
+            p.kind, (p.description, "invalid", "invalid"))
+        total = len(mi) + len(mo)
+        docs[p.period_id] = {
+            "query_description": head[0], "query_date": head[1], "target_date": head[2],
+            "inbound": section(mi, "in_qty", "in_cntr", ["date", "in_cntr", "sku_code", "in_qty"], inb_counts),
+            "inventory": inventory,
+            "outbound": section(mo, "box_qty", "channel", ["date", "sku_code", "channel", "box_qty", "ea_qty"], out_counts),
+            "data_summary_note": "" if total <= 20000 else f"데이터가 많아 ({total:,}건) 통계 요약과 상위 항목만 제공합니다. 샘플 데이터는 축소되었습니다.",
+        }
+    return docs
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_context_matches_pandas(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    got = {r.period_id: json.loads(r.context) for r in jobs.period_context(spark, folder).collect()}
+    exp = _pandas_context(folder)
+    assert set(got) == set(exp)
+    for pid in exp:
+        assert got[pid] == exp[pid], pid
