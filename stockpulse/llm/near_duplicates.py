@@ -2,7 +2,7 @@
 
 A fingerprint is the bitwise majority of the hashes of a text's word shingles. Two fingerprints within ``radius``
 bits differ by at most ``radius`` in their distance to any third fingerprint. So a table of distances to fixed
-reference fingerprints (pivots) finds the pairs: the first few pivot distances are cut into overlapping ranges and
+reference fingerprints (pivots) finds the pairs: the first few pivot distances are cut in overlapping halves and
 deal fingerprints to cells in which every close pair meets at least once, the others discard pairs by their largest
 coordinate difference, and what survives is compared bit by bit.
 
@@ -28,7 +28,7 @@ BITS = 64
 SEED = 42
 CELL = 2048
 #: Random reference fingerprints, the same in every run.
-PIVOTS = np.random.default_rng(11).integers(0, 2**64, 24, dtype=np.uint64)
+PIVOTS = np.random.default_rng(11).integers(0, 2**64, 64, dtype=np.uint64)
 #: Hashes voted on at a time, which bounds memory for very long texts.
 VOTES = 1 << 16
 
@@ -63,15 +63,16 @@ def _distances(fps: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 
 def _cells(fps: np.ndarray, levels: int, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """(cell, fingerprint) rows. Each level cuts one pivot's distances into ranges that overlap by ``radius``."""
-    width = 3 * radius + 1
+    """(cell, fingerprint) rows. Each level halves the cells by the distance to one pivot.
+
+    The halves overlap by ``radius``, so that two close fingerprints are always together in one of them.
+    """
     cell = np.zeros(len(fps), np.uint64)
     for pivot in PIVOTS[:levels]:
-        at = np.bitwise_count(fps ^ pivot).astype(np.int64)
-        edge = at % width >= width - radius
-        fps = np.concatenate([fps, fps[edge]])
-        slot = np.concatenate([at // width, at[edge] // width + 1]).astype(np.uint64)
-        cell = np.concatenate([cell, cell[edge]]) * np.uint64(0x9E3779B97F4A7C15) + slot + np.uint64(1)
+        at = np.bitwise_count(fps ^ pivot)
+        near, far = at < BITS // 2, at >= BITS // 2 - radius
+        fps = np.concatenate([fps[near], fps[far]])
+        cell = np.concatenate([cell[near] * np.uint64(2), cell[far] * np.uint64(2) + np.uint64(1)])
     return cell, fps
 
 
@@ -158,8 +159,8 @@ def _halfway_links(members: DataFrame, radius: int) -> DataFrame:
 
 def linked_fingerprints(fps: DataFrame, radius: int) -> DataFrame:
     """``a, b`` links that join all fingerprints (column ``fp``, distinct) within ``radius`` bits of each other."""
-    # About CELL / 4 rows to a cell: one more cut pivot roughly halves a cell after its overlap.
-    levels = min(len(PIVOTS) - 8, max(0, int(np.ceil(np.log2(max(1, fps.count()) / (CELL / 4)) * 1.1))))
+    # A pivot leaves about 0.6 of a cell in each half. Cells of CELL / 4 on average leave room for uneven ones.
+    levels = min(len(PIVOTS) - 8, max(0, int(np.ceil(np.log(max(1, fps.count()) / (CELL / 4)) / -np.log(0.6)))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
