@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpulse.llm import near_duplicates, packing, personal_data, quality_classifier, quality_rules
+from stockpulse.llm import language_model, near_duplicates, packing, personal_data, quality_classifier, quality_rules, secrets, sentence_pieces
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,3 +64,20 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     rules = quality_rules.learn_rules(quality_rules.labelled_statistics(docs, table(spark, folder, "labels")))
     return quality_rules.judged(docs, rules)
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document and the text they decode to, as hashes."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    rows = sentence_pieces.decoded(sentence_pieces.encoded(table(spark, folder, "documents"), model), model)
+    return rows.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document."""
+    return span_digests(secrets.secrets(table(spark, folder, "documents")), secrets.KINDS)
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of every document under a language model that has not seen a fifth of them."""
+    return language_model.scored(table(spark, folder, "documents"), "crc32(cast(doc_id as string)) % 5 = 1")

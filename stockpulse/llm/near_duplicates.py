@@ -26,7 +26,7 @@ from stockpulse.operators.components import component_roots
 
 BITS = 64
 SEED = 42
-CELL = 2048
+CELL = 4096
 #: Random reference fingerprints, the same in every run.
 PIVOTS = np.random.default_rng(11).integers(0, 2**64, 64, dtype=np.uint64)
 #: Hashes voted on at a time, which bounds memory for very long texts.
@@ -83,8 +83,8 @@ def _close_pairs(fps: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     table, sorted_fps = table[order], fps[order]
     last = np.searchsorted(table[:, 0], table[:, 0] + radius, side="right")
     count = last - np.arange(len(fps)) - 1
-    a = np.repeat(np.arange(len(fps)), count)
-    b = np.arange(len(a)) - np.repeat(np.cumsum(count) - count, count) + a + 1
+    a = np.repeat(np.arange(len(fps), dtype=np.int32), count)
+    b = (np.arange(len(a)) - np.repeat(np.cumsum(count) - count, count) + a + 1).astype(np.int32)
     for k in range(1, table.shape[1]):
         near = np.abs(table[a, k] - table[b, k]) <= radius
         a, b = a[near], b[near]
@@ -159,8 +159,8 @@ def _halfway_links(members: DataFrame, radius: int) -> DataFrame:
 
 def linked_fingerprints(fps: DataFrame, radius: int) -> DataFrame:
     """``a, b`` links that join all fingerprints (column ``fp``, distinct) within ``radius`` bits of each other."""
-    # A pivot leaves about 0.6 of a cell in each half. Cells of CELL / 4 on average leave room for uneven ones.
-    levels = min(len(PIVOTS) - 8, max(0, int(np.ceil(np.log(max(1, fps.count()) / (CELL / 4)) / -np.log(0.6)))))
+    # A pivot leaves about 0.6 of a cell in each half. Cells of CELL / 8 on average leave room for uneven ones.
+    levels = min(len(PIVOTS) - 8, max(0, int(np.ceil(np.log(max(1, fps.count()) / (CELL / 8)) / -np.log(0.6)))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:

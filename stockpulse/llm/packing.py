@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from stockpulse.llm.tokens import ids_by_word
 from stockpulse.llm.tokens import pieces as runs
 
 #: Bytes of text whose words are looked up together; a longer text is still taken whole.
@@ -84,17 +85,7 @@ def _word_ids(file: str, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def _text_ids(file: str, texts: pa.Array) -> Iterator[np.ndarray]:
     """Token ids of each text: as no token spans white space, each distinct word of a batch is encoded once."""
-    words = pc.ascii_split_whitespace(texts)
-    flat = words.flatten().dictionary_encode()
-    ids, counts = _word_ids(file, flat.dictionary.to_pylist())
-    begin = np.cumsum(counts) - counts
-    word = flat.indices.to_numpy(zero_copy_only=False)
-    count = counts[word]
-    end = np.concatenate([[0], np.cumsum(count)])
-    offsets = words.offsets.to_numpy()
-    for a, b in zip(offsets[:-1] - offsets[0], offsets[1:] - offsets[0], strict=True):
-        n = count[a:b]
-        yield ids[np.repeat(begin[word[a:b]] - (end[a:b] - end[a]), n) + np.arange(end[b] - end[a])]
+    return ids_by_word(pc.ascii_split_whitespace(texts), lambda words: _word_ids(file, words))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 1, capacity: int = 4096) -> DataFrame:

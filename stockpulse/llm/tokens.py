@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -71,3 +71,19 @@ def tokens(data: np.ndarray, starts: np.ndarray, classes: np.ndarray = WORDS, lo
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(((LOWER[data] if lower else data) + np.uint64(1)) * up[: len(data)], out=sums[1:])
     return Tokens(np.searchsorted(starts, first, side="right") - 1, mixed((sums[last] - sums[first]) * down[first]))
+
+
+def ids_by_word(words: pa.ListArray, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
+    """The ids of each text from the ids of its words; ``encode`` gets every distinct word of the batch once.
+
+    It returns the ids of its words end to end, and the number of ids of each word.
+    """
+    flat = words.flatten().dictionary_encode()
+    ids, counts = encode(flat.dictionary.to_pylist())
+    begin = np.cumsum(counts) - counts
+    word = flat.indices.to_numpy(zero_copy_only=False)
+    count = counts[word]
+    end = np.concatenate([[0], np.cumsum(count)])
+    offsets = words.offsets.to_numpy()
+    for a, b in zip(offsets[:-1] - offsets[0], offsets[1:] - offsets[0], strict=True):
+        yield ids[np.repeat(begin[word[a:b]] - (end[a:b] - end[a]), count[a:b]) + np.arange(end[b] - end[a])]
