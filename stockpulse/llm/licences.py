@@ -43,10 +43,13 @@ def _terms(text: Column) -> Column:
 
 
 def matched_notices(notices: DataFrame, least: float = LEAST_LIKENESS) -> DataFrame:
-    """``notice, licence, score`` for the distinct texts ``notice`` that are like a template; the best template counts."""
-    templates = notices.sparkSession.range(1).select(F.posexplode(F.array(*[F.struct(F.lit(name).alias("licence"), F.lit(text).alias("notice")) for name, text in TEMPLATES])).alias("template", "t")).select("template", "t.*")
-    own = notices.select("notice", F.explode(_terms(F.col("notice"))).alias("term")).groupBy("notice", "term").agg(F.count("*").alias("n"))
-    theirs = templates.select("template", "licence", F.explode(_terms(F.col("notice"))).alias("term")).groupBy("template", "licence", "term").agg(F.count("*").alias("n"))
+    """``notice, licence, score`` for the distinct ``notice, text`` rows whose text is like a template; the best one counts.
+
+    ``notice`` is a short id: it takes part in every join in place of the text.
+    """
+    templates = notices.sparkSession.range(1).select(F.posexplode(F.array(*[F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text")) for name, text in TEMPLATES])).alias("template", "t")).select("template", "t.*")
+    own = notices.select("notice", F.explode(_terms(F.col("text"))).alias("term")).groupBy("notice", "term").agg(F.count("*").alias("n"))
+    theirs = templates.select("template", "licence", F.explode(_terms(F.col("text"))).alias("term")).groupBy("template", "licence", "term").agg(F.count("*").alias("n"))
     seen = own.select("term").unionAll(theirs.select("term")).groupBy("term").agg(F.count("*").alias("df"))
     total = notices.agg((F.count("*") + len(TEMPLATES)).alias("total"))
     weight = F.col("n") * F.log(1 + F.col("total") / F.col("df"))
@@ -71,9 +74,9 @@ def file_licences(files: DataFrame) -> DataFrame:
     lines = F.filter(F.split("text", r"\r?\n"), lambda line: line.rlike(NOTICE))
     whole = F.when(name.rlike(LICENCE_FILE) & F.col("text").rlike(NOTICE), F.array("text")).otherwise(F.array().cast("array<string>"))
     found = files.select(F.col("path").cast("string"), F.col("text").cast("string")).select("path", F.concat(F.coalesce(lines, F.array().cast("array<string>")), F.coalesce(whole, F.array().cast("array<string>"))).alias("notices"))
-    carried = found.select("path", F.explode("notices").alias("notice")).distinct().checkpoint()
-    matched = matched_notices(carried.select("notice").distinct())
-    own = carried.join(matched, "notice").groupBy("path").agg(F.max(F.struct("score", "licence")).alias("own")).checkpoint()
+    carried = found.select("path", F.explode("notices").alias("text")).withColumn("notice", F.xxhash64("text")).checkpoint()
+    matched = matched_notices(carried.groupBy("notice").agg(F.first("text").alias("text")).checkpoint())
+    own = carried.select("path", "notice").join(matched, "notice").groupBy("path").agg(F.max(F.struct("score", "licence")).alias("own")).checkpoint()
     paths = files.select(F.col("path").cast("string")).distinct().withColumn("directory", directory)
 
     licensed = own.filter(name.rlike(LICENCE_FILE)).groupBy(directory.alias("above")).agg(F.max("own").alias("given"))
