@@ -25,21 +25,27 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockpulse.llm.tokens import mixed, pieces, tokens
+from stockpulse.llm.tokens import CHUNK, mixed, pieces, tokens
 from stockpulse.session import scratch_path
 
 CONTEXTS = 8
 DISCOUNT, STRENGTH = 0.8, 1.0
 SWEEPS, AVERAGED = 5, 3
-BLOCK = 1 << 25
+BLOCK = 1 << 24
 END = np.uint64(0x5EED0F7E87E0D000)
 _COMMON = 256
 
 
 def _words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(text, hash) of every word, with an end mark behind each text."""
-    text, word = tokens(data, starts, lower=True)
+    """(text, hash) of every word, with an end mark behind each text; cut a few texts at a time to save memory."""
     rows = np.arange(len(starts) - 1)
+    parts, at = [], 0
+    while at < len(rows):
+        end = max(at + 1, int(np.searchsorted(starts, starts[at] + CHUNK, side="right")) - 1)
+        text, word = tokens(data[starts[at] : starts[end]], starts[at : end + 1] - starts[at], lower=True)
+        parts.append(((text + at).astype(np.int32), word))
+        at = end
+    text, word = (np.concatenate(p) for p in zip(*parts, strict=True))
     ends = np.searchsorted(text, rows, side="right")
     return np.insert(text, ends, rows), np.insert(word, ends, END)
 
@@ -52,6 +58,12 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray, np.nd
         yield batch.column(0)[rows], held[rows], *_words(data, starts)
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """The rows of a batch one by one, as their arrays can be large."""
+    for i in range(len(batch)):
+        yield tuple(c[i].as_py() for c in batch.columns)
+
+
 def frequent_words(rows: DataFrame) -> np.ndarray:
     """Hashes of the most frequent words of the training texts, from the commonest words of each block."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +189,7 @@ def _seating(counted: DataFrame, buckets: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([c], t) for c, t in columns], [c.split()[0] for c in SEATED.split(", ")])
 
         for b in batches:
-            for row in zip(*(c.to_pylist() for c in b.columns), strict=True):
+            for row in _rows(b):
                 if held and held[0][1] != row[1]:
                     yield from answered()
                     held = []
@@ -216,7 +228,7 @@ def scored(docs: DataFrame, held_out: str = "false") -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
         for b in batches:
-            for row in zip(*(c.to_pylist() for c in b.columns), strict=True):
+            for row in _rows(b):
                 if row[1] is not None:
                     held.append(row)
                     continue

@@ -69,7 +69,8 @@ def tokens(data: np.ndarray, starts: np.ndarray, classes: np.ndarray = WORDS, lo
     first, last = edge[:-1][word], edge[1:][word]
     up, down = _powers(1 << max(22, int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(((LOWER[data] if lower else data) + np.uint64(1)) * up[: len(data)], out=sums[1:])
+    np.multiply(up[: len(data)], (LOWER[data] if lower else data) + np.uint16(1), out=sums[1:])
+    np.cumsum(sums, out=sums)
     return Tokens(np.searchsorted(starts, first, side="right") - 1, mixed((sums[last] - sums[first]) * down[first]))
 
 
