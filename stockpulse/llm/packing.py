@@ -31,7 +31,7 @@ from stockpulse.llm.tokens import ids_by_word
 from stockpulse.llm.tokens import pieces as runs
 
 #: Bytes of text whose words are looked up together; a longer text is still taken whole.
-BATCH = 1 << 25
+BATCH = 1 << 24
 #: Marks that end a word and are a part of their own to the tokenizer.
 MARKS = ".,;:!?#$%&*|<>()\""
 
@@ -50,7 +50,7 @@ def _byte_letters() -> dict[int, str]:
 _LETTERS = str.maketrans(_byte_letters())
 
 
-@lru_cache(maxsize=1 << 18)
+@lru_cache(maxsize=1 << 16)
 def _plain_ids(file: str, word: str) -> tuple[int, ...]:
     """Ids of a lower-case word of letters only, which the tokenizer leaves in one part, from its merge model."""
     return tuple(t.id for t in _tokenizer(file).model.tokenize(word if word.isascii() else word.encode().decode("latin-1").translate(_LETTERS)))

@@ -27,7 +27,7 @@ from stockpulse.llm.tokens import ids_by_word, pieces
 
 MARK = "▁"  # stands for a space
 _MARK = MARK.encode()
-BATCH = 1 << 25
+BATCH = 1 << 24
 
 
 def character_map(compiled: bytes) -> dict[bytes, bytes]:

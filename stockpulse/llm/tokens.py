@@ -11,7 +11,7 @@ import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15
 #: Bytes of text cut at a time. A longer text is still taken whole.
-CHUNK = 1 << 22
+CHUNK = 1 << 20
 
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _NAME = np.isin(np.arange(256), [*b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz_", *range(0x80, 0x100)])
@@ -67,7 +67,7 @@ def tokens(data: np.ndarray, starts: np.ndarray, classes: np.ndarray = WORDS, lo
     edge = np.flatnonzero(cut)
     word = kind[edge[:-1]] != 0
     first, last = edge[:-1][word], edge[1:][word]
-    up, down = _powers(1 << max(22, int(len(data)).bit_length()))
+    up, down = _powers(1 << max(20, int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.multiply(up[: len(data)], (LOWER[data] if lower else data) + np.uint16(1), out=sums[1:])
     np.cumsum(sums, out=sums)
