@@ -64,6 +64,9 @@ def sku_segmentation_run(spark: SparkSession, daily: DataFrame, out_dir: str, k:
     return labelled
 
 
+PROMPTS = "question_id bigint, is_warehouse boolean, context string, prompt string"
+
+
 def question_answer_run(
     spark: SparkSession,
     questions_df: DataFrame,
@@ -78,7 +81,8 @@ def question_answer_run(
     after a stop adds no duplicates. Returns the whole prompt table.
     """
     out = f"{out_dir.rstrip('/')}/prompts"
-    done = spark.read.parquet(out).select("question_id") if path_exists(spark, out) else None
+    # A declared schema, as a run stopped during its first write leaves a folder without a readable file.
+    done = spark.read.schema(PROMPTS).parquet(out).select("question_id") if path_exists(spark, out) else None
     todo = questions_df if done is None else questions_df.join(done, "question_id", "left_anti")
     answered = questions.answer_questions(todo, inbound, inventory, outbound).select(
         "question_id", "is_warehouse", "context", "prompt"

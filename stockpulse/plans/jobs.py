@@ -9,7 +9,6 @@ session's ``spark.checkpoint.dir`` in a fresh folder per run.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,13 +19,13 @@ from stockpulse.operators.prepare import prepare_shipments, shipment_quality_rep
 from stockpulse.session import scratch_path
 from stockpulse.sources import sinks
 from stockpulse.sources.shipments import read_shipments
-from stockpulse.sources.warehouse import load_inbound, load_inventory, load_outbound
+from stockpulse.sources.warehouse import load_inbound, load_inventory, load_outbound, path_exists
 
 
 def table_path(data_dir: str, name: str) -> str:
     """``<data_dir>/<name>.parquet`` if present, else ``<data_dir>/<name>.csv``."""
     pq = f"{data_dir.rstrip('/')}/{name}.parquet"
-    if "://" in pq or os.path.exists(pq):
+    if path_exists(SparkSession.active(), pq):
         return pq
     return f"{data_dir.rstrip('/')}/{name}.csv"
 

@@ -1,11 +1,11 @@
 """Incremental tables: merge new batches safely across stops and reruns.
 
 A table is a folder of immutable snapshot versions (``v00001``, ...) plus a
-small ``_committed`` pointer file naming the current version and the batches
-applied so far. A merge writes the next version completely, then replaces the
-pointer in one atomic rename, so the data and the record of applied batches
-change together. A stop before the rename leaves the previous version current
-and the batch unapplied; rerunning it is then safe.
+small commit file per version (``_commit-00001``, ...) naming the batches
+applied so far; the highest one is current. A merge writes the next version
+completely, then its commit file under a temporary name, and renames that. No
+commit is ever deleted or replaced, so a stop at any point leaves the previous
+version current and the batch unapplied; rerunning it is then safe.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from stockpulse.plans import jobs
 from stockpulse.session import scratch_path
 from stockpulse.sources.shipments import read_shipments
 
-POINTER = "_committed"
+COMMIT = "_commit-"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -40,10 +40,14 @@ class SnapshotTable:
         self.schema = schema
 
     def state(self) -> dict:
-        fs, p, jvm = _fs(self.spark, f"{self.root}/{POINTER}")
-        if not fs.exists(p):
+        """The record of the latest complete commit."""
+        fs, p, jvm = _fs(self.spark, self.root)
+        names = [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+        commits = [n for n in names if n.startswith(COMMIT)]
+        if not commits:
             return {"version": 0, "applied": [], "last_batch": -1}
-        stream = fs.open(p)
+        latest = max(commits, key=lambda n: int(n.removeprefix(COMMIT)))
+        stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{self.root}/{latest}"))
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
         text = reader.readLine()
         reader.close()
@@ -62,19 +66,15 @@ class SnapshotTable:
         self.commit_state({**st, **updates, "version": version})
 
     def commit_state(self, new: dict) -> None:
-        """Replace the committed state record (written to a temp file, then renamed)."""
-        version = new["version"]
-        fs, final, jvm = _fs(self.spark, f"{self.root}/{POINTER}")
-        tmp = jvm.org.apache.hadoop.fs.Path(f"{self.root}/.{POINTER}.{version}.tmp")
+        """Add the commit file of a version, complete from the moment it has its name."""
+        name = f"{COMMIT}{new['version']:05d}"
+        fs, final, jvm = _fs(self.spark, f"{self.root}/{name}")
+        tmp = jvm.org.apache.hadoop.fs.Path(f"{self.root}/.{name}.tmp")
         out = fs.create(tmp, True)
         out.write(bytearray(json.dumps(new, ensure_ascii=False).encode("utf-8")))
         out.close()
-        if fs.exists(final):
-            # Hadoop's rename does not replace; the state file is tiny and the
-            # previous version's data stays on disk, so a crash here leaves a
-            # readable earlier state once the temp file is renamed on restart.
-            fs.delete(final, False)
-        fs.rename(tmp, final)
+        if not fs.rename(tmp, final):
+            raise RuntimeError(f"version {new['version']} of {self.root} was committed by another run")
 
 
 DAILY_SCHEMA = (
@@ -153,7 +153,10 @@ def apply_shipment_files(spark: SparkSession, raw: DataFrame, root: str) -> Mont
         return table
     # Clean the pending files once; each is then merged and committed on its own.
     prep = prepare_shipments(raw.filter(F.col("src_file").isin(pending)))
-    prep.quarantine.write.mode("overwrite").partitionBy("src_file").parquet(f"{table.root}/quarantine")
+    # Only the pending files' partitions are replaced, so a rerun repeats them and keeps those of earlier files.
+    prep.quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("src_file").parquet(
+        f"{table.root}/quarantine"
+    )
     prepared = prep.rows.checkpoint(eager=True)
     for name in pending:
         st = table.state()

@@ -3,6 +3,7 @@
 import glob
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from stockpulse.operators.demand import daily_demand
@@ -92,3 +93,15 @@ def test_report_text_file_keeps_line_order(spark, data_root):
     text = "".join(open(p, encoding="utf-8").read() for p in part).splitlines()
     assert text == [r.text for r in lines.orderBy("line_no").collect()]
     assert text[1] == "1. 데이터 기본 정보" and text[0] == "=" * 60
+
+
+def test_a_stop_before_the_commit_keeps_the_previous_version(spark, tmp_path, monkeypatch):
+    table = tables.SnapshotTable(spark, f"file://{tmp_path}/t", "k bigint")
+    table.commit(spark.range(3).withColumnRenamed("id", "k"), applied=["a"])
+    with monkeypatch.context() as m:
+        m.setattr(table, "commit_state", lambda new: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError, match="stopped"):
+            table.commit(spark.range(9).withColumnRenamed("id", "k"), applied=["a", "b"])
+    assert table.state()["applied"] == ["a"] and table.read().count() == 3
+    table.commit(spark.range(5).withColumnRenamed("id", "k"), applied=["a", "b"])
+    assert table.state()["applied"] == ["a", "b"] and table.read().count() == 5
