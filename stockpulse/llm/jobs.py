@@ -68,8 +68,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document and the text they decode to, as hashes."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    rows = sentence_pieces.decoded(sentence_pieces.encoded(table(spark, folder, "documents"), model), model)
+    rows = sentence_pieces.encoded(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"), decode=True)
     return rows.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 
 

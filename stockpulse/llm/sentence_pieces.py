@@ -27,7 +27,8 @@ from stockpulse.llm.tokens import ids_by_word, pieces
 
 MARK = "▁"  # stands for a space
 _MARK = MARK.encode()
-BATCH = 1 << 24
+#: Bytes of text whose words are merged together. A longer text is still taken whole.
+BATCH = 1 << 21
 
 
 def character_map(compiled: bytes) -> dict[bytes, bytes]:
@@ -150,11 +151,12 @@ def encoder(file: str) -> Encoder:
     return Encoder(file)
 
 
-def encoded(docs: DataFrame, model_file: str) -> DataFrame:
+def encoded(docs: DataFrame, model_file: str, decode: bool = False) -> DataFrame:
     """``doc_id, ids, offsets`` per row of ``docs (doc_id, text)``, with begin and end ids.
 
     Both are little-endian 32-bit integers in binary. Id ``i`` stands for the bytes of the UTF-8 text from
-    ``offsets[i]`` up to ``offsets[i + 1]``, none for the begin and end ids.
+    ``offsets[i]`` up to ``offsets[i + 1]``, none for the begin and end ids. With ``decode``, ``text`` follows: what
+    the ids decode to, found in the same pass.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(model_file)
@@ -162,11 +164,18 @@ def encoded(docs: DataFrame, model_file: str) -> DataFrame:
         for b in batches:
             texts = b.column(1).cast(pa.large_string()).fill_null("")
             for at, _, starts in pieces(texts, BATCH):
-                rows = [(np.concatenate([begin, ids, end]).astype("<u4").tobytes(), np.concatenate([offsets[:1] * 0, offsets, offsets[-1:]]).astype("<i4").tobytes())
-                        for ids, offsets in own.encode(texts[at : at + len(starts) - 1])]
-                yield pa.RecordBatch.from_arrays([b.column(0)[at : at + len(rows)], *(pa.array(c, pa.binary()) for c in zip(*rows, strict=True))], ["doc_id", "ids", "offsets"])
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, ids binary, offsets binary")
+                all_ids, all_offsets, back = [], [], []
+                for ids, offsets in own.encode(texts[at : at + len(starts) - 1]):
+                    ids = np.concatenate([begin, ids, end]).astype("<u4")
+                    all_ids.append(ids.tobytes())
+                    all_offsets.append(np.concatenate([offsets[:1] * 0, offsets, offsets[-1:]]).astype("<i4").tobytes())
+                    if decode:
+                        back.append(own.library.decode(ids.tolist()))
+                columns = [b.column(0)[at : at + len(all_ids)], pa.array(all_ids, pa.binary()), pa.array(all_offsets, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns + [pa.array(back, pa.string())] * decode, ["doc_id", "ids", "offsets", "text"][: 3 + decode])
+
+    schema = "doc_id long, ids binary, offsets binary" + ", text string" * decode
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
 
 
 def decoded(rows: DataFrame, model_file: str) -> DataFrame:
