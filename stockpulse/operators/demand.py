@@ -182,3 +182,19 @@ def scoped_demand(prepared: DataFrame, zone: str | None = None, since=None, by_f
         _zero_sum("in_qty").alias("daily_qty"),
         _zero_sum("plt_change").alias("daily_pallets"),
     )
+
+
+def demand_anomalies(daily: DataFrame, days: int = 30, least_days: int = 7, deviations: float = 3.0) -> DataFrame:
+    """Dates on which a SKU's boxes lie more than ``deviations`` standard deviations from its recent mean.
+
+    Recent are the dates with demand rows among the ``days`` before; a date with under ``least_days`` of them is not
+    judged. Only the past counts, so later rows never change an alert.
+    """
+    per_day = daily.groupBy("sku_code", "date").agg(F.sum("daily_boxes").alias("boxes"))
+    recent = Window.partitionBy("sku_code").orderBy(F.unix_date("date")).rangeBetween(-days, -1)
+    judged = per_day.select(
+        "sku_code", "date", "boxes", F.count("boxes").over(recent).cast("int").alias("recent_days"),
+        F.avg("boxes").over(recent).alias("recent_mean"), F.stddev_samp("boxes").over(recent).alias("recent_std"),
+    )
+    far = F.abs(F.col("boxes") - F.col("recent_mean")) > deviations * F.col("recent_std") + 1e-6
+    return judged.filter((F.col("recent_days") >= least_days) & far)

@@ -271,20 +271,18 @@ def long_forecasts(wide: DataFrame, models: list[str]) -> DataFrame:
     ).select("model", "date", "sku_code", "temp_category", "actual", "forecast")
 
 
-def error_metrics(forecasts: DataFrame, by: list[str]) -> DataFrame:
+def error_metrics(forecasts: DataFrame, by: list[str], rounded: bool = True) -> DataFrame:
     """MAE, RMSE and MAPE over rows with both actual and forecast, grouped by ``by``.
 
     MAPE divides by actual + 1 and skips rows whose actual is -1. All three are
-    rounded to two decimals, half to even.
+    rounded to two decimals, half to even, unless ``rounded`` is false.
     """
     scored = forecasts.filter(F.col("actual").isNotNull() & F.col("forecast").isNotNull())
     err = F.col("actual") - F.col("forecast")
     ape = F.when(F.col("actual") != -1, F.abs(err / (F.col("actual") + 1)))
+    metrics = {"mae": F.avg(F.abs(err)), "rmse": F.sqrt(F.avg(err * err)), "mape": F.avg(ape) * 100}
     return scored.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("rows"),
-        round_half_even(F.avg(F.abs(err))).alias("mae"),
-        round_half_even(F.sqrt(F.avg(err * err))).alias("rmse"),
-        round_half_even(F.avg(ape) * 100).alias("mape"),
+        F.count(F.lit(1)).alias("rows"), *[(round_half_even(m) if rounded else m).alias(name) for name, m in metrics.items()]
     )
 
 
@@ -293,17 +291,20 @@ def forecast_metrics(forecasts: DataFrame) -> DataFrame:
     return error_metrics(forecasts, ["model"])
 
 
+def _horizon_means(daily: DataFrame, days: int) -> DataFrame:
+    """Each (SKU, zone)'s weekday mean on the ``days`` dates after the latest daily date; few dates, so broadcast."""
+    means = daily.groupBy("sku_code", "temp_category", "dayofweek").agg(F.avg("daily_boxes").alias("_mean"))
+    last = daily.agg(F.max("date").alias("_last"))
+    future = last.select(F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", days))).alias("date"))
+    return means.join(F.broadcast(future.withColumn("dayofweek", F.weekday("date"))), "dayofweek")
+
+
 def horizon_forecast(daily: DataFrame, days: int = 7) -> DataFrame:
     """For each of the ``days`` dates after the latest daily date, each (SKU, zone)'s weekday mean.
 
-    The date frame has ``days`` rows, so it is broadcast into the join on
-    weekday; a pair never seen on a weekday gets no row for that date.
+    A pair never seen on a weekday gets no row for that date.
     """
-    means = daily.groupBy("sku_code", "temp_category", "dayofweek").agg(F.avg("daily_boxes").alias("_mean"))
-    last = daily.agg(F.max("date").alias("_last"))
-    future = last.select(F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", days))).alias("date"))
-    future = future.withColumn("dayofweek", F.weekday("date"))
-    return means.join(F.broadcast(future), "dayofweek").select(
+    return _horizon_means(daily, days).select(
         "date",
         weekday_label(F.col("dayofweek")).alias("weekday"),
         "sku_code",
@@ -312,6 +313,37 @@ def horizon_forecast(daily: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
+def next_week(daily: DataFrame) -> DataFrame:
+    """``sku_code, week_boxes``: the seven-day forecast of every SKU, summed over dates and zones before rounding."""
+    return _horizon_means(daily, 7).groupBy("sku_code").agg(F.sum("_mean").alias("week_boxes"))
+
+
+def forecast_backtest(daily: DataFrame, window: int = 7, alpha: float = 0.3) -> DataFrame:
+    """Errors of the three models per SKU on weeks they have not seen, and which model is best.
+
+    A row's forecasts use only rows of its SKU dated before the Monday of its week. Rows count once all three
+    forecasts exist, so every model faces the same ones. The lowest MAE is best, equal ones by model name.
+    """
+    week = F.floor((F.unix_date("date") + 3) / 7)  # day 0 was a Thursday
+    rows = exp_smoothing_forecast(daily, alpha).select(*KEYS, "daily_boxes", "ema", week.alias("week"), F.weekday("date").alias("weekday"))
+    rows = rows.withColumn("mean", F.avg("daily_boxes").over(_series_window().rowsBetween(1 - window, 0)))
+    before = Window.partitionBy("sku_code").orderBy("week").rangeBetween(Window.unboundedPreceding, -1)
+    same_weekday = Window.partitionBy("sku_code", "weekday").orderBy("week").rangeBetween(Window.unboundedPreceding, -1)
+    wide = rows.withColumn("last", F.max(F.struct(*SERIES_ORDER, "mean", "ema")).over(before)).select(
+        *KEYS,
+        "daily_boxes",
+        F.col("last.mean").alias("fc_moving_average"),
+        F.col("last.ema").alias("fc_exponential_smoothing"),
+        F.avg("daily_boxes").over(same_weekday).alias("fc_weekday_pattern"),
+    )
+    scored = long_forecasts(wide.filter(F.col("fc_weekday_pattern").isNotNull()), MODELS)
+    errors = error_metrics(scored, ["sku_code", "model"], rounded=False)
+    of_sku = Window.partitionBy("sku_code")
+    errors = errors.withColumn("_least", F.min("mae").over(of_sku) + 1e-6)
+    best = F.min(F.when(F.col("mae") <= F.col("_least"), F.col("model"))).over(of_sku)
+    return errors.withColumn("best", F.col("model") == best).drop("_least")
+
+
 def recent_demand(daily: DataFrame, days_back: int = 30, sku=None) -> DataFrame:
     """The last ``days_back`` days of one SKU (default: most boxes) with a 7-row moving average."""
     if sku is None:

@@ -1,8 +1,8 @@
-"""Inventory against outbound demand: month-end stock beside the month's dispatches."""
+"""Inventory against the ledgers and the forecast: months of cover, unexplained differences, and what to order."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -31,3 +31,60 @@ def inventory_vs_outbound(inventory: DataFrame, outbound: DataFrame) -> DataFram
         boxes.alias("out_boxes"),
         F.when(boxes != 0, F.col("stock_box") / boxes).alias("months_cover"),
     )
+
+
+def _per_month(ledger: DataFrame, quantity: str, name: str) -> DataFrame:
+    """A ledger's sum of ``quantity`` per SKU and month."""
+    month = F.date_format("date", "yyyy-MM").alias("snapshot_month")
+    return ledger.filter(F.col("sku_code").isNotNull()).groupBy("sku_code", month).agg(F.sum(quantity).alias(name))
+
+
+def stock_reconciliation(inventory: DataFrame, inbound: DataFrame, outbound: DataFrame) -> DataFrame:
+    """Each month-end stock in pieces against the one before plus receipts minus dispatches.
+
+    The opening stock is the snapshot of the calendar month before. Where that one is missing, neither the expected
+    stock nor the difference is known. Months without ledger rows count as zero movement.
+    """
+    first = F.try_to_date(F.concat("snapshot_month", F.lit("-01")), "yyyy-MM-dd")
+    by_sku = Window.partitionBy("sku_code").orderBy("snapshot_month")
+    snapshots = distinct_snapshots(inventory).select(
+        "sku_code",
+        "snapshot_month",
+        F.col("stock_ea").cast("double"),
+        F.when(F.lag(first).over(by_sku) == F.add_months(first, -1), F.lag(F.col("stock_ea").cast("double")).over(by_sku)).alias("opening_ea"),
+    )
+    keys = ["sku_code", "snapshot_month"]
+    moved = snapshots.join(_per_month(inbound, "in_qty", "received_ea"), keys, "left").join(
+        _per_month(outbound, "ea_qty", "dispatched_ea"), keys, "left"
+    )
+    moved = moved.fillna(0.0, ["received_ea", "dispatched_ea"])
+    expected = F.col("opening_ea") + F.col("received_ea") - F.col("dispatched_ea")
+    return moved.select(
+        *keys, "opening_ea", "received_ea", "dispatched_ea", expected.alias("expected_ea"), "stock_ea",
+        (F.col("stock_ea") - expected).alias("difference_ea"),
+    )
+
+
+def replenishment_plan(policies: DataFrame, week: DataFrame, inventory: DataFrame) -> DataFrame:
+    """What to order per SKU so that stock covers next week and the safety days of its segment.
+
+    ``policies`` holds each SKU's ``cluster_rank`` and safety days, ``week`` its forecast ``week_boxes``. Stock is the
+    latest snapshot with a known number of boxes. An order fills up to ``target_boxes`` once stock is below
+    ``reorder_point``; it is unknown where the stock or the policy is.
+    """
+    latest = inventory.filter(F.col("stock_box").isNotNull()).groupBy("sku_code").agg(
+        F.max("snapshot_month").alias("snapshot_month"), F.max_by(F.col("stock_box").cast("double"), "snapshot_month").alias("stock_box")
+    )
+    stock, reorder, target = F.col("stock_box"), F.col("reorder_point"), F.col("target_boxes")
+    return (
+        policies.join(week, "sku_code", "left")
+        .join(latest, "sku_code", "left")
+        .withColumn("reorder_point", F.col("week_boxes") * (1 + F.col("safety_days_min") / 7))
+        .withColumn("target_boxes", F.col("week_boxes") * (1 + F.col("safety_days_max") / 7))
+        .select(
+            "sku_code", "cluster_rank", "snapshot_month", "stock_box", "week_boxes", "reorder_point", "target_boxes",
+            F.when(stock < reorder - 1e-6, F.greatest(target - stock, F.lit(0.0)))
+            .when(stock.isNotNull() & reorder.isNotNull(), 0.0)
+            .alias("order_boxes"),
+        )
+    )

@@ -16,21 +16,17 @@ from stockpulse.operators.periods import period_context
 # Warehouse keywords: outbound, order, delivery, inventory, inbound, anomaly, status, check.
 WAREHOUSE_KEYWORDS = ["출고", "주문", "배송", "재고", "입고", "이상", "현황", "확인"]
 
-_U = "(?U)"
-# Date phrase patterns, tried in order. (?U) lets \s and \d match Unicode
-# white space (such as U+3000) and digits.
-RANGE_TWO_MONTHS = _U + r"(\d{1,2})월\s*(\d{1,2})일?\s*(?:(?:부터|에서)\s*(?:~|-)?|~|-)\s*(\d{1,2})월\s*(\d{1,2})일?(?:까지)?"
-RANGE_TWO_MONTHS_COMPAT = _U + r"(\d{1,2})월\s*(\d{1,2})일?\s*(?:부터|에서)\s*(?:~|-)?\s*(\d{1,2})월\s*(\d{1,2})일?(?:까지)?"
-RANGE_DASH_ONE_MONTH = _U + r"(\d{1,2})월\s*(\d{1,2})일?\s*(?:~|-)\s*(\d{1,2})일?(?:까지)?"
-RANGE_FROM_ONE_MONTH = _U + r"(\d{1,2})월\s*(\d{1,2})일?\s*부터\s*(\d{1,2})일?(?:까지)?"
-RANGE_SLASH = _U + r"(\d{1,2})/(\d{1,2})\s*(?:~|-)\s*(\d{1,2})/(\d{1,2})"
-MONTH_DAY = _U + r"(\d{1,2})월\s*(\d{1,2})일"
-MONTH_DAY_COMPAT = _U + r"(\d{1,2})월\s*(\d{1,2})일?"
-WHOLE_MONTH = _U + r"(\d{1,2})월"
-ISO_DAY = _U + r"(\d{4})-(\d{1,2})-(\d{1,2})"
-SLASH_DAY = _U + r"(\d{1,2})/(\d{1,2})"
-YEAR = _U + r"(\d{4})년"
-SEVEN_DAYS = _U + r"(?<!\d)7일"
+# Date phrases are built from these parts. (?U) lets \s and \d match Unicode white space (such as U+3000) and digits.
+_MONTH, _DAY, _SLASHED = r"(\d{1,2})월\s*", r"(\d{1,2})일", r"(\d{1,2})/(\d{1,2})"
+_TO = r"\s*(?:(?:부터|에서)\s*[~-]?|[~-])\s*"
+RANGE = f"(?U){_MONTH}{_DAY}?{_TO}(?:{_MONTH})?{_DAY}?(?![\\d월])"
+SLASHED_RANGE = f"(?U){_SLASHED}{_TO}{_SLASHED}"
+MONTH_DAY = f"(?U){_MONTH}{_DAY}"
+WHOLE_MONTH = f"(?U){_MONTH}"
+FULL_DATE = r"(?U)(\d{4})-(\d{1,2})-(\d{1,2})"
+SLASHED_DAY = f"(?U){_SLASHED}"
+YEAR = r"(?U)(\d{4})년"
+SEVEN_DAYS = r"(?U)(?<!\d)7일"
 
 
 def flag_warehouse_questions(questions: DataFrame) -> DataFrame:
@@ -41,129 +37,83 @@ def flag_warehouse_questions(questions: DataFrame) -> DataFrame:
     return questions.select("question_id", hit.alias("is_warehouse"))
 
 
-def _g(pattern: str, i: int) -> Column:
-    return F.regexp_extract(F.col("text"), pattern, i)
+def _numbers(phrase: str, n: int) -> list[Column]:
+    """The first ``n`` numbers of a phrase in the text; NULL for one that is left out."""
+    return [F.regexp_extract("text", phrase, i + 1).try_cast("int") for i in range(n)]
 
 
-def _int(s: Column) -> Column:
-    return s.try_cast("int")
+def _date(year: Column, month: Column, day: Column) -> Column:
+    """The date, or NULL where the calendar has no such day."""
+    return F.try_to_date(F.format_string("%04d-%02d-%02d", year, month, day), "yyyy-MM-dd")
 
 
-def _day(y: Column, m: Column, d: Column) -> Column:
-    return F.try_to_date(F.format_string("%04d-%02d-%02d", y, m, d), "yyyy-MM-dd")
-
-
-def _period(kind: str, start: Column, end: Column, desc: Column | None) -> Column:
-    """A period struct; a day that does not exist makes the period invalid."""
-    desc = desc if desc is not None else F.lit(None).cast("string")
-    ok = start.isNotNull() & end.isNotNull()
+def _period(kind: str, start: Column, end: Column, phrase: str = "", label: Column | None = None) -> Column:
+    """A period, or an invalid one described by its phrase where a day does not exist."""
+    exists = start.isNotNull() & end.isNotNull()
     return F.struct(
-        F.when(ok, F.lit(kind)).otherwise(F.lit("invalid")).alias("kind"),
-        start.alias("start_date"),
-        end.alias("end_date"),
-        desc.alias("description"),
+        F.when(exists, kind).otherwise("invalid").alias("kind"),
+        F.when(exists, start).alias("start_date"),
+        F.when(exists, end).alias("end_date"),
+        F.when(exists, F.lit(None).cast("string") if label is None else label)
+        .otherwise(F.trim(F.regexp_extract("text", phrase, 0)))
+        .alias("description"),
     )
 
 
-def _invalid_desc(pattern: str) -> Column:
-    return F.regexp_extract(F.col("text"), pattern, 0)
+def _says(*words: str) -> Column:
+    return F.lower("text").rlike("|".join(words))
 
 
-def question_periods(questions: DataFrame, default_year: int = 2024, compat: bool = False) -> DataFrame:
+def question_periods(questions: DataFrame, default_year: int | None = None) -> DataFrame:
     """Resolve each question's date phrase to a period (day, range, week or invalid).
 
-    Rules, first match wins: today (오늘/today), yesterday (어제/yesterday),
-    a week (일주일/week: the seven days ending on ``asked_on``), ranges across
-    months (``M월 D일부터 M월 D일까지``, ``~`` or ``-`` also accepted), ranges in
-    one month (``M월 D일~D일``, ``M월 D일부터 D일까지``), slash ranges
-    (``M/D~M/D``), a month-day (``M월 D일``), a whole month (``M월``), an ISO day
-    in its own year, a slash day (``M/D``), ``7일`` not after a digit (a week),
-    else today. The year is ``YYYY년`` if present, else ``default_year``.
-    Impossible days give kind ``invalid``; reversed ranges stay ranges and match
-    nothing. ``compat`` keeps the original rule order, where ``7일`` anywhere
-    means a week and ``M월`` wins over ``M월 D일``.
-    """
-    text = F.col("text")
-    low = F.lower(text)
-    today = F.col("asked_on").cast("date")
-    year_txt = _g(YEAR, 1)
-    year = F.when(year_txt != "", _int(year_txt)).otherwise(F.lit(default_year))
-
-    def has(p: str) -> Column:
-        return text.rlike(p)
-
-    two = RANGE_TWO_MONTHS_COMPAT if compat else RANGE_TWO_MONTHS
-    r_two = _period(
-        "range",
-        _day(year, _int(_g(two, 1)), _int(_g(two, 2))),
-        _day(year, _int(_g(two, 3)), _int(_g(two, 4))),
-        F.format_string("%s월 %s일부터 %s월 %s일까지", _g(two, 1), _g(two, 2), _g(two, 3), _g(two, 4)),
-    )
+    The first of these that the text holds decides:
 
-    def one_month(p: str) -> Column:
-        m, d1, d2 = _int(_g(p, 1)), _int(_g(p, 2)), _int(_g(p, 3))
-        return _period("range", _day(year, m, d1), _day(year, m, d2), F.format_string("%d월 %d일부터 %d일까지", m, d1, d2))
+    1. 오늘 or today, 어제 or yesterday;
+    2. 일주일 or week: the seven days that end on ``asked_on``;
+    3. a range of days, ``6월 1일부터 8월 15일까지``, ``6월 1일~15일`` or ``6/1~6/30``;
+    4. a day, ``6월 1일``, or a whole month, ``6월``;
+    5. a day as ``2024-6-1`` or ``6/1``;
+    6. 7일 as a number of days: a week.
 
-    r_slash = _period(
-        "range",
-        _day(year, _int(_g(RANGE_SLASH, 1)), _int(_g(RANGE_SLASH, 2))),
-        _day(year, _int(_g(RANGE_SLASH, 3)), _int(_g(RANGE_SLASH, 4))),
-        F.format_string("%s/%s ~ %s/%s", *[_g(RANGE_SLASH, i) for i in range(1, 5)]),
-    )
-    md = MONTH_DAY_COMPAT if compat else MONTH_DAY
-    d_md = _day(year, _int(_g(md, 1)), _int(_g(md, 2)))
-    r_md = _period("day", d_md, d_md, F.when(d_md.isNull(), _invalid_desc(md)))
-    mon = _int(_g(WHOLE_MONTH, 1))
-    first = _day(year, mon, F.lit(1))
-    r_month = _period("range", first, F.last_day(first), F.format_string("%d년 %d월 전체", year, mon))
-    d_iso = _day(_int(_g(ISO_DAY, 1)), _int(_g(ISO_DAY, 2)), _int(_g(ISO_DAY, 3)))
-    r_iso = _period("day", d_iso, d_iso, F.when(d_iso.isNull(), _invalid_desc(ISO_DAY)))
-    d_sl = _day(year, _int(_g(SLASH_DAY, 1)), _int(_g(SLASH_DAY, 2)))
-    r_sl = _period("day", d_sl, d_sl, F.when(d_sl.isNull(), _invalid_desc(SLASH_DAY)))
-    r_today = _period("day", today, today, None)
-    r_yday = _period("day", F.date_sub(today, 1), F.date_sub(today, 1), None)
-    r_week = _period("week", F.date_sub(today, 6), today, None)
-
-    def fix_invalid_desc(p: Column, phrase: Column) -> Column:
-        return F.struct(
-            p["kind"].alias("kind"),
-            p["start_date"].alias("start_date"),
-            p["end_date"].alias("end_date"),
-            F.when(p["kind"] == "invalid", F.coalesce(p["description"], phrase)).otherwise(p["description"]).alias("description"),
-        )
-
-    week_words = text.contains("일주일") | low.contains("week")
-    if compat:
-        week_words = week_words | text.contains("7일")
-    chain = (
-        F.when(text.contains("오늘") | low.contains("today"), r_today)
-        .when(text.contains("어제") | low.contains("yesterday"), r_yday)
-        .when(week_words, r_week)
-        .when(has(two), r_two)
-        .when(has(RANGE_DASH_ONE_MONTH), one_month(RANGE_DASH_ONE_MONTH))
-        .when(has(RANGE_FROM_ONE_MONTH), one_month(RANGE_FROM_ONE_MONTH))
-        .when(has(RANGE_SLASH), r_slash)
+    Other questions ask about today. A phrase means the year it names (``2023년``), else ``default_year``, else the
+    year in which the question was asked. Days that do not exist give kind ``invalid``; a reversed range stays a
+    range and matches nothing.
+    """
+    asked, text = F.col("asked_on").cast("date"), F.col("text")
+    year = F.coalesce(*_numbers(YEAR, 1), F.year(asked) if default_year is None else F.lit(default_year))
+    today, yesterday = _period("day", asked, asked), _period("day", F.date_sub(asked, 1), F.date_sub(asked, 1))
+    week = _period("week", F.date_sub(asked, 6), asked)
+
+    m1, d1, m2, d2 = _numbers(RANGE, 4)
+    label = F.when(m2.isNull(), F.format_string("%d월 %d일부터 %d일까지", m1, d1, d2)).otherwise(
+        F.format_string("%d월 %d일부터 %d월 %d일까지", m1, d1, m2, d2)
     )
-    if compat:
-        chain = chain.when(has(WHOLE_MONTH), r_month).when(has(ISO_DAY), r_iso).when(has(SLASH_DAY), r_sl).when(has(md), r_md)
-    else:
-        chain = (
-            chain.when(has(md), r_md)
-            .when(has(WHOLE_MONTH), r_month)
-            .when(has(ISO_DAY), r_iso)
-            .when(has(SLASH_DAY), r_sl)
-            .when(has(SEVEN_DAYS), r_week)
-        )
-    chain = chain.otherwise(r_today)
-    p = fix_invalid_desc(chain, F.regexp_extract(text, _U + r"\S+", 0))
-    out = questions.select("question_id", "asked_on", p.alias("p")).select(
-        "question_id",
-        F.col("p.kind").alias("kind"),
-        F.when(F.col("p.kind") != "invalid", F.col("p.start_date")).alias("start_date"),
-        F.when(F.col("p.kind") != "invalid", F.col("p.end_date")).alias("end_date"),
-        F.col("p.description").alias("description"),
+    days = _period("range", _date(year, m1, d1), _date(year, F.coalesce(m2, m1), d2), RANGE, label)
+    m1, d1, m2, d2 = _numbers(SLASHED_RANGE, 4)
+    label = F.format_string("%d/%d ~ %d/%d", m1, d1, m2, d2)
+    slashed_days = _period("range", _date(year, m1, d1), _date(year, m2, d2), SLASHED_RANGE, label)
+    (month,) = _numbers(WHOLE_MONTH, 1)
+    first = _date(year, month, F.lit(1))
+    whole_month = _period("range", first, F.last_day(first), WHOLE_MONTH, F.format_string("%d년 %d월 전체", year, month))
+
+    def one_day(phrase: str, date: Column) -> Column:
+        return _period("day", date, date, phrase)
+
+    found = (
+        F.when(_says("오늘", "today"), today)
+        .when(_says("어제", "yesterday"), yesterday)
+        .when(_says("일주일", "week"), week)
+        .when(text.rlike(RANGE), days)
+        .when(text.rlike(SLASHED_RANGE), slashed_days)
+        .when(text.rlike(MONTH_DAY), one_day(MONTH_DAY, _date(year, *_numbers(MONTH_DAY, 2))))
+        .when(text.rlike(WHOLE_MONTH), whole_month)
+        .when(text.rlike(FULL_DATE), one_day(FULL_DATE, _date(*_numbers(FULL_DATE, 3))))
+        .when(text.rlike(SLASHED_DAY), one_day(SLASHED_DAY, _date(year, *_numbers(SLASHED_DAY, 2))))
+        .when(text.rlike(SEVEN_DAYS), week)
+        .otherwise(today)
     )
-    return out.withColumn("period_id", period_key())
+    return questions.select("question_id", found.alias("p")).select("question_id", "p.*").withColumn("period_id", period_key())
 
 
 def period_key() -> Column:
@@ -177,19 +127,15 @@ def period_key() -> Column:
     )
 
 
-PROMPT_HEAD = "당신은 창고 물류 데이터 분석가입니다. 아래 기간의 창고 데이터만 근거로 질문에 답하세요.\n\n질문:\n"
-PROMPT_MID = "\n\n창고 데이터 (입고 inbound, 재고 inventory, 출고 outbound; JSON):\n"
-PROMPT_TAIL = (
-    "\n\n답변에 다음을 포함하세요:\n"
-    "1. 주요 통계 요약 (key statistics)\n"
-    "2. 상위 SKU 분석 (top SKUs)\n"
-    "3. 이상 패턴이나 특이사항 (anomalies)\n"
-    "4. 추세 및 인사이트 (trends)\n"
-)
-
-
 def build_prompt(text: Column, context: Column) -> Column:
-    return F.concat(F.lit(PROMPT_HEAD), text, F.lit(PROMPT_MID), context, F.lit(PROMPT_TAIL))
+    """The question with its records, and what an answer should cover."""
+    return F.concat(
+        F.lit("Answer this question about the warehouse in its own language. Use the records below and nothing else.\n\n"),
+        text,
+        F.lit("\n\nRecords:\n"),
+        context,
+        F.lit("\n\nSummarise the statistics (통계), analyse the top SKUs (상위 SKU), and point out anomalies (이상) and trends (추세)."),
+    )
 
 
 def answer_questions(
@@ -197,8 +143,7 @@ def answer_questions(
     inbound: DataFrame | None,
     inventory: DataFrame | None,
     outbound: DataFrame | None,
-    default_year: int = 2024,
-    compat: bool = False,
+    default_year: int | None = None,
 ) -> DataFrame:
     """Per question: flag, period id, context document and prompt.
 
@@ -209,7 +154,7 @@ def answer_questions(
     flags = flag_warehouse_questions(questions)
     q = questions.join(flags, "question_id")
     asked = q.filter(F.col("is_warehouse"))
-    periods = question_periods(asked.select("question_id", "text", "asked_on"), default_year, compat).checkpoint(eager=True)
+    periods = question_periods(asked.select("question_id", "text", "asked_on"), default_year).checkpoint(eager=True)
     distinct = periods.select("period_id", "kind", "start_date", "end_date", "description").distinct()
     ctx = period_context(inbound, inventory, outbound, distinct)
     with_ctx = periods.select("question_id", "period_id").join(ctx, "period_id")
@@ -229,7 +174,7 @@ def grounded_prompts(
     inbound: DataFrame | None,
     inventory: DataFrame | None,
     outbound: DataFrame | None,
-    default_year: int = 2024,
+    default_year: int | None = None,
 ) -> DataFrame:
     """Flagged questions become prompts grounded in their period's context; others pass through."""
     return answer_questions(questions, inbound, inventory, outbound, default_year).select(

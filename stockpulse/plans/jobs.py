@@ -187,6 +187,14 @@ def horizon_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.horizon_totals(forecast.horizon_forecast(daily_rows(spark, data_dir), 7))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.forecast_backtest(daily_rows(spark, data_dir))
+
+
+def demand_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.demand_anomalies(daily_rows(spark, data_dir))
+
+
 def croston_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.croston_forecast(daily_rows(spark, data_dir), 0.1)
 
@@ -367,6 +375,14 @@ def inventory_vs_outbound(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- questions -----------------------------------------------------------------------------------------
 
 
+def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inv.stock_reconciliation(
+        _need(inventory_rows(spark, data_dir), "inventory"),
+        _need(inbound_rows(spark, data_dir), "inbound"),
+        _need(outbound_rows(spark, data_dir), "outbound"),
+    )
+
+
 def question_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "questions")
 
