@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +26,9 @@ def dense_index(df: DataFrame, order: list[Column | str], name: str = "index", s
 def exact_median(df: DataFrame, col: str, accuracy: int = 10000) -> DataFrame:
     """One-row frame with the exact median of the non-null ``col`` (mean of the middle two).
 
-    An approximate quantile sketch brackets the middle ranks; only the values
-    inside the bracket are collected and the exact middle values are picked
-    among them, using the count of values below the bracket. If the bracket
+    An approximate quantile sketch brackets the middle ranks; only the distinct
+    values inside the bracket are collected with their counts, and the exact
+    middle values are picked from running counts. If the bracket
     misses (it cannot by the sketch's guarantee, but floating-point ties are
     handled conservatively) it widens until it holds the middle ranks.
     """
@@ -40,9 +43,10 @@ def exact_median(df: DataFrame, col: str, accuracy: int = 10000) -> DataFrame:
         qs = [max(0.0, 0.5 - width), min(1.0, 0.5 + width)]
         lo, hi = vals.agg(F.percentile_approx("v", qs, accuracy)).collect()[0][0]
         below = vals.filter(F.col("v") < lo).count()
-        window = sorted(r[0] for r in vals.filter((F.col("v") >= lo) & (F.col("v") <= hi)).collect())
-        if below <= lo_rank and hi_rank < below + len(window):
-            a, b = window[lo_rank - below], window[hi_rank - below]
+        inside = vals.filter((F.col("v") >= lo) & (F.col("v") <= hi)).groupBy("v").count().orderBy("v").collect()
+        up_to = list(accumulate((r["count"] for r in inside), initial=below))
+        if below <= lo_rank and hi_rank < up_to[-1]:
+            a, b = (inside[bisect_right(up_to, rank) - 1]["v"] for rank in (lo_rank, hi_rank))
             return spark.createDataFrame([((a + b) / 2.0,)], "_median double")
         if qs == [0.0, 1.0]:
             raise RuntimeError("median bracket did not close")

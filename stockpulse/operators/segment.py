@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from stockpulse.functions.numeric import round_half_even
 from stockpulse.functions.ranking import dense_index, exact_median
+from stockpulse.operators.components import component_roots
 from stockpulse.operators.features import CLUSTER_FEATURES
 
 FEATS = CLUSTER_FEATURES
@@ -90,8 +91,8 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _lloyd_refine(scaled: DataFrame, labels: DataFrame, max_rounds: int = 50) -> DataFrame:
-    """Lloyd steps with exact distances until no SKU changes cluster.
+def _lloyd_refine(scaled: DataFrame, labels: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """Lloyd steps with exact distances until no SKU changes cluster; raises if that does not happen.
 
     Guarantees each SKU is nearest to its own cluster's mean vector, whatever
     tolerance the library fit stopped at. Each round collects k centroids.
@@ -103,22 +104,20 @@ def _lloyd_refine(scaled: DataFrame, labels: DataFrame, max_rounds: int = 50) ->
         idx, _ = nearest_centroid(scaled, [c[1] for c in cents])
         mapping = F.element_at(F.array(*[F.lit(i) for i in ids]), idx + 1)
         new = _checkpoint(scaled.select("sku_code", mapping.alias("cluster")))
-        changed = new.join(cur.withColumnRenamed("cluster", "_old"), "sku_code").filter(
-            F.col("cluster") != F.col("_old")
-        ).limit(1).count()
+        changed = new.join(cur.withColumnRenamed("cluster", "_old"), "sku_code").filter(F.col("cluster") != F.col("_old"))
         cur = new
-        if changed == 0:
-            break
-    return cur
+        if changed.isEmpty():
+            return cur
+    raise RuntimeError(f"K-means labels still change after {max_rounds} rounds")
 
 
-def kmeans_fit(scaled: DataFrame, k: int = 4, seed: int = 42, n_init: int = 10, max_iter: int = 300):
+def kmeans_fit(scaled: DataFrame, k: int = 4, seed: int = 42, n_init: int = 10, max_iter: int = 300, tol: float = 1e-4):
     """Best of ``n_init`` Spark ML K-means fits by within-cluster sum of squares."""
     vec = VectorAssembler(inputCols=FEATS, outputCol="features").transform(scaled).select("sku_code", "features")
     vec = vec.persist()
     best = None
     for i in range(n_init):
-        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0, featuresCol="features").fit(vec)
+        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=tol, featuresCol="features").fit(vec)
         cost = model.summary.trainingCost
         if best is None or cost < best[0]:
             best = (cost, model)
@@ -186,37 +185,6 @@ def neighbour_pairs(scaled: DataFrame, eps: float, grid_dims: list[str] | None =
     return cand.filter(d2 <= eps * eps).select("a", F.col("rep").alias("b"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label each node with the smallest node id of its component.
-
-    Min-label propagation over edges plus pointer jumping (label of the
-    label), checkpointed each round; stops when no label changes.
-    """
-    labels = _checkpoint(nodes.select(F.col("node"), F.col("node").alias("label")))
-    both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    )
-    both = _checkpoint(both)
-    for _ in range(max_rounds):
-        pushed = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
-            F.min("label").alias("nl")
-        )
-        step = labels.join(pushed.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
-        )
-        jumped = step.join(
-            step.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left"
-        ).select("node", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        jumped = _checkpoint(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
-
-
 def dbscan_clusters(scaled: DataFrame, eps: float = 0.5, min_samples: int = 2) -> DataFrame:
     """Density clusters on scaled vectors; isolated SKUs are noise (-1).
 
@@ -231,7 +199,8 @@ def dbscan_clusters(scaled: DataFrame, eps: float = 0.5, min_samples: int = 2) -
     groups = scaled.groupBy(*FEATS).agg(F.min("sku_code").alias("rep"), F.count(F.lit(1)).alias("size"))
     groups = _checkpoint(groups)
     edges = neighbour_pairs(groups, eps)
-    comp = connected_components(groups.select(F.col("rep").alias("node")), edges)
+    roots = component_roots(edges).withColumnRenamed("node", "rep")
+    comp = _checkpoint(groups.select("rep").join(roots, "rep", "left").select(F.col("rep").alias("node"), F.coalesce("root", "rep").alias("label")))
     sizes = comp.join(groups.select(F.col("rep").alias("node"), "size"), "node").groupBy("label").agg(
         F.sum("size").alias("members")
     )
@@ -378,73 +347,59 @@ def pca_projection(scaled: DataFrame) -> DataFrame:
 # --- quality -----------------------------------------------------------------------------------------
 
 
-def _reference_points(scaled: DataFrame, per_cluster: int, seed: int = 7) -> pd.DataFrame:
-    """Up to ``per_cluster`` members per cluster (all of a smaller cluster), collected.
+def block_pairs(points: DataFrame) -> DataFrame:
+    """All pairs of blocks of SKUs, to compare every vector with every other in NumPy.
 
-    The size is bounded by k * ``per_cluster`` rows of seven numbers.
+    Columns ``sku_code``, ``cluster`` (where given) and ``vectors`` hold one block as arrays, ``other_cluster`` and
+    ``other_vectors`` a second one. Blocks hold about 8 sqrt(n) SKUs, so that a block travels sqrt(n) / 8 times and
+    no row outgrows a task. The comparisons themselves grow with the square of the number of SKUs.
     """
-    w = Window.partitionBy("cluster").orderBy(F.xxhash64("sku_code", F.lit(seed)), "sku_code")
-    picked = scaled.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= per_cluster)
-    sizes = scaled.groupBy("cluster").agg(F.count(F.lit(1)).alias("_size"))
-    return picked.join(sizes, "cluster").select("sku_code", "cluster", "_size", *FEATS).toPandas()
+    blocks = math.ceil(math.sqrt(points.count()) / 8) or 1
+    lists = {c: F.collect_list(c) for c in ("sku_code", "cluster") if c in points.columns}
+    lists["vectors"] = F.flatten(F.collect_list(F.array(*FEATS)))
+    block = F.pmod(F.xxhash64("sku_code"), F.lit(blocks)).cast("int").alias("block")
+    packed = _checkpoint(points.groupBy(block).agg(*[c.alias(name) for name, c in lists.items()]))
+    others = packed.select(
+        *[F.col(c).alias(f"other_{c}") for c in lists if c != "sku_code"], F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
+    )
+    return packed.join(others, "block").drop("block")
 
 
-def silhouette_scores(scaled: DataFrame, per_cluster: int = 5000) -> DataFrame:
-    """Per-SKU silhouette (Euclidean) against reference members of every cluster.
+def _distances(x: np.ndarray, y: np.ndarray):
+    """(first row, distances to all of ``y``) for a few rows of ``x`` at a time."""
+    step = max(1, 1_000_000 // len(y))
+    for at in range(0, len(x), step):
+        d2 = np.zeros((len(x[at : at + step]), len(y)))
+        for f in range(len(FEATS)):
+            d2 += (x[at : at + step, f, None] - y[None, :, f]) ** 2
+        yield at, np.sqrt(d2)
 
-    Mean distances to a cluster use all its members when it has at most
-    ``per_cluster`` of them (exact), else a fixed hashed subset of that size.
-    Each task compares its SKUs with the broadcast reference set in NumPy, so
-    no pairs are emitted and no SKU waits on another.
-    """
-    ref = _reference_points(scaled, per_cluster)
-    spark = scaled.sparkSession
-    bc = spark.sparkContext.broadcast(
-        (ref["sku_code"].to_numpy(), ref["cluster"].to_numpy(), ref[FEATS].to_numpy(dtype=float))
-    )
 
-    def score(batches):
-        ids, cl, pts = bc.value
-        labels = np.unique(cl)
-        members = [cl == lab for lab in labels]
+def silhouette_scores(scaled: DataFrame) -> DataFrame:
+    """Exact silhouette (Euclidean) of every SKU; 0 for a SKU alone in its cluster, or where there is one cluster."""
+    sizes = {r["cluster"]: r["count"] for r in scaled.groupBy("cluster").count().orderBy("cluster").collect()}
+    names = [f"to_{j}" for j in range(len(sizes))]
+
+    def totals(batches):
         for pdf in batches:
-            x_all = pdf[FEATS].to_numpy(dtype=float)
-            own_all = pdf["cluster"].to_numpy()
-            me_all = pdf["sku_code"].to_numpy()
-            out = np.zeros(len(x_all))
-            for s0 in range(0, len(x_all), 256):
-                x, own, me = x_all[s0 : s0 + 256], own_all[s0 : s0 + 256], me_all[s0 : s0 + 256]
-                d2 = np.zeros((len(x), len(pts)))
-                for f in range(pts.shape[1]):
-                    d2 += (x[:, f, None] - pts[None, :, f]) ** 2
-                d = np.sqrt(d2)
-                means = np.full((len(x), len(labels)), np.nan)
-                self_in = np.zeros(len(x))
-                for j, m in enumerate(members):
-                    cnt = m.sum()
-                    sums = d[:, m].sum(axis=1)
-                    is_self = (me[:, None] == ids[m][None, :]).any(axis=1) & (own == labels[j])
-                    denom = cnt - is_self.astype(int)
-                    with np.errstate(invalid="ignore", divide="ignore"):
-                        means[:, j] = np.where(denom > 0, sums / denom, np.nan)
-                    self_in += np.where(own == labels[j], denom, 0)
-                for i in range(len(x)):
-                    j_own = np.searchsorted(labels, own[i])
-                    a = means[i, j_own]
-                    others = np.delete(means[i], j_own)
-                    others = others[~np.isnan(others)]
-                    if self_in[i] <= 0 or np.isnan(a) or len(others) == 0:
-                        out[s0 + i] = 0.0
-                    else:
-                        b = others.min()
-                        mx = max(a, b)
-                        out[s0 + i] = 0.0 if mx == 0 else (b - a) / mx
-            yield pd.DataFrame({"sku_code": me_all, "silhouette": out})
-
-    return scaled.select("sku_code", "cluster", *FEATS).mapInPandas(score, "sku_code bigint, silhouette double")
-
-
-def cluster_quality(scaled: DataFrame, per_cluster: int = 5000) -> DataFrame:
+            for b in pdf.itertuples():
+                x, y = b.vectors.reshape(-1, len(FEATS)), b.other_vectors.reshape(-1, len(FEATS))
+                member = np.asarray(b.other_cluster)[:, None] == np.array(list(sizes))
+                sums = np.concatenate([d @ member for _, d in _distances(x, y)])
+                yield pd.DataFrame({"sku_code": b.sku_code, "cluster": b.cluster} | dict(zip(names, sums.T)))
+
+    schema = ", ".join(["sku_code bigint", "cluster int", *[f"{n} double" for n in names]])
+    sums = block_pairs(scaled).mapInPandas(totals, schema).groupBy("sku_code", "cluster").agg(*[F.sum(n).alias(n) for n in names])
+    own, others = F.lit(None).cast("double"), [F.lit(None).cast("double")] * 2
+    for name, (label, size) in zip(names, sizes.items()):
+        mine = F.col("cluster") == label
+        own = F.when(mine, F.col(name) / (size - 1) if size > 1 else None).otherwise(own)
+        others.append(F.when(~mine, F.col(name) / size))
+    other = F.least(*others)
+    return sums.select("sku_code", F.coalesce(F.try_divide(other - own, F.greatest(own, other)), F.lit(0.0)).alias("silhouette"))
+
+
+def cluster_quality(scaled: DataFrame) -> DataFrame:
     """Inertia, silhouette, Calinski-Harabasz and Davies-Bouldin of a labelling of scaled vectors."""
     cents = dict(centroids_of(scaled))
     ids = sorted(cents)
@@ -479,7 +434,7 @@ def cluster_quality(scaled: DataFrame, per_cluster: int = 5000) -> DataFrame:
                 best = max(best, val)
             tot += best
         db = tot / k
-    sil = silhouette_scores(scaled, per_cluster).agg(F.avg("silhouette").alias("silhouette"))
+    sil = silhouette_scores(scaled).agg(F.avg("silhouette").alias("silhouette"))
     return sil.select(
         F.lit(k).cast("int").alias("n_clusters"),
         F.lit(inertia).cast("double").alias("inertia"),
@@ -489,14 +444,14 @@ def cluster_quality(scaled: DataFrame, per_cluster: int = 5000) -> DataFrame:
     )
 
 
-def select_k(scaled: DataFrame, ks=range(2, 11), seed: int = 42, n_init: int = 10, per_cluster: int = 5000) -> DataFrame:
+def select_k(scaled: DataFrame, ks=range(2, 11), seed: int = 42, n_init: int = 10) -> DataFrame:
     """K-means inertia and silhouette for each k, to choose the number of segments."""
     rows = []
     cached = scaled.persist()
     for k in ks:
         labels = kmeans_fit(cached, k, seed, n_init)
         lab = cached.join(labels, "sku_code")
-        q = cluster_quality(lab, per_cluster).collect()[0]
+        q = cluster_quality(lab).collect()[0]
         rows.append((int(k), q["inertia"], q["silhouette"], q["n_clusters"]))
     cached.unpersist()
     return scaled.sparkSession.createDataFrame(rows, "k int, inertia double, silhouette double, n_clusters int")
@@ -569,63 +524,31 @@ def cluster_policies(labelled: DataFrame, policies: DataFrame) -> DataFrame:
         labelled.select("sku_code", "cluster")
         .join(F.broadcast(ranks), "cluster")
         .withColumnRenamed("_rank", "cluster_rank")
-        .join(F.broadcast(pol), "cluster_rank", "left")
+        .join(pol, "cluster_rank", "left")
         .select("sku_code", "cluster_rank", *pol.columns[1:])
     )
 
 
 # --- nearest neighbours --------------------------------------------------------------------------------
 
-def _kth_smallest_rows(x: np.ndarray, ref: np.ndarray, k: int) -> np.ndarray:
-    """For each row of ``x`` the ``k`` smallest distances to ``ref`` (sorted), chunked."""
-    out = np.full((len(x), k), np.inf)
-    step = max(1, 1_000_000 // max(1, len(ref)))
-    for s in range(0, len(x), step):
-        xs = x[s : s + step]
-        d2 = np.zeros((len(xs), len(ref)))
-        for f in range(ref.shape[1]):
-            d2 += (xs[:, f, None] - ref[None, :, f]) ** 2
-        d = np.sqrt(d2)
-        kk = min(k, d.shape[1])
-        part = np.partition(d, kk - 1, axis=1)[:, :kk]
-        part.sort(axis=1)
-        out[s : s + step, :kk] = part
-    return out
-
 
-def k_distance(scaled: DataFrame, k: int = 5, block_size: int = 5000) -> DataFrame:
-    """Distance from each SKU to its k-th nearest vector (itself first, at 0), ranked descending.
+def k_distance(scaled: DataFrame, k: int = 5) -> DataFrame:
+    """Distance from each SKU to its k-th nearest vector (itself first, at 0), ranked descending; NULL below k SKUs.
 
-    Exact. Vectors are cut into hash blocks of about ``block_size``; every SKU
-    visits every block through an equi-join on the block id, each task
-    compares its SKUs with one block in NumPy and keeps their k best
-    distances, and an aggregate merges the candidates per SKU. No block is
-    larger than ``block_size`` plus hash imbalance, and nothing passes through
-    the driver. The work is quadratic in the number of SKUs.
+    Exact: every task compares blocks of SKUs and keeps the k nearest, and an aggregate merges them per SKU.
     """
-    n = scaled.count()
-    pts = scaled.select("sku_code", *FEATS)
-    nb = max(2, math.ceil(n / block_size))
-    blk = pts.withColumn("_b", F.pmod(F.xxhash64("sku_code"), F.lit(nb)).cast("int"))
-    packed = blk.groupBy("_b").agg(F.collect_list(F.array(*[F.col(f) for f in FEATS])).alias("_ref"))
-    visits = blk.withColumn("_rb", F.explode(F.sequence(F.lit(0), F.lit(nb - 1))))
-    pairs = visits.join(packed.withColumnRenamed("_b", "_rb"), "_rb")
-
-    def knn_block(batches):
+    def nearest(batches):
         for pdf in batches:
-            for _, grp in pdf.groupby("_rb"):
-                ref = np.array(grp["_ref"].iloc[0].tolist(), dtype=float)
-                best = _kth_smallest_rows(grp[FEATS].to_numpy(dtype=float), ref, k)
-                yield pd.DataFrame({"sku_code": grp["sku_code"].to_numpy(), "cand": list(best)})
-
-    cands = pairs.mapInPandas(knn_block, "sku_code bigint, cand array<double>")
-    kth = cands.groupBy("sku_code").agg(
-        F.element_at(F.array_sort(F.flatten(F.collect_list("cand"))), k).alias("kd")
-    )
-    kd = F.when(F.lit(n) >= k, F.when(F.col("kd") < float("inf"), F.col("kd")))
-    ranked = kth.select("sku_code", kd.alias("k_distance"))
-    positioned = dense_index(ranked, [F.desc_nulls_last("k_distance"), F.asc("sku_code")], "position", start=1)
-    return positioned.select("sku_code", "k_distance", "position")
+            for b in pdf.itertuples():
+                x, y = b.vectors.reshape(-1, len(FEATS)), b.other_vectors.reshape(-1, len(FEATS))
+                few = min(k, len(y))
+                near = [row for _, d in _distances(x, y) for row in np.partition(d, few - 1, axis=1)[:, :few]]
+                yield pd.DataFrame({"sku_code": b.sku_code, "near": near})
+
+    near = block_pairs(scaled.select("sku_code", *FEATS)).mapInPandas(nearest, "sku_code bigint, near array<double>")
+    kth = F.get(F.array_sort(F.flatten(F.collect_list("near"))), k - 1)
+    ranked = near.groupBy("sku_code").agg(kth.alias("k_distance"))
+    return dense_index(ranked, [F.desc_nulls_last("k_distance"), F.asc("sku_code")], "position", start=1)
 
 
 # --- bootstrap stability -------------------------------------------------------------------------------
@@ -644,28 +567,28 @@ def _poisson1(u: Column) -> Column:
     return out.otherwise(F.lit(10))
 
 
-def cluster_stability(scaled: DataFrame, k: int = 4, resamples: int = 100, seed: int = 42, iterations: int = 30) -> DataFrame:
+def cluster_stability(scaled: DataFrame, k: int = 4, resamples: int = 100, seed: int = 42, tol: float = 1e-4, max_rounds: int = 300) -> DataFrame:
     """Bootstrap stability of K-means: mean and std of the adjusted Rand index.
 
     All resamples run together as one distributed Lloyd iteration over
     (resample, SKU) rows whose Poisson(1) weights give the bootstrap
     multiplicities. Each round collects ``resamples x k`` centroids. The index
     compares, over each resample's drawn SKUs (with multiplicity), the
-    resample's clustering with the full-data clustering.
+    resample's clustering with the full-data clustering. Rounds end once no
+    centroid of any resample moves by more than ``tol``.
     """
     spark = scaled.sparkSession
     full = kmeans_fit(scaled, k, seed, n_init=10)
-    base = scaled.join(full.withColumnRenamed("cluster", "full"), "sku_code")
+    base = _checkpoint(scaled.join(full.withColumnRenamed("cluster", "full"), "sku_code"))
     u = (F.pmod(F.xxhash64("sku_code", F.col("r"), F.lit(seed)), F.lit(1 << 30)) / float(1 << 30))
     rows = (
         base.withColumn("r", F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))))
         .withColumn("w", _poisson1(u))
         .filter(F.col("w") > 0)
     )
-    rows = rows.checkpoint(eager=True)
     init_w = Window.partitionBy("r").orderBy(F.xxhash64("sku_code", F.col("r"), F.lit(seed + 1)), "sku_code")
-    init = rows.withColumn("_i", F.row_number().over(init_w) - 1).filter(F.col("_i") < k)
-    cents = {(int(x["r"]), int(x["_i"])): [float(x[f]) for f in FEATS] for x in init.collect()}
+    init = rows.withColumn("_i", F.row_number().over(init_w)).filter(F.col("_i") <= k)
+    cents = {(int(x["r"]), int(x["_i"]) - 1): [float(x[f]) for f in FEATS] for x in init.collect()}
 
     def assign(cmap):
         table = spark.createDataFrame(
@@ -684,7 +607,7 @@ def cluster_stability(scaled: DataFrame, k: int = 4, resamples: int = 100, seed:
         )
         return rows.join(F.broadcast(packed), "r").withColumn("boot", best["j"])
 
-    for _ in range(iterations):
+    for _ in range(max_rounds):
         lab = assign(cents)
         new_rows = lab.groupBy("r", "boot").agg(
             *[(F.sum(F.col(f) * F.col("w")) / F.sum("w")).alias(f) for f in FEATS]
@@ -694,8 +617,10 @@ def cluster_stability(scaled: DataFrame, k: int = 4, resamples: int = 100, seed:
             new[(int(x["r"]), int(x["boot"]))] = [float(x[f]) for f in FEATS]
         moved = max(max(abs(a - b) for a, b in zip(new[key], cents[key])) for key in cents)
         cents = new
-        if moved == 0.0:
+        if moved <= tol:
             break
+    else:
+        raise RuntimeError(f"resampled centroids still move after {max_rounds} rounds")
     lab = assign(cents)
     nij = lab.groupBy("r", "full", "boot").agg(F.sum("w").cast("double").alias("nij"))
     def c2(c):

@@ -264,7 +264,7 @@ def k_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_k(spark: SparkSession, data_dir: str) -> DataFrame:
     scaled = scaled_features(spark, data_dir).checkpoint(eager=True)
-    return segment.select_k(scaled, range(2, 11), n_init=3)
+    return segment.select_k(scaled, range(2, 11))
 
 
 def cluster_stability(spark: SparkSession, data_dir: str) -> DataFrame:

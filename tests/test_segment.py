@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stockpulse.functions.ranking import exact_median
 from stockpulse.operators import features, segment
 from stockpulse.plans import jobs
 
@@ -86,15 +87,22 @@ def test_pca_matches_numpy(tables):
     assert got.ev1.iloc[0] == pytest.approx(vals[order[0]] / vals.sum())
 
 
-def test_k_distance_matches_brute_force_for_any_block_size(tables):
+def test_k_distance_matches_brute_force(tables):
     _, _, scaled, pdf = tables
     x = pdf[FEATS].to_numpy()
     d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
     exp = np.sort(d, axis=1)[:, 4]
-    for block_size in (5000, 700):
-        got = segment.k_distance(scaled, 5, block_size=block_size).toPandas().set_index("sku_code").loc[pdf.sku_code]
-        assert np.allclose(got.k_distance.to_numpy(), exp, atol=1e-9)
-        assert sorted(got.position) == list(range(1, len(pdf) + 1))
+    got = segment.k_distance(scaled, 5).toPandas().set_index("sku_code").loc[pdf.sku_code]
+    assert np.allclose(got.k_distance.to_numpy(), exp, atol=1e-9)
+    assert sorted(got.position) == list(range(1, len(pdf) + 1))
+    assert segment.k_distance(scaled.limit(4), 5).filter("k_distance is null").count() == 4
+
+
+@pytest.mark.parametrize("values", [[3.0] * 50 + [1.0, 9.0], [1.0, 2.0, 4.0, 8.0], [5.0, None, 7.0], [None]])
+def test_exact_median(spark, values):
+    known = [v for v in values if v is not None]
+    got = exact_median(spark.createDataFrame([(v,) for v in values], "x double"), "x").first()[0]
+    assert got == (np.median(known) if known else None)
 
 
 def test_quality_matches_brute_force(spark, tables):
