@@ -362,12 +362,12 @@ def block_pairs(points: DataFrame) -> DataFrame:
     others = packed.select(
         *[F.col(c).alias(f"other_{c}") for c in lists if c != "sku_code"], F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
     )
-    return packed.join(others, "block").drop("block")
+    return packed.join(others.repartition(blocks, "block"), "block").drop("block")
 
 
 def _distances(x: np.ndarray, y: np.ndarray):
     """(first row, distances to all of ``y``) for a few rows of ``x`` at a time."""
-    step = max(1, 1_000_000 // len(y))
+    step = max(1, 100_000 // len(y))
     for at in range(0, len(x), step):
         d2 = np.zeros((len(x[at : at + step]), len(y)))
         for f in range(len(FEATS)):
@@ -547,7 +547,7 @@ def k_distance(scaled: DataFrame, k: int = 5) -> DataFrame:
 
     near = block_pairs(scaled.select("sku_code", *FEATS)).mapInPandas(nearest, "sku_code bigint, near array<double>")
     kth = F.get(F.array_sort(F.flatten(F.collect_list("near"))), k - 1)
-    ranked = near.groupBy("sku_code").agg(kth.alias("k_distance"))
+    ranked = _checkpoint(near.groupBy("sku_code").agg(kth.alias("k_distance")))  # numbering reads it more than once
     return dense_index(ranked, [F.desc_nulls_last("k_distance"), F.asc("sku_code")], "position", start=1)
 
 
