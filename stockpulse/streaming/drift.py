@@ -1,8 +1,9 @@
 """Cluster drift from the shipment event feed.
 
 A stored segmentation (scaler statistics, K-means centres and each SKU's
-cluster) is built from the shipment history. As feed events arrive, each
-micro-batch adds its unique events to the SKU demand history as daily rows,
+cluster) is built from the shipment history up to a cut-off day. The feed
+reports the same shipments, so only its events after that day count. As they
+arrive, each micro-batch adds them to the SKU demand history as daily rows,
 recomputes the clustering features of the SKUs the batch touched, scales them
 with the stored scaler and measures the distance to the SKU's own centre. SKUs
 farther than the threshold are flagged. The history and the flags are snapshot
@@ -11,6 +12,8 @@ tables committed with the batch id, so replays after a restart are skipped.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,10 +58,14 @@ def run_cluster_drift(
     k: int = 4,
     threshold: float | None = None,
     lateness: str = "3 days",
+    cutoff: dt.date | None = None,
 ) -> SnapshotTable:
     """Build the stored model from ``history`` (daily rows) and stream the feed against it.
 
     ``threshold`` defaults to the 95th percentile of the training distances.
+    ``cutoff`` is the last day taken from ``history``; later days come from the
+    feed. It defaults to the day by which three quarters of the history's rows
+    had occurred. Both are stored with the model, and a restart uses them.
     """
     hist = SnapshotTable(spark, f"{root}/history", DAILY_SCHEMA)
     model = SnapshotTable(spark, f"{root}/model", "sku_code bigint, cluster int")
@@ -66,7 +73,10 @@ def run_cluster_drift(
         # First run: build the stored model from the shipment history and keep it,
         # so a restart scores against the same scaler, centres and labels.
         if hist.state()["version"] == 0:
-            hist.commit(history.select(*DAILY_COLUMNS))
+            if cutoff is None:
+                day = history.agg(F.date_from_unix_date(F.percentile_approx(F.unix_date("date"), 0.75))).collect()[0][0]
+                cutoff = day or dt.date.min
+            hist.commit(history.filter(F.col("date") <= F.lit(cutoff)).select(*DAILY_COLUMNS), cutoff=cutoff.isoformat())
         feats = features.sku_features(hist.read()).checkpoint(eager=True)
         stats_df = segment.scaler_stats(feats)
         scaled = segment.apply_scaler(feats, stats_df).checkpoint(eager=True)
@@ -102,7 +112,8 @@ def run_cluster_drift(
         kept = flags.read().join(new.select("sku_code"), "sku_code", "left_anti")
         flags.commit(kept.unionByName(new), last_batch=batch_id)
 
-    events = unique_events(read_feed_stream(spark, folder, file_glob), lateness)
+    later = F.to_date("event_time") > F.lit(hist.state()["cutoff"]).cast("date")
+    events = unique_events(read_feed_stream(spark, folder, file_glob).filter(later), lateness)
     query = (
         events.writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", f"{root}/checkpoint")

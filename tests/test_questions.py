@@ -125,6 +125,27 @@ def test_busy_period_branches(spark, data_root):
     assert (doc["data_summary_note"] != "") == (total > 20000)
 
 
+def test_fractions_and_a_stray_early_date(spark):
+    """Quantities are summed before they are truncated, and a misread year adds one day, not a calendar."""
+    day = dt.date(2024, 1, 5)
+    ledger = spark.createDataFrame(
+        [(dt.date(202, 1, 5), "c0", 1, 7.0), (day, "c1", 1, 0.4), (day, "c1", 2, 0.6), (dt.date(2024, 1, 8), "c2", 1, 1.5),
+         (dt.date(2024, 1, 8), None, 3, None), (None, "c3", 4, 9.0)],
+        "date date, in_cntr string, sku_code bigint, in_qty double",
+    )
+    spans = {"one": (day, day), "gap": (dt.date(2024, 1, 6), dt.date(2024, 1, 7)), "all": (dt.date(1, 1, 2), dt.date(2030, 1, 1)),
+             "two": (day, dt.date(2024, 1, 9)), "late": (dt.date(2025, 1, 1), dt.date(2025, 2, 1))}
+    per = spark.createDataFrame(
+        [(k, "range", s, e, k) for k, (s, e) in spans.items()],
+        "period_id string, kind string, start_date date, end_date date, description string",
+    )
+    got = {r.period_id: r for r in periods.inbound_summary(ledger, per).collect()}
+    counts = {k: (r.total_records, r.total_quantity, r.unique_skus, r.unique_containers) for k, r in got.items()}
+    assert counts == {"one": (2, 1, 2, 1), "gap": (0, 0, 0, 0), "all": (5, 9, 3, 3), "two": (4, 2, 3, 2), "late": (0, 0, 0, 0)}
+    samples = periods.period_samples(ledger, None, per).groupBy("period_id").count().collect()
+    assert {r.period_id: r["count"] for r in samples} == {"one": 2, "all": 5, "two": 4}
+
+
 def test_prompts(spark, data_root):
     folder = f"{data_root}/sf0.001"
     got = jobs.grounded_prompts(spark, folder).collect()

@@ -80,6 +80,13 @@ def test_drift_stream_restart_keeps_model_and_history(spark, data_root):
     assert tables.SnapshotTable(spark, f"{root}/model", "sku_code bigint, cluster int").state() == model_state
     assert tables.SnapshotTable(spark, f"{root}/history", tables.DAILY_SCHEMA).state() == hist_state
     assert first and all(r[3] > 0 for r in first)
+    # Each day's boxes come from the history up to the cut-off and from the feed after it, never from both.
+    cutoff = hist_state["cutoff"]
+    events = spark.read.parquet(f"{folder}/shipment_feed.parquet").dropDuplicates(["event_id"])
+    boxes = history.filter(F.col("date") <= cutoff).agg(F.sum("daily_boxes")).collect()[0][0]
+    boxes += events.filter(F.to_date("event_time") > F.lit(cutoff).cast("date")).agg(F.sum("box_qty")).collect()[0][0]
+    held = tables.SnapshotTable(spark, f"{root}/history", tables.DAILY_SCHEMA).read()
+    assert held.agg(F.sum("daily_boxes")).collect()[0][0] == pytest.approx(boxes)
 
 
 def test_report_text_file_keeps_line_order(spark, data_root):
