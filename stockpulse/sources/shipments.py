@@ -11,8 +11,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockpulse.sources.balance import spread_small_input
-
 REQUIRED_SHIPMENT_COLUMNS = ("date", "sku_code", "degr", "box_qty")
 
 
@@ -65,7 +63,7 @@ def read_shipments(spark: SparkSession, source) -> DataFrame:
         else:
             raise ValueError(f"unsupported shipment file type: .{kind}")
     check_columns(df, REQUIRED_SHIPMENT_COLUMNS, "shipments")
-    return spread_small_input(df) if not isinstance(source, DataFrame) else df
+    return df
 
 
 def read_shipments_tsv(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:

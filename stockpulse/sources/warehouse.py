@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse.functions.text import parse_day
-from stockpulse.sources.balance import spread_small_input
 from stockpulse.sources.shipments import check_columns, read_delimited
 
 INBOUND_TYPES = {"sku_code": "bigint", "in_qty": "double", "in_cntr": "string"}
@@ -61,7 +60,7 @@ def read_table_file(spark: SparkSession, path: str) -> DataFrame | None:
         first = df.columns[0] if df.columns else None
         if first and first.startswith("\ufeff"):
             df = df.withColumnRenamed(first, first.lstrip("\ufeff"))
-    return spread_small_input(df)
+    return df
 
 
 def _cast_known(df: DataFrame, types: dict[str, str]) -> DataFrame:
