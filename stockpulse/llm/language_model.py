@@ -1,15 +1,15 @@
 """Scoring texts with a hierarchical Pitman-Yor language model.
 
-Each word is drawn in the restaurant of its context: the nearest word before it, in its text, that is among the
-``CONTEXTS`` most frequent words of the training texts. All contexts share one parent restaurant, which draws from a
-uniform distribution over the known words and one unknown word. Who sits at which table is sampled by Gibbs sweeps:
-all customers of one word leave and are seated anew, given the tables of all other words. Scores use the predictive
-probabilities averaged over the last sweeps.
+Each word is drawn in the restaurant of the word before it; the end mark stands before the first word of a text. All
+these restaurants share one parent, which draws from a uniform distribution over the known words and one unknown word.
+Who sits at which table is sampled by Gibbs sweeps: all customers of one word leave and are seated anew, given the
+tables of all other words. Scores use the predictive probabilities averaged over the last sweeps.
 
-Words are counted by block (a batch of documents) and dealt by hash to buckets, which see all counts of their words.
-A block is sent to a bucket as one row of packed arrays and gets one row back, so the rows exchanged are far fewer
-than the words, and no frequent word or long document can load one task. Seating in a bucket needs the number of
-tables of the whole corpus; as words are dealt by hash, a bucket's own tables times the number of buckets estimate it.
+Pairs of neighbouring words are counted by block (a batch of documents) and dealt by the hash of the second word to
+buckets, so that a bucket knows the parent's customers of its words. The tables of a restaurant lie in many buckets:
+between sweeps each bucket sends its share to the bucket of the restaurant's own word, and gets the sum back. Only
+pairs seen more than once take part, as a single customer always has one table. What is exchanged are rows of packed
+arrays, far fewer than the words, and no frequent pair or long document can load one task.
 
 Null and empty texts consist of the end mark alone. Repeated rows are scored alike and count as often as they occur;
 rows without an id belong to the training texts. An empty table gives an empty result.
@@ -17,7 +17,8 @@ rows without an id belong to the training texts. An empty table gives an empty r
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +26,65 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockpulse.llm.tokens import CHUNK, mixed, pieces, tokens
+from stockpulse.llm.tokens import CHUNK, pieces, tokens
 from stockpulse.session import scratch_path
 
-CONTEXTS = 8
 DISCOUNT, STRENGTH = 0.8, 1.0
 SWEEPS, AVERAGED = 5, 3
 BLOCK = 1 << 24
 END = np.uint64(0x5EED0F7E87E0D000)
-_COMMON = 256
+
+
+class Parcel(NamedTuple):
+    """Packed arrays for a bucket or block (``place``), from another one or its own (``source``)."""
+
+    place: int
+    kind: str
+    source: int
+    parts: list[bytes]
+
+    def arrays(self) -> list[np.ndarray]:
+        return [np.frombuffer(pa.decompress(p[11:], int.from_bytes(p[3:11], "little"), "zstd"), p[:3].decode()) for p in self.parts]
+
+
+PARCEL = "place long, kind string, source long, parts array<binary>"
+_TYPES = pa.schema([("place", pa.int64()), ("kind", pa.string()), ("source", pa.int64()), ("parts", pa.list_(pa.binary()))])
+
+
+def parcel(place: int, kind: str, source: int, *arrays: np.ndarray) -> Parcel:
+    return Parcel(int(place), kind, int(source), [a.dtype.str.encode() + a.nbytes.to_bytes(8, "little") + pa.compress(a.tobytes(), "zstd", asbytes=True) for a in arrays])
+
+
+def _batch(parcels: list[Parcel]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([p[i] for p in parcels], t) for i, t in enumerate(_TYPES.types)], schema=_TYPES)
+
+
+def _parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[Parcel]:
+    """The rows of batches one by one, as their arrays can be large."""
+    for b in batches:
+        for i in range(len(b)):
+            yield Parcel(*(c[i].as_py() for c in b.columns))
+
+
+def _delivered(parcels: DataFrame, places: int, answer: Callable[[list[Parcel]], Iterator[Parcel]]) -> DataFrame:
+    """What each place answers to all its parcels, which it gets by kind and source."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[Parcel] = []
+        for p in _parcels(batches):
+            if held and held[0].place != p.place:
+                yield _batch(list(answer(held)))
+                held = []
+            held.append(p)
+        if held:
+            yield _batch(list(answer(held)))
+
+    return parcels.repartition(places, "place").sortWithinPartitions("place", "kind", "source").mapInArrow(run, PARCEL)
+
+
+def _saved(parcels: DataFrame, name: str) -> DataFrame:
+    path = scratch_path(parcels.sparkSession, name)
+    parcels.write.parquet(path)
+    return parcels.sparkSession.read.schema(PARCEL).parquet(path)
 
 
 def _words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,69 +109,105 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray, np.nd
         yield batch.column(0)[rows], held[rows], *_words(data, starts)
 
 
-def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
-    """The rows of a batch one by one, as their arrays can be large."""
-    for i in range(len(batch)):
-        yield tuple(c[i].as_py() for c in batch.columns)
-
-
-def frequent_words(rows: DataFrame) -> np.ndarray:
-    """Hashes of the most frequent words of the training texts, from the commonest words of each block."""
+def _texts(rows: DataFrame) -> DataFrame:
+    """Per block its texts: ids and which are set, held-out flags, lengths, distinct words and each word's place among them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
         for b in batches:
-            for _, held, text, word in _blocks(b):
-                words, counts = np.unique(word[~held[text] & (word != END)], return_counts=True)
-                top = np.argsort(-counts, kind="stable")[:_COMMON]
-                yield pa.RecordBatch.from_arrays([pa.array(words[top].view(np.int64)), pa.array(counts[top])], ["word", "n"])
-
-    top = rows.mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(CONTEXTS)
-    return np.array([r["word"] for r in top.collect()], np.int64).view(np.uint64)
+            for ids, held, text, word in _blocks(b):
+                words, codes = np.unique(word, return_inverse=True)
+                given = ids.is_valid().to_numpy(zero_copy_only=False)
+                yield _batch([parcel(number, "text", number, ids.fill_null(0).to_numpy(), given, held, np.bincount(text, minlength=len(ids)), words, codes.astype("<u4"))])
+                number += 1
 
+    return rows.mapInArrow(run, PARCEL)
 
-def _contexts(text: np.ndarray, word: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """For every word 1 + the number of the nearest frequent word before it in its text, or 0."""
-    kind = np.zeros(len(word), np.int64)
-    for i, hashed in enumerate(frequent):
-        kind[word == hashed] = i + 1
-    last = np.maximum.accumulate(np.where(kind > 0, np.arange(len(word)), -1))
-    before = np.concatenate([[-1], last[:-1]])
-    return np.where((before >= 0) & (text[before] == text), kind[before], 0)
 
+def _pairs(codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(word, word before) of the distinct pairs of a block in order, and the pair of every word. Texts end in the end mark."""
+    codes = codes.astype(np.int64)
+    keys, pair = np.unique(codes * size + np.roll(codes, 1), return_inverse=True)
+    return *np.divmod(keys, size), pair
 
-COUNTED = "block long, bucket int, words binary, contexts binary, counts binary, ids array<long>, held array<boolean>, lengths array<int>, codes binary, seen array<long>"
 
+def _ends(words: np.ndarray, buckets: int) -> np.ndarray:
+    """Where each bucket's words begin and end among sorted ones; buckets are ranges of hashes."""
+    return np.searchsorted(((words >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64))
 
-def _counted(rows: DataFrame, frequent: np.ndarray, buckets: int) -> DataFrame:
-    """Per block one row for each bucket (distinct words with context and training count) and one for its texts.
 
-    The texts' row has ``codes``: for every word its place among the block's distinct ones, which are ordered by
-    bucket, and ``seen``, the training words by context.
-    """
+def _counted(texts: DataFrame, buckets: int) -> DataFrame:
+    """Every block's distinct pairs and their training counts, for the buckets of their words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
-        for b in batches:
-            for ids, held, text, word in _blocks(b):
-                context = _contexts(text, word, frequent)
-                bucket = mixed(word) % np.uint64(buckets)
-                # One sort key per (bucket, word, context); the word's own hash settles everything but the context.
-                distinct, place = np.unique(word, return_inverse=True)
-                order = np.argsort(bucket[np.unique(place, return_index=True)[1]], kind="stable")
-                rank = np.empty(len(distinct), np.int64)
-                rank[order] = np.arange(len(distinct))
-                keys, code = np.unique(rank[place] * (CONTEXTS + 1) + context, return_inverse=True)
-                train = ~held[text]
-                counts = np.bincount(code[train], minlength=len(keys))
-                words = distinct[order][keys // (CONTEXTS + 1)]
-                ends = np.searchsorted(mixed(words) % np.uint64(buckets), np.arange(buckets + 1))
-                out = [(number, i, words[a:z].tobytes(), (keys[a:z] % (CONTEXTS + 1)).astype(np.uint8).tobytes(), counts[a:z].astype("<u4").tobytes(), None, None, None, None, None)
-                       for i, (a, z) in enumerate(zip(ends, ends[1:], strict=False)) if z > a]
-                out.append((number, None, None, None, None, ids.to_pylist(), held.tolist(), np.bincount(text, minlength=len(ids)).tolist(), code.astype("<u4").tobytes(),
-                            np.bincount(context[train], minlength=CONTEXTS + 1).tolist()))
-                number += 1
-                types = (pa.int64(), pa.int32(), *[pa.binary()] * 3, pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.binary(), pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)], [c.split()[0] for c in COUNTED.split(", ")])
-
-    return rows.mapInArrow(run, COUNTED)
+        for p in _parcels(batches):
+            _, _, held, lengths, words, codes = p.arrays()
+            word, before, pair = _pairs(codes, len(words))
+            counts = np.bincount(pair[np.repeat(~held, lengths)], minlength=len(word)).astype("<u4")
+            ends = _ends(words, buckets)
+            cuts = np.searchsorted(word, ends)
+            runs = np.bincount(word, minlength=len(words)).astype("<u4")
+            yield _batch([parcel(i, "count", p.place, words[a:z], runs[a:z], words[before[c:d]], counts[c:d])
+                          for i, (a, z, c, d) in enumerate(zip(ends, ends[1:], cuts, cuts[1:], strict=False)) if z > a])
+
+    return texts.mapInArrow(run, PARCEL)
+
+
+def _mail(kind: str, bucket: int, contexts: np.ndarray, values: np.ndarray, buckets: int) -> Iterator[Parcel]:
+    ends = _ends(contexts, buckets)
+    for i, (a, z) in enumerate(zip(ends, ends[1:], strict=False)):
+        if z > a:
+            yield parcel(i, kind, bucket, contexts[a:z], values[a:z])
+
+
+def _opened(held: list[Parcel], buckets: int) -> Iterator[Parcel]:
+    """A bucket's pairs with one table each, and which of them every block asked for."""
+    bucket, rows = held[0].place, [p.arrays() for p in held]
+    words, at = np.unique(np.concatenate([r[0] for r in rows]), return_inverse=True)
+    contexts, context = np.unique(np.concatenate([r[2] for r in rows]), return_inverse=True)
+    word = np.repeat(at, np.concatenate([r[1] for r in rows]))
+    keys, pair = np.unique(word * len(contexts) + context, return_inverse=True)
+    customers = np.bincount(pair, np.concatenate([r[3] for r in rows]), minlength=len(keys)).astype(np.int64)
+    a = c = 0
+    for p, r in zip(held, rows, strict=True):
+        yield parcel(bucket, "request", p.source, *(np.diff(x, prepend=0).astype("<u4") for x in (at[a : a + len(r[0])], pair[c : c + len(r[2])])))
+        a, c = a + len(r[0]), c + len(r[2])
+    word, context = np.divmod(keys, len(contexts))
+    known = np.bincount(word, customers, minlength=len(words)).astype(np.int64)
+    seen, many = customers > 0, customers > 1
+    pairs, one = np.bincount(word[seen], minlength=len(words)), (known > 0).astype(np.int64)
+    shared, place = np.unique(context[many], return_inverse=True)
+    ones = np.ones(len(place), np.int64)
+    yield parcel(bucket, "book", bucket, known, customers)
+    yield parcel(bucket, "words", bucket, words)
+    yield parcel(bucket, "state", bucket, pairs, one, 0 * one, word[many], place, customers[many], ones, 0 * ones, contexts[shared])
+    yield parcel(bucket, "total", bucket, np.array([pairs.sum(), one.sum(), one.sum(), known.sum()], float))
+    yield from _mail("mail", bucket, contexts[shared], np.zeros(len(shared), "<f4"), buckets)
+    tables = np.bincount(context[seen], minlength=len(contexts))
+    yield from _mail("census", bucket, contexts[tables > 0], tables[tables > 0], buckets)
+
+
+def _summed(words: np.ndarray, start: np.ndarray, mail: list[Parcel]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Values of the words with all that was sent for them, and the places of each sender's words."""
+    total, places = start.astype(float), []
+    for p in mail:
+        contexts, values = p.arrays()
+        places.append(np.searchsorted(words, contexts))
+        total[places[-1]] += values
+    return total, places
+
+
+def _homes(held: list[Parcel]) -> Iterator[Parcel]:
+    """The words of a bucket and how many different words follow each."""
+    *census, own = held
+    words = own.arrays()[0]
+    yield parcel(own.place, "home", own.place, words, _summed(words, np.zeros(len(words)), census)[0].astype(np.int64))
+
+
+def _replies(held: list[Parcel]) -> Iterator[Parcel]:
+    """The tables of each restaurant, for the buckets that seat its customers."""
+    own, *mail = held
+    tables, places = _summed(*own.arrays(), mail)
+    for p, at in zip(mail, places, strict=True):
+        yield parcel(p.source, "reply", own.place, tables[at])
 
 
 def seated(customers: np.ndarray, fresh: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
@@ -140,64 +227,46 @@ def seated(customers: np.ndarray, fresh: np.ndarray, discount: float, random: np
     return tables
 
 
-def _bucket(words: np.ndarray, contexts: np.ndarray, counts: np.ndarray, buckets: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[float]]:
-    """For each row of a bucket its word's and context's seated mass, its word's in the parent, its word's count, and totals.
+def _sweep(held: list[Parcel], number: int, totals: np.ndarray, buckets: int) -> Iterator[Parcel]:
+    """Seats the customers of a bucket anew, first in the words' restaurants and then in the parent.
 
-    Totals: tables by context, customers and tables of the parent, and distinct training words.
+    ``totals``: customers and tables of the parent after the last sweep, and distinct training words, of all buckets.
     """
-    distinct, word = np.unique(words, return_inverse=True)
-    keys, pair = np.unique(word * (CONTEXTS + 1) + contexts, return_inverse=True)
-    customers = np.bincount(pair, counts, minlength=len(keys)).astype(np.int64)
-    word_of, context_of = keys // (CONTEXTS + 1), keys % (CONTEXTS + 1)
-    known = np.bincount(word_of, customers, minlength=len(distinct)).astype(np.int64)
-    types, random = int((known > 0).sum()), np.random.default_rng(seed)
-    tables, above = (customers > 0).astype(np.float64), (known > 0).astype(np.float64)
-    mass, parent, totals = np.zeros(len(keys)), np.zeros(len(distinct)), np.zeros(CONTEXTS + 3)
-    for sweep in range(SWEEPS):
-        guests = np.bincount(word_of, tables, minlength=len(distinct))
-        base = 1 / (types * buckets + 1)
-        above = seated(guests.astype(np.int64), np.full(len(distinct), (STRENGTH + DISCOUNT * above.sum() * buckets) * base), DISCOUNT, random)
-        share = (guests - DISCOUNT * above + (STRENGTH + DISCOUNT * above.sum() * buckets) * base) / (STRENGTH + guests.sum() * buckets)
-        own = np.bincount(context_of, tables, minlength=CONTEXTS + 1) * buckets
-        tables = seated(customers, (STRENGTH + DISCOUNT * own[context_of]) * share[word_of], DISCOUNT, random)
-        if sweep >= SWEEPS - AVERAGED:
-            guests = np.bincount(word_of, tables, minlength=len(distinct))
-            above = np.minimum(above, guests)
-            mass += (customers - DISCOUNT * tables) / AVERAGED
-            parent += (guests - DISCOUNT * above) / AVERAGED
-            totals += np.concatenate([np.bincount(context_of, tables, minlength=CONTEXTS + 1), [guests.sum(), above.sum()]]) / AVERAGED
-    return mass[pair], parent[word], known[word], [*totals.tolist(), float(types)]
-
-
-SEATED = "block long, bucket int, mass binary, parent binary, known binary, contexts binary, totals array<double>"
-
-
-def _seating(counted: DataFrame, buckets: int) -> DataFrame:
-    """The answer of every bucket to every block, in the order of the block's words; the first one has the totals."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
-
-        def answered() -> Iterator[pa.RecordBatch]:
-            if not held:
-                return
-            words, contexts, counts = (np.concatenate([np.frombuffer(r[i], t) for r in held]) for i, t in ((2, np.uint64), (3, np.uint8), (4, "<u4")))
-            *values, totals = _bucket(words, contexts.astype(np.int64), counts, buckets, held[0][1])
-            ends = np.cumsum([0, *(len(r[3]) for r in held)])
-            for i, row in enumerate(held):
-                parts = [v[ends[i] : ends[i + 1]].astype(t).tobytes() for v, t in zip(values, ("<f4", "<f4", "<u4"), strict=True)]
-                columns = zip((row[0], row[1], *parts, row[3], totals if i == 0 else None), (pa.int64(), pa.int32(), *[pa.binary()] * 4, pa.list_(pa.float64())), strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array([c], t) for c, t in columns], [c.split()[0] for c in SEATED.split(", ")])
-
-        for b in batches:
-            for row in _rows(b):
-                if held and held[0][1] != row[1]:
-                    yield from answered()
-                    held = []
-                held.append(row)
-        yield from answered()
-
-    rows = counted.filter("bucket is not null").select("block", "bucket", "words", "contexts", "counts")
-    return rows.repartition(buckets, "bucket").sortWithinPartitions("bucket", "block").mapInArrow(run, SEATED)
+    *replies, own = held
+    pairs, above, above_sum, word, context, customers, tables, tables_sum, contexts = own.arrays()
+    size, random = len(pairs), np.random.default_rng([own.place, number])
+    fresh = (STRENGTH + DISCOUNT * totals[1]) / (totals[2] + 1)
+    guests = pairs + np.bincount(word, tables - 1, minlength=size)
+    share = (guests - DISCOUNT * above + fresh) / (STRENGTH + totals[0])
+    around = np.concatenate([np.zeros(0), *(p.arrays()[0] for p in replies)])
+    tables = seated(customers, (STRENGTH + DISCOUNT * around[context]) * share[word], DISCOUNT, random).astype(np.int64)
+    guests = (pairs + np.bincount(word, tables - 1, minlength=size)).astype(np.int64)
+    above = seated(guests, np.full(size, fresh), DISCOUNT, random).astype(np.int64)
+    if number >= SWEEPS - AVERAGED:
+        tables_sum, above_sum = tables_sum + tables, above_sum + above
+    yield parcel(own.place, "state", own.place, pairs, above, above_sum, word, context, customers, tables, tables_sum, contexts)
+    yield parcel(own.place, "total", own.place, np.array([guests.sum(), above.sum()], float))
+    more = (tables_sum / AVERAGED if number == SWEEPS - 1 else tables) - 1
+    yield from _mail("mail", own.place, contexts, np.bincount(context, more, minlength=len(contexts)).astype("<f4"), buckets)
+
+
+def _answers(held: list[Parcel]) -> Iterator[Parcel]:
+    """For every block its words' seated mass in the parent, training count and own tables, and its pairs' seated mass."""
+    kinds = {k: [p for p in held if p.kind == k] for k in ("book", "home", "mail", "request", "state")}
+    known, customers = kinds["book"][0].arrays()
+    tables, _ = _summed(*kinds["home"][0].arrays(), kinds["mail"])
+    pairs, _, above_sum, word, _, _, _, tables_sum, _ = kinds["state"][0].arrays()
+    mass = np.where(customers == 1, 1 - DISCOUNT, 0)
+    mass[customers > 1] = customers[customers > 1] - DISCOUNT * tables_sum / AVERAGED
+    parent = pairs + np.bincount(word, tables_sum / AVERAGED - 1, minlength=len(pairs)) - DISCOUNT * above_sum / AVERAGED
+    for p in kinds["request"]:
+        at, pair = (np.cumsum(x, dtype=np.int64) for x in p.arrays())
+        yield parcel(p.source, "answer", p.place, parent[at].astype("<f4"), known[at], tables[at].astype("<f4"), mass[pair].astype("<f4"))
+
+
+def _totals(parcels: DataFrame) -> np.ndarray:
+    """Sums over all buckets."""
+    return sum((Parcel(*r).arrays()[0] for r in parcels.filter("kind = 'total'").collect()), np.zeros(1))
 
 
 def scored(docs: DataFrame, held_out: str = "false") -> DataFrame:
@@ -206,48 +275,40 @@ def scored(docs: DataFrame, held_out: str = "false") -> DataFrame:
     The model learns from the rows for which the SQL condition ``held_out`` is not true. ``score`` is its log10
     probability of the text; ``base_score`` that of word frequencies with half a count added to each.
     """
-    spark = docs.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.expr(held_out).alias("held"))
-    counted_path, seated_path = scratch_path(spark, "word-counts"), scratch_path(spark, "seating")
-    _counted(rows, frequent_words(rows), buckets).write.parquet(counted_path)
-    counted = spark.read.schema(COUNTED).parquet(counted_path)
-    _seating(counted, buckets).write.parquet(seated_path)
-    answers = spark.read.schema(SEATED).parquet(seated_path)
-
-    def sums(table: DataFrame, column: str, size: int) -> np.ndarray:
-        out = np.zeros(size)
-        for r in table.select(F.posexplode(column).alias("at", "n")).groupBy("at").agg(F.sum("n").alias("n")).collect():
-            out[r["at"]] = r["n"]
-        return out
-
-    seen, totals = sums(counted, "seen", CONTEXTS + 1), sums(answers, "totals", CONTEXTS + 4)
-    tables, (guests, above, types), words = totals[: CONTEXTS + 1], totals[CONTEXTS + 1 :], seen.sum()
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = _saved(_texts(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.expr(held_out).alias("held"))), "texts")
+    opened = _saved(_delivered(_counted(texts, buckets), buckets, lambda held: _opened(held, buckets)), "pairs")
+    homes = _saved(_delivered(opened.filter("kind in ('census', 'words')"), buckets, _homes), "restaurants")
+    guests, above, types, words = np.resize(_totals(opened), 4)
+    seats, last = opened, []
+    for number in range(SWEEPS):
+        totals = np.array([guests, above, types])
+        replies = _delivered(homes.unionAll(seats.filter("kind = 'mail'")), buckets, _replies)
+        seats = _saved(_delivered(replies.unionAll(seats.filter("kind = 'state'")), buckets, lambda held, n=number, t=totals: _sweep(held, n, t, buckets)), "seats")
+        guests, above = np.resize(_totals(seats), 2)
+        last.append((guests, above))
+    guests, above = np.mean(last[-AVERAGED:], axis=0)
     unknown = (STRENGTH + DISCOUNT * above) / (types + 1)
+    answers = _delivered(homes.unionAll(opened.filter("kind in ('book', 'request')")).unionAll(seats.filter("kind in ('mail', 'state')")), buckets, _answers)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
-        for b in batches:
-            for row in _rows(b):
-                if row[1] is not None:
-                    held.append(row)
-                    continue
-                mass, parent, known = (np.concatenate([np.frombuffer(r[i], t) for r in held]) for i, t in ((2, "<f4"), (3, "<f4"), (4, "<u4")))
-                context = np.concatenate([np.frombuffer(r[5], np.uint8) for r in held])
-                held = []
-                general = (parent + unknown) / (STRENGTH + guests)
-                chance = np.log10((mass + (STRENGTH + DISCOUNT * tables[context]) * general) / (STRENGTH + seen[context]))
-                code = np.frombuffer(row[9], "<u4")
-                text = np.repeat(np.arange(len(row[6])), row[8])
-                add = [np.bincount(text, v[code], minlength=len(row[6])) for v in (known > 0, np.log10(known + 0.5), chance)]
-                length = np.array(row[8], np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row[6], pa.int64()), pa.array(row[7], pa.bool_()), pa.array(length), pa.array(add[0].astype(np.int64)), pa.array(np.full(len(length), int(words))),
-                     pa.array(add[1] - length * np.log10(words + 0.5 * (types + 1))), pa.array(add[2])],
-                    ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    nothing = [F.lit(None).cast(t).alias(c) for c, t in (("ids", "array<long>"), ("held", "array<boolean>"), ("lengths", "array<int>"), ("codes", "binary"))]
-    back = answers.select("block", "bucket", "mass", "parent", "known", "contexts", *nothing)
-    texts = counted.filter("bucket is null").select("block", "bucket", *[F.lit(None).cast("binary").alias(c) for c in ("mass", "parent", "known", "contexts")], "ids", "held", "lengths", "codes")
-    ordered = back.unionByName(texts).repartition("block").sortWithinPartitions("block", F.col("bucket").asc_nulls_last())
+        held: list[list[np.ndarray]] = []
+        for p in _parcels(batches):
+            if p.kind == "answer":
+                held.append(p.arrays())
+                continue
+            parent, known, tables, mass = (np.concatenate(x) for x in zip(*held, strict=True))
+            held = []
+            ids, given, out, length, distinct, codes = p.arrays()
+            word, before, pair = _pairs(codes, len(distinct))
+            general = (parent + unknown) / (STRENGTH + guests)
+            chance = np.log10((mass + (STRENGTH + DISCOUNT * tables[before]) * general[word]) / (STRENGTH + known[before]))
+            text = np.repeat(np.arange(len(ids)), length)
+            n_known, base, score = (np.bincount(text, v, minlength=len(ids)) for v in ((known > 0)[codes], np.log10(known + 0.5)[codes], chance[pair]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, mask=~given), pa.array(out), pa.array(length), pa.array(n_known.astype(np.int64)), pa.array(np.full(len(ids), int(words))),
+                 pa.array(base - length * np.log10(words + 0.5 * (types + 1))), pa.array(score)],
+                ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    ordered = answers.unionAll(texts).repartition("place").sortWithinPartitions("place", "kind", "source")
     return ordered.mapInArrow(run, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
