@@ -25,7 +25,9 @@ TEMPLATES = [
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-2.0", "You can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or any later version."),
     ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or any later version."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met. Licensed under the 3-Clause BSD License."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
@@ -34,6 +36,13 @@ TEMPLATES = [
 ]
 #: A line with none of these words is not a licence notice.
 NOTICE = r"(?i)licen[cs]e|copyright|copyleft|permission is hereby|redistribut|public domain|spdx"
+#: An SPDX tag names its licence itself; whether later versions are allowed makes no difference here.
+SPDX = r"(?i)spdx-license-identifier:[ \t]*\(?([a-z0-9.+-]+(?:[ \t]+(?:and|or|with)[ \t]+[a-z0-9.+-]+)*)"
+LATER = r"(?i)(-only|-or-later|\+)(?![a-z0-9.+-])"
+#: Lines without a letter or digit, such as empty ones and bare comment marks, part a text into passages.
+PARTING = r"\r?\n(?:[^\p{L}\p{N}\r\n]*+\r?\n)++"
+#: Neighbouring comment lines, which may have code right below them.
+COMMENT = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;|%)[^\n]*+(?:\n|\z))++"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)"
 LEAST_LIKENESS = 0.6
 
@@ -45,8 +54,12 @@ def _terms(text: Column) -> Column:
 def matched_notices(notices: DataFrame, least: float = LEAST_LIKENESS) -> DataFrame:
     """``notice, licence, score`` for the distinct ``notice, text`` rows whose text is like a template; the best one counts.
 
-    ``notice`` is a short id: it takes part in every join in place of the text.
+    ``notice`` is a short id: it takes part in every join in place of the text. An SPDX tag counts as an exact match.
     """
+    tag = F.regexp_replace(F.regexp_extract("text", SPDX, 1), LATER, "")
+    known = F.create_map(*[F.lit(x) for name in sorted({name for name, _ in TEMPLATES}) for x in (name.lower(), name)])
+    tagged = notices.filter(tag != "").select("notice", F.coalesce(F.try_element_at(known, F.lower(tag)), tag).alias("licence"), F.lit(1.0).alias("score"))
+    notices = notices.filter(F.coalesce(tag, F.lit("")) == "")
     templates = notices.sparkSession.range(1).select(F.posexplode(F.array(*[F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text")) for name, text in TEMPLATES])).alias("template", "t")).select("template", "t.*")
     own = notices.select("notice", F.explode(_terms(F.col("text"))).alias("term")).groupBy("notice", "term").agg(F.count("*").alias("n"))
     theirs = templates.select("template", "licence", F.explode(_terms(F.col("text"))).alias("term")).groupBy("template", "licence", "term").agg(F.count("*").alias("n"))
@@ -61,17 +74,19 @@ def matched_notices(notices: DataFrame, least: float = LEAST_LIKENESS) -> DataFr
     dots = own.join(theirs, "term").groupBy("notice", "template", "licence").agg(F.sum(F.col("w") * F.col("v")).alias("dot"))
     scores = dots.join(lengths, "notice").join(their_lengths, "template").withColumn("score", F.col("dot") / (F.col("w_length") * F.col("v_length")))
     best = scores.filter(F.col("score") >= least).groupBy("notice").agg(F.max(F.struct("score", F.negative("template").alias("t"), "licence")).alias("b"))
-    return best.select("notice", "b.licence", "b.score")
+    return best.select("notice", "b.licence", "b.score").unionAll(tagged)
 
 
 def file_licences(files: DataFrame) -> DataFrame:
     """``path, licence, score, found_in`` per distinct path of ``files (path, text)``.
 
     ``found_in`` is the path itself for a notice of its own, the directory for an inherited licence, or null where
-    there is none. A licence file's notice is looked for line by line and in its text as a whole.
+    there is none. Notices are looked for line by line, as headers are often one line among others, and in whole
+    passages and comments, as they are often wrapped; in a licence file also in its text as a whole.
     """
     directory, name = F.regexp_replace("path", "[^/]*$", ""), F.regexp_extract("path", "[^/]*$", 0)
-    lines = F.filter(F.split("text", r"\r?\n"), lambda line: line.rlike(NOTICE))
+    passages = F.flatten(F.transform(F.concat(F.array("text"), F.regexp_extract_all("text", F.lit(COMMENT), F.lit(0))), lambda part: F.split(part, PARTING)))
+    lines = F.when(F.col("text").rlike(NOTICE), F.array_distinct(F.filter(F.concat(F.split("text", r"\r?\n"), passages), lambda line: line.rlike(NOTICE))))
     whole = F.when(name.rlike(LICENCE_FILE) & F.col("text").rlike(NOTICE), F.array("text")).otherwise(F.array().cast("array<string>"))
     found = files.select(F.col("path").cast("string"), F.col("text").cast("string")).select("path", F.concat(F.coalesce(lines, F.array().cast("array<string>")), F.coalesce(whole, F.array().cast("array<string>"))).alias("notices"))
     carried = found.select("path", F.explode("notices").alias("text")).withColumn("notice", F.xxhash64("text")).checkpoint()
