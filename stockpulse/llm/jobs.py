@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpulse.llm import language_model, near_duplicates, packing, personal_data, quality_classifier, quality_rules, secrets, sentence_pieces
+from stockpulse.llm import (exact_duplicates, fill_in_middle, language_model, near_duplicates, packing, personal_data, quality_classifier,
+                            quality_rules, secrets, sentence_pieces, source_divergence)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,3 +81,20 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probabilities of every document under a language model that has not seen a fifth of them."""
     return language_model.scored(table(spark, folder, "documents"), "crc32(cast(doc_id as string)) % 5 = 1")
+
+
+def middles_moved(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut and rearranged for filling in its middle, and the text rebuilt from that, as hashes."""
+    rows = fill_in_middle.filled_in(table(spark, folder, "documents"))
+    text = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return rows.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(text, 256).alias("restored_sha256"))
+
+
+def equal_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of equal texts, and which one of them stays."""
+    return exact_duplicates.exact_copies(table(spark, folder, "documents"))
+
+
+def source_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the vocabularies of the documents' sources lie apart, and the terms that mark each one out."""
+    return source_divergence.source_divergence(table(spark, folder, "documents"))

@@ -1,0 +1,14 @@
+"""Intermediate tables in the shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from stockpulse.session import scratch_path
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written once and read back, so that the planner knows their real size and lost executors cost little."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
