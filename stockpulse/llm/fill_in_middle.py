@@ -48,7 +48,7 @@ class Counts(NamedTuple):
         rest is found among the bytes of that block.
         """
         block, left = np.zeros(len(units), np.int64), np.stack([units, np.zeros(len(units), np.int64)], 1)
-        last = len(self.tree) - 1
+        last = len(self.starts) - 1
         for step in 1 << np.arange(last.bit_length())[::-1]:
             ahead = np.minimum(block + step, last)
             go = (block + step <= last) & (self.tree[ahead, 0] <= left[:, 0])

@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stockpulse.llm import exact_duplicates, fill_in_middle, source_divergence
@@ -48,6 +49,14 @@ def test_middles_move_as_in_plain_python(docs):
     assert {r.form for r in rows} == {"plain", "psm", "spm"}
 
 
+def test_cuts_fall_on_every_unit_of_short_and_long_texts():
+    for text in ("", "ab1", "日a", "x" * 256, "1" * 256, "a1" * 700, "é" * 128 + "b" * 600):
+        units = [m.start() for m in re.finditer(r"[A-Za-z]+|[^A-Za-z]", text)] + [len(text)]
+        for k in {0, 1, len(units) // 2, len(units) - 1} & set(range(len(units))):
+            got = fill_in_middle.cuts(pa.array(["ab", text]), pa.array([0, k]), pa.array([0, len(units) - 1]))[1].as_py()
+            assert got == {"n": len(units) - 1, "prefix_chars": units[k], "middle_chars": len(text) - units[k]}
+
+
 def test_filters_keep_and_merge_every_fingerprint():
     random = np.random.default_rng(3)
     parts = []
