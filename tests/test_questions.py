@@ -214,7 +214,7 @@ def _pandas_context(folder: str) -> dict:
             return None
         return v.item() if hasattr(v, "item") else v
 
-    def section(df, qty, detail, order, counts):
+    def section(df, qty, order, counts):
         n = len(df)
         top = df[df.sku_code.notna()].groupby("sku_code")[qty].sum(min_count=0).fillna(0).reset_index()
         top = top.sort_values([qty, "sku_code"], ascending=[False, True]).head(5 if n > 10000 else 10)
@@ -222,8 +222,7 @@ def _pandas_context(folder: str) -> dict:
         out = dict(counts(df))
         out["top_skus"] = {str(int(k)): float(v) for k, v in zip(top.sku_code, top[qty])}
         out["sample_data"] = [
-            {"date": str(r.date), "sku_code": clean(r.sku_code), qty: clean(getattr(r, qty)), detail: clean(getattr(r, detail))}
-            for r in samp.itertuples()
+            {c: str(v) if c == "date" else clean(v) for c, v in zip(samp.columns, r)} for r in samp.itertuples(index=False)
         ]
         return out
 
@@ -252,9 +251,9 @@ def _pandas_context(folder: str) -> dict:
         total = len(mi) + len(mo)
         docs[p.period_id] = {
             "query_description": head[0], "query_date": head[1], "target_date": head[2],
-            "inbound": section(mi, "in_qty", "in_cntr", ["date", "in_cntr", "sku_code", "in_qty"], inb_counts),
+            "inbound": section(mi, "in_qty", ["date", "in_cntr", "sku_code", "in_qty"], inb_counts),
             "inventory": inventory,
-            "outbound": section(mo, "box_qty", "channel", ["date", "sku_code", "channel", "box_qty", "ea_qty"], out_counts),
+            "outbound": section(mo, "box_qty", ["date", "sku_code", "channel", "box_qty", "ea_qty"], out_counts),
             "data_summary_note": "" if total <= 20000 else f"데이터가 많아 ({total:,}건) 통계 요약과 상위 항목만 제공합니다. 샘플 데이터는 축소되었습니다.",
         }
     return docs
@@ -268,3 +267,21 @@ def test_context_matches_pandas(spark, data_root, scale):
     assert set(got) == set(exp)
     for pid in exp:
         assert got[pid] == exp[pid], pid
+
+
+def test_context_reads_each_ledger_once(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    read = {name: spark.sparkContext.accumulator(0) for name in ("inbound", "outbound")}
+
+    def counted(ledger, seen):
+        def count(batches):
+            for b in batches:
+                seen.add(len(b))
+                yield b
+        return ledger.mapInArrow(count, ledger.schema)
+
+    ledgers = {"inbound": jobs.inbound_rows(spark, folder), "outbound": jobs.outbound_rows(spark, folder)}
+    context = periods.period_context(
+        counted(ledgers["inbound"], read["inbound"]), None, counted(ledgers["outbound"], read["outbound"]), jobs.report_periods(spark, folder))
+    assert context.collect()
+    assert {name: seen.value for name, seen in read.items()} == {name: rows.count() for name, rows in ledgers.items()}
