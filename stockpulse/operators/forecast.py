@@ -3,27 +3,22 @@
 A SKU's series is its daily rows, all zones together, ordered by
 (date, temp_category); gaps between dates are not filled, so windows count
 rows. Moving averages and weekday means are window functions. The smoothing
-recurrences (exponential, Holt, Croston) are sequential by nature, so they run
-as one ``mapInPandas`` scan per partition over rows hash-partitioned by SKU and
-sorted by (sku, date, zone); a series is bounded by the calendar (days x
-zones), never by shipment volume. All per-SKU work shares that one shuffle by
-``sku_code``: the windows and the scan reuse its partitioning.
+recurrences (exponential, Holt, Croston) of ``smoothing`` run over rows
+hash-partitioned by SKU. All per-SKU work shares that one shuffle by
+``sku_code``: the windows and the recurrences reuse its partitioning.
 """
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpulse.functions.calendar import weekday_label
 from stockpulse.functions.numeric import round_half_even
+from stockpulse.operators import smoothing
+from stockpulse.operators.smoothing import SERIES_ORDER
 
 KEYS = ["date", "sku_code", "temp_category"]
-SERIES_ORDER = ["date", "temp_category"]
 MODELS = ["moving_average", "exponential_smoothing", "weekday_pattern"]
 
 
@@ -66,188 +61,41 @@ def weekday_forecast(daily: DataFrame, causal: bool = False) -> DataFrame:
     return daily.select(*KEYS, "dayofweek", "daily_boxes", F.avg("daily_boxes").over(w).alias("forecast"))
 
 
-# --- sequential recurrences over SKU-partitioned, sorted rows ----------------------------------
-
-
-class _SeriesState:
-    """Recurrence state of the SKU series being scanned; reset at each new SKU."""
-
-    def __init__(self):
-        self.sku = None
-
-    def reset(self, sku, first_day):
-        self.sku = sku
-        self.t = 0
-        self.ema = 0.0
-        self.level = 0.0
-        self.trend = 0.0
-        # Croston: demands so far, size z, interval p, last demand day, first day,
-        # the day being summed and its running total, and z / p before that day.
-        self.demands, self.z, self.p, self.prev = 0, math.nan, math.nan, None
-        self.first = first_day
-        self.day, self.day_total, self.before = None, 0.0, math.nan
-
-    def close_day(self, alpha):
-        if self.day is not None and self.day_total > 0:
-            if self.demands == 0:
-                self.z, self.p = self.day_total, float(self.day - self.first + 1)
-            else:
-                self.z += alpha * (self.day_total - self.z)
-                self.p += alpha * (float(self.day - self.prev) - self.p)
-            self.demands += 1
-            self.prev = self.day
-
-
-def _recurrence_batches(alpha: float, holt_alpha: float, holt_beta: float, croston_alpha: float):
-    def fn(batches):
-        st = _SeriesState()
-        for pdf in batches:
-            skus = pdf["sku_code"].tolist()
-            days = _day_numbers(pdf["date"]).tolist()
-            ys = pdf["daily_boxes"].astype(float).tolist()
-            n = len(ys)
-            ema, ema_fc = [0.0] * n, [math.nan] * n
-            level, trend, holt_fc, cro = [0.0] * n, [0.0] * n, [math.nan] * n, [math.nan] * n
-            for i in range(n):
-                sku, d, y = skus[i], days[i], ys[i]
-                if sku != st.sku:
-                    st.reset(sku, d)
-                if st.t == 0:
-                    st.ema, st.level, st.trend = y, y, 0.0
-                else:
-                    ema_fc[i] = st.ema
-                    st.ema = alpha * y + (1.0 - alpha) * st.ema
-                    f = st.level + st.trend
-                    holt_fc[i] = f
-                    new_level = holt_alpha * y + (1.0 - holt_alpha) * f
-                    st.trend = holt_beta * (new_level - st.level) + (1.0 - holt_beta) * st.trend
-                    st.level = new_level
-                if d != st.day:
-                    st.close_day(croston_alpha)
-                    st.day, st.day_total = d, 0.0
-                    st.before = st.z / st.p if st.demands else math.nan
-                st.day_total += y
-                st.t += 1
-                ema[i], level[i], trend[i], cro[i] = st.ema, st.level, st.trend, st.before
-            yield pdf.assign(
-                ema=ema, ema_forecast=ema_fc, level=level, trend=trend, holt_forecast=holt_fc, croston_forecast=cro
-            )
-
-    return fn
-
-
-def _day_numbers(dates: pd.Series) -> np.ndarray:
-    return pd.to_datetime(dates).values.astype("datetime64[D]").astype(np.int64)
-
-
-RECURRENCE_FIELDS = "ema double, ema_forecast double, level double, trend double, holt_forecast double, croston_forecast double"
-
-
 def _by_sku(daily: DataFrame) -> DataFrame:
     """Hash-partition daily rows by SKU: the one shuffle every per-SKU step reuses."""
     return daily.repartition("sku_code")
 
 
-def _map_recurrences(partitioned: DataFrame, alpha, holt_alpha, holt_beta, croston_alpha) -> DataFrame:
-    """Run the recurrences over rows already partitioned by SKU; sorts locally, no shuffle."""
-    schema = ", ".join(f"{n} {t}" for n, t in partitioned.dtypes) + ", " + RECURRENCE_FIELDS
-    ordered = partitioned.sortWithinPartitions("sku_code", *SERIES_ORDER)
-    return ordered.mapInPandas(_recurrence_batches(alpha, holt_alpha, holt_beta, croston_alpha), schema)
-
-
-def with_recurrences(
-    daily: DataFrame,
-    alpha: float = 0.3,
-    holt_alpha: float = 0.3,
-    holt_beta: float = 0.1,
-    croston_alpha: float = 0.1,
-) -> DataFrame:
-    """Add exponential smoothing, Holt and Croston columns to every daily row.
-
-    ``ema``/``ema_forecast``: e_0 = y_0, e_t = a y_t + (1 - a) e_(t-1), forecast
-    e_(t-1). ``level``/``trend``/``holt_forecast``: additive-trend smoothing with
-    l_0 = y_0, b_0 = 0. ``croston_forecast``: z / p from the SKU's dates before
-    the row's date. Rows are hash-partitioned by SKU and sorted within each
-    partition; one pass per partition scans every series in order, carrying
-    the state across Arrow batches, so there is no per-SKU call overhead.
-    """
-    return _map_recurrences(_by_sku(daily), alpha, holt_alpha, holt_beta, croston_alpha)
-
-
 def exp_smoothing_forecast(daily: DataFrame, alpha: float = 0.3) -> DataFrame:
     """Simple exponential smoothing of every SKU's daily boxes with one-step forecasts."""
-    rows = daily.select(*KEYS, "daily_boxes")
-    return with_recurrences(rows, alpha=alpha).select(
-        *KEYS, "daily_boxes", "ema", F.col("ema_forecast").alias("forecast")
-    )
+    rows = smoothing.with_columns(_by_sku(daily.select(*KEYS, "daily_boxes")), ["ema", "fc_exponential_smoothing"], smoothing.exponential(alpha))
+    return rows.withColumnRenamed("fc_exponential_smoothing", "forecast")
 
 
 def holt_forecast(daily: DataFrame, alpha: float = 0.3, beta: float = 0.1) -> DataFrame:
     """Additive-trend (Holt) smoothing with one-step forecasts; forecast NULL on the first row."""
-    rows = daily.select(*KEYS, "daily_boxes")
-    return with_recurrences(rows, holt_alpha=alpha, holt_beta=beta).select(
-        *KEYS, "daily_boxes", "level", "trend", F.col("holt_forecast").alias("forecast")
-    )
-
-
-def _croston_batches(alpha: float):
-    def fn(batches):
-        st = _SeriesState()
-        out = {"sku_code": [], "demands": [], "size_level": [], "interval_level": [], "forecast": []}
-
-        def emit():
-            st.close_day(alpha)
-            has = st.demands > 0
-            out["sku_code"].append(st.sku)
-            out["demands"].append(st.demands)
-            out["size_level"].append(st.z if has else math.nan)
-            out["interval_level"].append(st.p if has else math.nan)
-            out["forecast"].append(st.z / st.p if has else math.nan)
-
-        for pdf in batches:
-            skus = pdf["sku_code"].tolist()
-            days = _day_numbers(pdf["date"]).tolist()
-            ys = pdf["daily_boxes"].astype(float).tolist()
-            for sku, d, y in zip(skus, days, ys):
-                if sku != st.sku:
-                    if st.sku is not None:
-                        emit()
-                    st.reset(sku, d)
-                if d != st.day:
-                    st.close_day(alpha)
-                    st.day, st.day_total = d, 0.0
-                st.day_total += y
-        if st.sku is not None:
-            emit()
-        yield pd.DataFrame(out).astype({"sku_code": "int64", "demands": "int64"})
-
-    return fn
+    rows = smoothing.with_columns(_by_sku(daily.select(*KEYS, "daily_boxes")), ["level", "trend", "fc_holt"], smoothing.holt(alpha, beta))
+    return rows.withColumnRenamed("fc_holt", "forecast")
 
 
 def croston_forecast(daily: DataFrame, alpha: float = 0.1) -> DataFrame:
-    """Croston's intermittent-demand forecast per SKU from its per-date box totals.
-
-    One scan per SKU partition in (sku, date) order; a SKU's series is bounded
-    by its calendar days and zones.
-    """
+    """Croston's intermittent-demand forecast per SKU from its per-date box totals."""
     schema = "sku_code bigint, demands bigint, size_level double, interval_level double, forecast double"
-    rows = _by_sku(daily.select("sku_code", "date", "temp_category", "daily_boxes"))
-    ordered = rows.sortWithinPartitions("sku_code", *SERIES_ORDER)
-    return ordered.mapInPandas(_croston_batches(alpha), schema)
+    rows = _by_sku(daily.select("sku_code", *SERIES_ORDER, "daily_boxes"))
+    return smoothing.map_series(rows, schema, lambda _, series: smoothing.croston_levels(series, alpha))
 
 
 def all_forecasts(daily: DataFrame, window: int = 7, alpha: float = 0.3) -> DataFrame:
     """The moving-average, exponential-smoothing and weekday forecasts of every daily row.
 
-    One shuffle by SKU feeds both windows and the grouped map; ``stack`` turns
+    One shuffle by SKU feeds both windows and the smoothing; ``stack`` turns
     the three forecast columns into rows keyed by ``model``.
     """
-    wide = with_model_forecasts(daily, window=window, alpha=alpha)
-    return long_forecasts(wide, MODELS)
+    return long_forecasts(with_model_forecasts(daily, {"exponential_smoothing": smoothing.exponential(alpha)}, window), MODELS)
 
 
-def with_model_forecasts(daily: DataFrame, window: int = 7, alpha: float = 0.3, **recurrence) -> DataFrame:
-    """Daily rows with one forecast column per model (see ``MODEL_COLUMNS``)."""
+def with_model_forecasts(daily: DataFrame, smoothed: dict, window: int = 7) -> DataFrame:
+    """Daily rows with a column ``fc_<model>`` for the moving average, the weekday means and each smoothing model."""
     w = _series_window()
     wd = Window.partitionBy("sku_code", "dayofweek")
     base = _by_sku(daily).select(
@@ -257,11 +105,7 @@ def with_model_forecasts(daily: DataFrame, window: int = 7, alpha: float = 0.3,
         F.avg("daily_boxes").over(w.rowsBetween(-window, -1)).alias("fc_moving_average"),
         F.avg("daily_boxes").over(wd).alias("fc_weekday_pattern"),
     )
-    params = {"holt_alpha": 0.3, "holt_beta": 0.1, "croston_alpha": 0.1, **recurrence}
-    rec = _map_recurrences(base, alpha, params["holt_alpha"], params["holt_beta"], params["croston_alpha"])
-    return rec.withColumnsRenamed(
-        {"ema_forecast": "fc_exponential_smoothing", "holt_forecast": "fc_holt", "croston_forecast": "fc_croston"}
-    )
+    return smoothing.with_columns(base, [f"fc_{m}" for m in smoothed], *smoothed.values())
 
 
 def long_forecasts(wide: DataFrame, models: list[str]) -> DataFrame:
@@ -383,7 +227,7 @@ def routed_forecast(daily: DataFrame, ranks: DataFrame, policies: DataFrame) ->
     forecast_model (moving_average, exponential_smoothing, weekday_pattern,
     holt or croston). Both are small per-segment tables joined by key.
     """
-    wide = with_model_forecasts(daily)
+    wide = with_model_forecasts(daily, {"exponential_smoothing": smoothing.exponential(), "holt": smoothing.holt(), "croston": smoothing.croston()})
     route = ranks.select("sku_code", "cluster_rank").join(
         policies.select("cluster_rank", "forecast_model"), "cluster_rank"
     )

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockpulse.functions.calendar import with_day_labels
-from stockpulse.operators import forecast
+from stockpulse.operators import forecast, smoothing
 
 
 def _daily(spark, rows):
@@ -121,3 +121,51 @@ def test_causal_weekday_forecast_uses_earlier_rows_only(spark):
     rows = [("2024-01-01", 1, "냉장", 4.0), ("2024-01-08", 1, "냉장", 8.0), ("2024-01-15", 1, "냉장", 3.0)]
     got = forecast.weekday_forecast(_daily(spark, rows), causal=True).orderBy("date").collect()
     assert [r.forecast for r in got] == [None, 4.0, 6.0]
+
+
+def test_long_series_match_loops_across_batches(spark):
+    rng = np.random.default_rng(2)
+    days = pd.date_range("2023-01-01", periods=700).strftime("%Y-%m-%d")
+    # Made-up series: one long, many short, so that Arrow batches end inside series.
+    rows = [(d, 5, "냉장", float(x)) for d, x in zip(days, rng.poisson(0.4, 700) * rng.integers(1, 9, 700))]
+    rows += [(days[i], 100 + k, "상온", float(rng.integers(-1, 4))) for k in range(40) for i in range(k)]
+    daily = _daily(spark, rows).coalesce(1).checkpoint()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 64)
+    try:
+        smooth = {"exponential_smoothing": smoothing.exponential(0.3), "holt": smoothing.holt(0.3, 0.1), "croston": smoothing.croston(0.1)}
+        got = forecast.with_model_forecasts(daily, smooth).orderBy("sku_code", "date").collect()
+        levels = {r.sku_code: r for r in forecast.croston_forecast(daily, 0.1).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    expected, last = [], {}
+    for sku in sorted({r[1] for r in rows}):
+        own = [(pd.Timestamp(d).toordinal(), y) for d, s, _, y in rows if s == sku]
+        ema = lev = tr = z = p = prev = None
+        for i, (day, y) in enumerate(own):
+            expected.append((sku, ema, None if i == 0 else lev + tr, None if z is None else z / p))
+            ema = y if i == 0 else 0.3 * y + 0.7 * ema
+            new = y if i == 0 else 0.3 * y + 0.7 * (lev + tr)
+            lev, tr = new, 0.0 if i == 0 else 0.1 * (new - lev) + 0.9 * tr
+            if y > 0:
+                gap = day - (own[0][0] - 1 if prev is None else prev)
+                z, p = (y, gap) if z is None else (z + 0.1 * (y - z), p + 0.1 * (gap - p))
+                prev = day
+        last[sku] = None if z is None else z / p
+    assert len(got) == len(expected)
+    for r, (sku, *values) in zip(got, expected):
+        assert r.sku_code == sku
+        for a, b in zip((r.fc_exponential_smoothing, r.fc_holt, r.fc_croston), values):
+            assert (a is None) == (b is None) and (a is None or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9))
+    for sku, rate in last.items():
+        assert levels[sku].forecast == (None if rate is None else pytest.approx(rate))
+
+
+def test_routed_forecast_scores_each_segments_own_model(spark):
+    daily = _daily(spark, ROWS)
+    ranks = spark.createDataFrame([(1, 0), (2, 1), (3, 2)], "sku_code bigint, cluster_rank int")
+    policies = spark.createDataFrame([(0, "holt"), (1, "croston"), (2, "moving_average"), (3, "weekday_pattern")], "cluster_rank int, forecast_model string")
+    got = {r.cluster_rank: r for r in forecast.routed_forecast(daily, ranks, policies).collect()}
+    # SKU 2 has no demand before its last day, and SKU 3 has one row: nothing to score, but a row each.
+    assert {k: (r.model, r.rows) for k, r in got.items()} == {0: ("holt", 4), 1: ("croston", 0), 2: ("moving_average", 0)}
+    errors = [abs(r.daily_boxes - r.forecast) for r in forecast.holt_forecast(daily).collect() if r.sku_code == 1 and r.forecast is not None]
+    assert got[0].mae == pytest.approx(sum(errors) / 4, abs=0.005) and got[1].mae is None

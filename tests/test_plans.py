@@ -35,7 +35,7 @@ def test_daily_demand_prunes_columns_and_spreads_hot_skus(spark, data_root):
 def test_forecasts_share_one_shuffle_by_sku(spark, data_root):
     plan = _plan(jobs.all_forecasts(spark, f"{data_root}/sf0.001"))
     assert plan.count("hashpartitioning(sku_code") == 1
-    assert "MapInPandas" in plan
+    assert "MapInArrow" in plan
 
 
 def test_features_single_shuffle_by_sku(spark, data_root):
