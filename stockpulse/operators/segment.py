@@ -22,6 +22,8 @@ from stockpulse.functions.numeric import round_half_even
 from stockpulse.functions.ranking import dense_index, exact_median
 from stockpulse.operators.components import component_roots
 from stockpulse.operators.features import CLUSTER_FEATURES
+from stockpulse.operators.neighbours import distances, kth_distances, linked_cells
+from stockpulse.session import stored
 
 FEATS = CLUSTER_FEATURES
 
@@ -159,62 +161,27 @@ def segment_skus(features: DataFrame, k: int = 4, seed: int = 42, n_init: int =
 # --- DBSCAN ------------------------------------------------------------------------------------------
 
 
-def _grid_key(cols: list[str], eps: float) -> list[Column]:
-    return [F.floor(F.col(c) / eps).cast("long") for c in cols]
-
-
-def neighbour_pairs(scaled: DataFrame, eps: float, grid_dims: list[str] | None = None) -> DataFrame:
-    """Pairs (a < b) of distinct vectors within ``eps``, found through a 3-D grid.
-
-    Vectors are bucketed into cells of width ``eps`` on three features; each
-    vector probes the 27 surrounding cells by an equi-join on cell keys and
-    the full seven-feature distance is checked after the join.
-    """
-    dims = grid_dims or FEATS[:3]
-    pts = scaled.select("rep", *FEATS, *[k.alias(f"g{i}") for i, k in enumerate(_grid_key(dims, eps))])
-    offsets = F.array(*[F.array(F.lit(a), F.lit(b), F.lit(c)) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)])
-    probes = pts.select(
-        F.col("rep").alias("a"), *[F.col(f).alias(f"a_{f}") for f in FEATS], F.explode(offsets).alias("o"),
-        *[F.col(f"g{i}") for i in range(3)],
-    ).select("a", *[f"a_{f}" for f in FEATS], *[(F.col(f"g{i}") + F.col("o")[i]).alias(f"g{i}") for i in range(3)])
-    cand = probes.join(pts, [f"g{i}" for i in range(3)]).filter(F.col("a") < F.col("rep"))
-    d2 = None
-    for f in FEATS:
-        t = (F.col(f"a_{f}") - F.col(f)) * (F.col(f"a_{f}") - F.col(f))
-        d2 = t if d2 is None else d2 + t
-    return cand.filter(d2 <= eps * eps).select("a", F.col("rep").alias("b"))
-
-
 def dbscan_clusters(scaled: DataFrame, eps: float = 0.5, min_samples: int = 2) -> DataFrame:
     """Density clusters on scaled vectors; isolated SKUs are noise (-1).
 
     With ``min_samples = 2`` (the point itself counted) clusters are exactly
-    the connected components of the eps-neighbour graph. SKUs with identical
-    vectors are collapsed first, so a crowd of equal vectors costs one node.
+    the connected components of the eps-neighbour graph. SKUs in one narrow
+    cell are all neighbours, so a crowd of them costs one node.
     Clusters are numbered by ascending smallest sku_code.
     """
     if min_samples != 2:
         raise ValueError("only min_samples=2 (connected components) is supported")
-    scaled = _checkpoint(scaled.select("sku_code", *FEATS))
-    groups = scaled.groupBy(*FEATS).agg(F.min("sku_code").alias("rep"), F.count(F.lit(1)).alias("size"))
-    groups = _checkpoint(groups)
-    edges = neighbour_pairs(groups, eps)
-    roots = component_roots(edges).withColumnRenamed("node", "rep")
-    comp = _checkpoint(groups.select("rep").join(roots, "rep", "left").select(F.col("rep").alias("node"), F.coalesce("root", "rep").alias("label")))
-    sizes = comp.join(groups.select(F.col("rep").alias("node"), "size"), "node").groupBy("label").agg(
-        F.sum("size").alias("members")
-    )
-    real = sizes.filter(F.col("members") >= 2).select("label")
+    members, links = linked_cells(stored(scaled.select("sku_code", *FEATS), "vectors"), FEATS, "sku_code", eps)
+    roots = component_roots(links).withColumnRenamed("node", "cell")
+    labelled = stored(members.join(roots, "cell", "left").select("sku_code", F.coalesce("root", "cell").alias("label")), "components")
+    real = labelled.groupBy("label").count().filter("count >= 2").select("label")
     numbered = dense_index(real, ["label"], "cid").withColumn("cid", F.col("cid").cast("int"))
     n_clusters = real.agg(F.count(F.lit(1)).cast("int").alias("n_clusters"))
-    rep_of = scaled.join(groups, FEATS).select("sku_code", "rep")
-    out = (
-        rep_of.join(comp.withColumnRenamed("node", "rep"), "rep")
-        .join(numbered, "label", "left")
+    return (
+        labelled.join(numbered, "label", "left")
         .crossJoin(F.broadcast(n_clusters))
         .select("sku_code", F.coalesce("cid", F.lit(-1)).cast("int").alias("cluster"), "n_clusters")
     )
-    return out
 
 
 # --- summaries of a labelling ------------------------------------------------------------------------
@@ -365,16 +332,6 @@ def block_pairs(points: DataFrame) -> DataFrame:
     return packed.join(others.repartition(blocks, "block"), "block").drop("block")
 
 
-def _distances(x: np.ndarray, y: np.ndarray):
-    """(first row, distances to all of ``y``) for a few rows of ``x`` at a time."""
-    step = max(1, 100_000 // len(y))
-    for at in range(0, len(x), step):
-        d2 = np.zeros((len(x[at : at + step]), len(y)))
-        for f in range(len(FEATS)):
-            d2 += (x[at : at + step, f, None] - y[None, :, f]) ** 2
-        yield at, np.sqrt(d2)
-
-
 def silhouette_scores(scaled: DataFrame) -> DataFrame:
     """Exact silhouette (Euclidean) of every SKU; 0 for a SKU alone in its cluster, or where there is one cluster."""
     sizes = {r["cluster"]: r["count"] for r in scaled.groupBy("cluster").count().orderBy("cluster").collect()}
@@ -385,7 +342,7 @@ def silhouette_scores(scaled: DataFrame) -> DataFrame:
             for b in pdf.itertuples():
                 x, y = b.vectors.reshape(-1, len(FEATS)), b.other_vectors.reshape(-1, len(FEATS))
                 member = np.asarray(b.other_cluster)[:, None] == np.array(list(sizes))
-                sums = np.concatenate([d @ member for _, d in _distances(x, y)])
+                sums = np.concatenate([d @ member for _, d in distances(x, y)])
                 yield pd.DataFrame({"sku_code": b.sku_code, "cluster": b.cluster} | dict(zip(names, sums.T)))
 
     schema = ", ".join(["sku_code bigint", "cluster int", *[f"{n} double" for n in names]])
@@ -533,21 +490,10 @@ def cluster_policies(labelled: DataFrame, policies: DataFrame) -> DataFrame:
 
 
 def k_distance(scaled: DataFrame, k: int = 5) -> DataFrame:
-    """Distance from each SKU to its k-th nearest vector (itself first, at 0), ranked descending; NULL below k SKUs.
-
-    Exact: every task compares blocks of SKUs and keeps the k nearest, and an aggregate merges them per SKU.
-    """
-    def nearest(batches):
-        for pdf in batches:
-            for b in pdf.itertuples():
-                x, y = b.vectors.reshape(-1, len(FEATS)), b.other_vectors.reshape(-1, len(FEATS))
-                few = min(k, len(y))
-                near = [row for _, d in _distances(x, y) for row in np.partition(d, few - 1, axis=1)[:, :few]]
-                yield pd.DataFrame({"sku_code": b.sku_code, "near": near})
-
-    near = block_pairs(scaled.select("sku_code", *FEATS)).mapInPandas(nearest, "sku_code bigint, near array<double>")
-    kth = F.get(F.array_sort(F.flatten(F.collect_list("near"))), k - 1)
-    ranked = _checkpoint(near.groupBy("sku_code").agg(kth.alias("k_distance")))  # numbering reads it more than once
+    """Distance from each SKU to its k-th nearest vector (itself first, at 0), ranked descending; NULL below k SKUs."""
+    scaled = stored(scaled.select("sku_code", *FEATS), "vectors")
+    kth = kth_distances(scaled, FEATS, k)
+    ranked = stored(scaled.join(kth, FEATS).select("sku_code", F.col("kth").alias("k_distance")), "k-distances")
     return dense_index(ranked, [F.desc_nulls_last("k_distance"), F.asc("sku_code")], "position", start=1)
 
 
