@@ -65,7 +65,7 @@ def leaves(points: DataFrame, dims: list[str], extra: list[str]) -> DataFrame:
 def meetings(parts: DataFrame, width: int, reach: Callable[[pd.Series, np.ndarray], np.ndarray]) -> DataFrame:
     """Each leaf's row beside the rows of the leaves near it, whose columns start with ``other_``.
 
-    ``reach`` says how far to look from each vector of a leaf.
+    ``reach`` says how far to look from each vector of a leaf, and ``who`` which of them reach the other leaf's box.
     """
     # One box per leaf: at most ten for each sampled vector.
     boxes = parts.select("leaf", "low", "high").toPandas()
@@ -78,11 +78,14 @@ def meetings(parts: DataFrame, width: int, reach: Callable[[pd.Series, np.ndarra
                 far = reach(row, x)
                 # First by the leaf's own box, then by its single vectors.
                 close = np.flatnonzero(box_distance(row["low"], row["high"], low, high) <= far.max())
-                close = [i for i in close if (box_distance(x, x, low[i], high[i]) <= far).any()]
-                yield pd.DataFrame({"leaf": row["leaf"], "other_leaf": boxes["leaf"].to_numpy()[close]})
+                who = {i: np.flatnonzero(box_distance(x, x, low[i], high[i]) <= far) for i in close}
+                close = [i for i in close if len(who[i])]
+                yield pd.DataFrame({"leaf": row["leaf"], "other_leaf": boxes["leaf"].to_numpy()[close], "who": [who[i] for i in close]})
 
-    pairs = stored(parts.mapInPandas(near, "leaf long, other_leaf long"), "leaf-pairs")
+    pairs = stored(parts.mapInPandas(near, "leaf long, other_leaf long, who array<int>"), "leaf-pairs")
     other = parts.select(*[F.col(c).alias(f"other_{c}") for c in parts.columns])
+    # Comparing is far more work than the small tables suggest, so it is spread by the number of pairs.
+    pairs = pairs.repartition(-(-pairs.count() // 16) or 1)
     return pairs.join(parts, "leaf").join(other, "other_leaf")
 
 
@@ -117,22 +120,23 @@ def kth_distances(points: DataFrame, dims: list[str], k: int) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for row in pdf.itertuples():
-                x = row.vectors.reshape(-1, width)
+                x = row.vectors.reshape(-1, width)[row.who]
                 near = nearest(x, row.other_vectors.reshape(-1, width), row.other_copies)
                 yield pd.DataFrame(dict(zip(dims, x.T))).assign(near=list(near))
 
-    near = met.select("vectors", "other_vectors", "other_copies").mapInPandas(run, ", ".join([*(f"{d} double" for d in dims), "near array<double>"]))
+    near = met.select("vectors", "who", "other_vectors", "other_copies").mapInPandas(run, ", ".join([*(f"{d} double" for d in dims), "near array<double>"]))
     kth = F.get(F.array_sort(F.flatten(F.collect_list("near"))), k - 1)
     return near.groupBy(*dims).agg(kth.alias("kth")).withColumn("kth", F.when(F.col("kth") < float("inf"), F.col("kth")))
 
 
-def forest(close: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric matrix of links the first row that it is connected to."""
-    root = np.arange(len(close))
+def forest(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` nodes the least node that the links between ``a`` and ``b`` connect it to."""
+    root = np.arange(size)
     while True:
-        least = np.where(close, root[None, :], len(close)).min(axis=1, initial=len(close))
-        new = np.minimum(root, least)
-        new = np.minimum(new, new[new])
+        least, new = np.minimum(root[a], root[b]), root.copy()
+        for at in (a, b, root[a], root[b]):
+            np.minimum.at(new, at, least)
+        new = new[new]
         if (new == root).all():
             return root
         root = new
@@ -159,20 +163,22 @@ def linked_cells(points: DataFrame, dims: list[str], node: str, eps: float) -> t
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for row in pdf.itertuples():
-                names, first = np.unique(np.concatenate([row.cell, row.other_cell]), return_index=True)
-                low, high = (np.stack([*one, *other])[first] for one, other in ((row.near_corner, row.other_near_corner), (row.far_corner, row.other_far_corner)))
-                least, most = np.zeros((len(names),) * 2), np.zeros((len(names),) * 2)
-                for f in range(width):
-                    gap = low[:, None, f] - high[None, :, f]
-                    least += np.maximum(np.maximum(gap, gap.T), 0.0) ** 2
-                    most += np.minimum(gap, gap.T) ** 2
-                root = forest(most <= eps * eps)
+                names, first = np.unique(np.concatenate([row.cell[row.who], row.other_cell]), return_index=True)
+                low, high = (np.stack([*one[row.who], *other])[first] for one, other in ((row.near_corner, row.other_near_corner), (row.far_corner, row.other_far_corner)))
+                middle = (low + high) / 2
+                square = (middle * middle).sum(axis=1)
+                # Rough distances between all middles leave the few pairs worth exact ones.
+                i, j = np.nonzero(np.triu(square[:, None] + square - 2 * middle @ middle.T <= 4 * eps * eps + 1e-9 * (1 + square.max()), 1))
+                gap, back = low[i] - high[j], low[j] - high[i]
+                sure = (np.minimum(gap, back) ** 2).sum(axis=1) <= eps * eps
+                root = forest(i[sure], j[sure], len(names))
                 own = np.flatnonzero(root != np.arange(len(root)))
-                i, j = np.nonzero(np.triu((least <= eps * eps) & (root[:, None] != root[None, :]), 1))
-                yield pd.DataFrame({"a": names[np.concatenate([root[own], i])], "b": names[np.concatenate([own, j])], "sure": np.arange(len(own) + len(i)) < len(own)})
+                unsure = ((np.maximum(np.maximum(gap, back), 0.0) ** 2).sum(axis=1) <= eps * eps) & (root[i] != root[j])
+                yield pd.DataFrame({"a": names[np.concatenate([root[own], i[unsure]])], "b": names[np.concatenate([own, j[unsure]])],
+                                    "sure": np.arange(len(own) + unsure.sum()) < len(own)})
 
     columns = [f"{o}{c}" for o in ("", "other_") for c in ("cell", "near_corner", "far_corner")]
-    links = stored(met.select(*columns).mapInPandas(compare, "a long, b long, sure boolean").distinct(), "cell-links")
+    links = stored(met.select("who", *columns).mapInPandas(compare, "a long, b long, sure boolean").distinct(), "cell-links")
     sure, unsure = (links.filter(c).select("a", "b") for c in ("sure", "not sure"))
     members = placed.join(cells.select("cell", "size", *keys), keys)
 

@@ -500,86 +500,124 @@ def k_distance(scaled: DataFrame, k: int = 5) -> DataFrame:
 # --- bootstrap stability -------------------------------------------------------------------------------
 
 
-def _poisson1(u: Column) -> Column:
-    """Poisson(1) draw from a uniform ``u`` by its inverse CDF (counts above 9 are negligible)."""
-    cdf, term, total = [], math.exp(-1.0), 0.0
-    for i in range(10):
-        total += term
-        cdf.append(total)
-        term /= i + 1
-    out = F.when(u < cdf[0], F.lit(0))
-    for i in range(1, 10):
-        out = out.when(u < cdf[i], F.lit(i))
-    return out.otherwise(F.lit(10))
-
-
-def cluster_stability(scaled: DataFrame, k: int = 4, resamples: int = 100, seed: int = 42, iterations: int = 30) -> DataFrame:
-    """Bootstrap stability of K-means: mean and std of the adjusted Rand index.
+def _draws(sku: np.ndarray, number: np.ndarray) -> np.ndarray:
+    """A random 64-bit integer per number (rows) and SKU (columns), the same whenever it is asked for."""
+    x = sku.astype(np.uint64)[None, :] * np.uint64(0x9E3779B97F4A7C15) + (number.astype(np.uint64)[:, None] + np.uint64(1)) * np.uint64(0xD1342543DE82EF95)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    return x
+
+
+#: Chances that a SKU is drawn at most 0, 1, ... 9 times in a bootstrap resample (Poisson with mean 1).
+_DRAWN = np.cumsum([math.exp(-1.0) / math.factorial(i) for i in range(10)])
+
+
+def _times_drawn(sku: np.ndarray, resample: np.ndarray, seed: int) -> np.ndarray:
+    return np.searchsorted(_DRAWN, _draws(sku, resample + seed * 1_000_003) / 2.0**64).astype(float)
 
-    All resamples run together as one distributed Lloyd iteration over
-    (resample, SKU) rows whose Poisson(1) weights give the bootstrap
-    multiplicities. Each round collects ``resamples x k`` centroids. The index
-    compares, over each resample's drawn SKUs (with multiplicity), the
-    resample's clustering with the full-data clustering.
+
+def bootstrap_fits(blocks: DataFrame, k: int, resamples: int, seed: int, starts: int, max_rounds: int = 1000) -> tuple[np.ndarray, np.ndarray]:
+    """Centres of the best K-means fit to every bootstrap resample, and the rounds that each fit took.
+
+    ``blocks`` holds arrays ``sku_code`` and ``vectors``. All fits share each round, which returns sums per block, fit
+    and cluster, and a fit drops out once none of its SKUs changes cluster. Raises if one never does.
     """
-    spark = scaled.sparkSession
-    full = kmeans_fit(scaled, k, seed, n_init=10)
-    base = scaled.join(full.withColumnRenamed("cluster", "full"), "sku_code")
-    u = (F.pmod(F.xxhash64("sku_code", F.col("r"), F.lit(seed)), F.lit(1 << 30)) / float(1 << 30))
-    rows = (
-        base.withColumn("r", F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))))
-        .withColumn("w", _poisson1(u))
-        .filter(F.col("w") > 0)
-    )
-    rows = rows.checkpoint(eager=True)
-    init_w = Window.partitionBy("r").orderBy(F.xxhash64("sku_code", F.col("r"), F.lit(seed + 1)), "sku_code")
-    init = rows.withColumn("_i", F.row_number().over(init_w) - 1).filter(F.col("_i") < k)
-    cents = {(int(x["r"]), int(x["_i"])): [float(x[f]) for f in FEATS] for x in init.collect()}
-
-    def assign(cmap):
-        table = spark.createDataFrame(
-            [(r, j, *v) for (r, j), v in cmap.items()], "r int, j int, " + ", ".join(f"c_{f} double" for f in FEATS)
-        )
-        packed = table.groupBy("r").agg(
-            F.sort_array(F.collect_list(F.struct("j", *[f"c_{f}" for f in FEATS]))).alias("cs")
-        )
-        def d2(c):
-            return sum(((F.col(f) - c[f"c_{f}"]) * (F.col(f) - c[f"c_{f}"]) for f in FEATS), F.lit(0.0))
+    width, fits = len(FEATS), np.arange(resamples * starts)
+
+    def over_blocks(schema: str, answer):
+        def run(batches):
+            for pdf in batches:
+                for b in pdf.itertuples():
+                    yield answer(b.sku_code, b.vectors.reshape(-1, width))
+        return blocks.select("sku_code", "vectors").mapInPandas(run, schema)
+
+    # Each start is k of the resample's SKUs: the first in a random order, from the first k of every block.
+    def first(sku, x):
+        drawn = _times_drawn(sku, fits // starts, seed) > 0
+        order = np.where(drawn, _draws(sku, fits + (seed + 1) * 7_000_003) >> np.uint64(1), np.uint64(2**63 - 1))
+        at = np.argsort(order, axis=1)[:, :k]
+        fit, place = np.nonzero(np.take_along_axis(drawn, at, 1))
+        return pd.DataFrame({"fit": fit, "key": order[fit, at[fit, place]].astype(np.int64), "sku_code": sku[at[fit, place]], "x": list(x[at[fit, place]])})
+
+    ranked = over_blocks("fit long, key long, sku_code long, x array<double>", first)
+    ranked = ranked.withColumn("j", F.row_number().over(Window.partitionBy("fit").orderBy("key", "sku_code")) - 1).filter(F.col("j") < k)
+    centres = np.full((len(fits), k, width), np.inf)
+    for r in ranked.collect():
+        centres[r["fit"], r["j"]] = r["x"]
+
+    marks, rounds, costs = np.full(len(fits), -1, object), np.zeros(len(fits), int), np.zeros(len(fits))
+    active = fits
+    names = ["weight", "cost", *[f"s{i}" for i in range(width)]]
+    for _ in range(max_rounds):
+        def step(sku, x, active=active, now=centres[active]):
+            weight = _times_drawn(sku, active // starts, seed)
+            squares = _squares(x, now)
+            near, least = squares.argmin(axis=2), squares.min(axis=2)
+            # Changes whenever a SKU changes cluster, whatever the order of the sums.
+            mark = ((_draws(sku, np.zeros(1)) >> np.uint64(32)) * (near + 1).astype(np.uint64) * (weight > 0)).sum(axis=1)
+            out = []
+            for j in range(k):
+                w = weight * (near == j)
+                out.append(np.column_stack([w.sum(axis=1), (w * least).sum(axis=1), w @ x]))
+            rows = pd.DataFrame(np.concatenate(out), columns=names)
+            rows.insert(0, "fit", np.tile(active, k))
+            rows.insert(1, "j", np.repeat(np.arange(k), len(active)))
+            return rows.assign(mark=np.where(rows["j"] == 0, np.tile(mark % np.uint64(2**40), k), 0).astype(np.int64))
+
+        schema = "fit long, j long, " + ", ".join(f"{n} double" for n in names) + ", mark long"
+        sums = over_blocks(schema, step).groupBy("fit", "j").agg(*[F.sum(n).alias(n) for n in (*names, "mark")]).toPandas()
+        held = sums["weight"].to_numpy() > 0
+        at = sums["fit"].to_numpy(), sums["j"].to_numpy()
+        centres[at[0][held], at[1][held]] = sums.loc[held, names[2:]].to_numpy() / sums.loc[held, ["weight"]].to_numpy()
+        per_fit = sums.groupby("fit")[["mark", "cost"]].sum()
+        done = [f for f in active if per_fit.loc[f, "mark"] == marks[f]]
+        marks[per_fit.index], costs[per_fit.index] = per_fit["mark"], per_fit["cost"]
+        rounds[active] += 1
+        active = np.setdiff1d(active, done)
+        if not len(active):
+            best = costs.reshape(resamples, starts).argmin(axis=1)
+            return centres[np.arange(resamples) * starts + best], rounds
+    raise RuntimeError(f"{len(active)} fits still change after {max_rounds} rounds")
+
+
+def _squares(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances by fit, vector and centre."""
+    return sum((x[None, :, None, f] - centres[:, None, :, f]) ** 2 for f in range(x.shape[1]))
+
+
+def cluster_stability(scaled: DataFrame, k: int = 4, resamples: int = 100, seed: int = 42, starts: int = 3) -> DataFrame:
+    """Bootstrap stability of K-means: mean and std of the adjusted Rand index.
 
-        best = F.aggregate(
-            "cs",
-            F.struct(F.lit(float("inf")).alias("d"), F.lit(-1).alias("j")),
-            lambda acc, c: F.when(d2(c) < acc["d"], F.struct(d2(c).alias("d"), c["j"].alias("j"))).otherwise(acc),
-        )
-        return rows.join(F.broadcast(packed), "r").withColumn("boot", best["j"])
-
-    for _ in range(iterations):
-        lab = assign(cents)
-        new_rows = lab.groupBy("r", "boot").agg(
-            *[(F.sum(F.col(f) * F.col("w")) / F.sum("w")).alias(f) for f in FEATS]
-        ).collect()
-        new = dict(cents)
-        for x in new_rows:
-            new[(int(x["r"]), int(x["boot"]))] = [float(x[f]) for f in FEATS]
-        moved = max(max(abs(a - b) for a, b in zip(new[key], cents[key])) for key in cents)
-        cents = new
-        if moved == 0.0:
-            break
-    lab = assign(cents)
-    nij = lab.groupBy("r", "full", "boot").agg(F.sum("w").cast("double").alias("nij"))
-    def c2(c):
-        return c * (c - 1) / 2
-
-    a = nij.groupBy("r", "full").agg(F.sum("nij").alias("a")).groupBy("r").agg(F.sum(c2(F.col("a"))).alias("sa"))
-    b = nij.groupBy("r", "boot").agg(F.sum("nij").alias("b")).groupBy("r").agg(F.sum(c2(F.col("b"))).alias("sb"))
-    s = nij.groupBy("r").agg(F.sum(c2(F.col("nij"))).alias("sij"), F.sum("nij").alias("n"))
-    per = s.join(a, "r").join(b, "r")
-    expected = F.col("sa") * F.col("sb") / c2(F.col("n"))
-    mx = (F.col("sa") + F.col("sb")) / 2
-    ari = F.when(mx != expected, (F.col("sij") - expected) / (mx - expected)).otherwise(F.lit(1.0))
-    return per.select(ari.alias("ari")).agg(
-        F.lit(resamples).alias("resamples"),
-        F.lit(k).alias("k"),
-        F.avg("ari").alias("mean_ari"),
-        F.stddev_samp("ari").alias("std_ari"),
-    )
+    Every resample draws each SKU a Poisson(1) number of times and is fitted until it converges. The index compares,
+    over the SKUs drawn, the resample's clustering with that of all data.
+    """
+    labels = kmeans_fit(scaled, k, seed, n_init=10)
+    rows = scaled.join(labels, "sku_code")
+    block = F.pmod(F.xxhash64("sku_code"), F.lit(-(-rows.count() // 1000) or 1)).alias("block")
+    blocks = _checkpoint(rows.groupBy(block).agg(
+        F.collect_list("sku_code").alias("sku_code"), F.collect_list("cluster").alias("cluster"), F.flatten(F.collect_list(F.array(*FEATS))).alias("vectors")))
+    centres, _ = bootstrap_fits(blocks, k, resamples, seed, starts)
+
+    def overlaps(batches):
+        for pdf in batches:
+            for b in pdf.itertuples():
+                drawn = _times_drawn(b.sku_code, np.arange(resamples), seed)
+                near = _squares(b.vectors.reshape(-1, len(FEATS)), centres).argmin(axis=2)
+                for full in range(k):
+                    own = drawn * (np.asarray(b.cluster) == full)
+                    yield pd.DataFrame({"r": np.repeat(np.arange(resamples), k), "full": full, "boot": np.tile(np.arange(k), resamples),
+                                        "nij": np.stack([(own * (near == j)).sum(axis=1) for j in range(k)], 1).ravel()})
+
+    nij = blocks.mapInPandas(overlaps, "r long, full long, boot long, nij double").groupBy("r", "full", "boot").agg(F.sum("nij").alias("nij")).toPandas()
+    index = [rand_index(own["nij"].to_numpy().reshape(k, k)) for _, own in nij.sort_values(["r", "full", "boot"]).groupby("r")]
+    std = float(np.std(index, ddof=1)) if len(index) > 1 else None
+    return scaled.sparkSession.createDataFrame(
+        [(resamples, k, float(np.mean(index)) if index else None, std)], "resamples int, k int, mean_ari double, std_ari double")
+
+
+def rand_index(overlap: np.ndarray) -> float:
+    """Adjusted Rand index of two clusterings from the sizes of their overlaps; 1 where it is undefined."""
+    both, one, other, every = ((n * (n - 1) / 2).sum() for n in (overlap, overlap.sum(axis=0), overlap.sum(axis=1), overlap.sum(keepdims=True)))
+    expected = one * other / every if every else 0.0
+    most = (one + other) / 2
+    return float((both - expected) / (most - expected)) if most != expected else 1.0

@@ -49,7 +49,7 @@ def test_most_leaves_never_meet(frame, monkeypatch):
 @pytest.mark.parametrize("eps", [0.03, 0.5, 0.8])
 def test_linked_cells_connect_what_all_pairs_connect(frame, vectors, small_leaves, eps):
     close = np.sqrt(((vectors[:, None] - vectors[None]) ** 2).sum(axis=2)) <= eps
-    expected = neighbours.forest(close)
+    expected = neighbours.forest(*np.nonzero(close), len(close))
     members, links = neighbours.linked_cells(frame, DIMS, "id", eps)
     roots = {r.node: r.root for r in component_roots(links).collect()}
     got = {r.id: roots.get(r.cell, r.cell) for r in members.collect()}

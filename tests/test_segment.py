@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stockpulse.functions.calendar import with_day_labels
 from stockpulse.functions.ranking import exact_median
 from stockpulse.operators import features, segment
 from stockpulse.plans import jobs
@@ -161,3 +162,79 @@ def test_cluster_heatmap_scaling(spark, tables):
     for f, g in hm.groupby("feature"):
         vals = g.value.dropna()
         assert vals.empty or (vals.min() == pytest.approx(0) and vals.max() == pytest.approx(1))
+
+
+def _vectors(spark, values):
+    rows = [(i, *map(float, v)) for i, v in enumerate(values)]
+    return spark.createDataFrame(rows, "sku_code bigint, " + ", ".join(f"{f} double" for f in segment.FEATS)).checkpoint()
+
+
+def test_bootstrap_fits_end_where_nothing_moves(spark):
+    x = np.random.default_rng(8).normal(size=(300, 7))
+    blocks = _vectors(spark, x).groupBy((F.col("sku_code") % 3).alias("b")).agg(
+        F.collect_list("sku_code").alias("sku_code"), F.flatten(F.collect_list(F.array(*segment.FEATS))).alias("vectors")).checkpoint()
+    centres, rounds = segment.bootstrap_fits(blocks, 4, 6, 1, 2)
+    drawn = segment._times_drawn(np.arange(300), np.arange(6), 1)
+    assert drawn.mean() == pytest.approx(1, abs=0.1) and rounds.min() >= 2 and len(set(rounds)) > 1
+    for fit in range(6):
+        near = ((x[:, None] - centres[fit]) ** 2).sum(axis=2).argmin(axis=1)
+        for j in range(4):
+            weight = drawn[fit] * (near == j)
+            assert np.allclose(centres[fit, j], weight @ x / weight.sum())
+
+
+def test_clear_clusters_are_stable(spark):
+    rng = np.random.default_rng(3)
+    clear = rng.normal(size=(200, 7)) * 0.1 + np.repeat(np.eye(7)[:4] * 9, 50, axis=0)
+    row = segment.cluster_stability(_vectors(spark, clear), resamples=12, starts=8).first()
+    assert row.resamples == 12 and row.k == 4 and row.mean_ari > 0.95
+
+
+def test_rand_index_by_hand():
+    # Six items in clusters of 3 and 3 against 2 and 4: 4 shared pairs, 6 and 7 pairs, 15 in all.
+    assert segment.rand_index(np.array([[2, 1], [0, 3]])) == pytest.approx((4 - 6 * 7 / 15) / (6.5 - 6 * 7 / 15))
+    assert segment.rand_index(np.array([[3, 0], [0, 4]])) == 1.0
+
+
+def test_choosing_k_reports_every_k(spark):
+    clear = np.random.default_rng(3).normal(size=(60, 7)) * 0.1 + np.repeat(np.eye(7)[:3] * 9, 20, axis=0)
+    rows = segment.select_k(_vectors(spark, clear), range(2, 5), n_init=4).collect()
+    assert [r.k for r in rows] == [2, 3, 4] == [r.n_clusters for r in rows]
+    assert max(rows, key=lambda r: r.silhouette).k == 3 and rows[0].inertia > rows[1].inertia > rows[2].inertia
+
+
+def _labelled(spark):
+    # Cluster 0 sells most; SKU 6 is far above the others of its cluster. Numbers made up for the tests.
+    rows = [(1, 0, 10.0, 100.0), (2, 0, 12.0, 300.0), (3, 0, 14.0, 300.0), (4, 1, 1.0, 9.0), (5, 1, 2.0, 8.0), (6, 1, 9.0, 7.0), (7, 1, 3.0, 6.0), (8, 1, 2.0, 5.0)]
+    made = spark.createDataFrame(rows, "sku_code bigint, cluster int, mean_demand double, total_demand double")
+    other = {f: F.lit(0.6 if f == "cv" else 0.0) for f in segment.FEATS if f != "mean_demand"}
+    return made.withColumns(other | {"trend": F.when(F.col("cluster") == 0, 0.5).otherwise(-0.5), "primary_temp": F.lit("냉장")})
+
+
+def test_cluster_summaries_by_hand(spark):
+    lab = _labelled(spark)
+    words = {r.cluster: (r.skus, r.demand_level, r.variability, r.trend_type) for r in segment.interpret_clusters(lab).collect()}
+    assert words == {0: (3, "고수요", "변동성 중간", "증가 추세"), 1: (5, "저수요", "변동성 중간", "감소 추세")}
+    top = sorted((r.cluster, r["rank"], r.sku_code) for r in segment.cluster_representatives(lab).collect())
+    assert top == [(0, 1, 2), (0, 2, 3), (0, 3, 1), (1, 1, 4), (1, 2, 5), (1, 3, 6)]
+    boxes = {r.cluster: r[1:] for r in segment.cluster_demand_distribution(lab).collect()}
+    assert boxes == {0: (11.0, 12.0, 13.0, 10.0, 14.0, 0), 1: (2.0, 2.0, 3.0, 1.0, 3.0, 1)}
+    assert sorted(r[:2] for r in segment.cluster_members(lab).collect()) == [(0, 1), (0, 2), (0, 3), (1, 4), (1, 5), (1, 6), (1, 7), (1, 8)]
+
+
+def test_policies_follow_the_rank_of_demand(spark):
+    lab = _labelled(spark).withColumn("cluster", 1 - F.col("cluster"))
+    policies = spark.createDataFrame([(0, "A", "s", 7, 14, "weekly", "front", "holt")], "cluster_rank int, segment_name string, stock_policy string, safety_days_min int, "
+                                     "safety_days_max int, order_cycle string, storage_area string, forecast_model string")
+    got = {r.sku_code: (r.cluster_rank, r.segment_name) for r in segment.cluster_policies(lab, policies).collect()}
+    assert got == {i: (0, "A") if i < 4 else (1, None) for i in range(1, 9)}
+
+
+def test_migration_names_the_months_that_change_cluster(spark):
+    # SKU 1 sells 10 a day in January and 100 in February and March; SKU 2 stays. Made-up rows.
+    rows = [(f"2024-{m:02d}-{d:02d}", s, "냉장", float(b)) for m in (1, 2, 3) for d in range(1, 15) for s, b in ((1, 10 if m == 1 else 100), (2, 10))]
+    daily = with_day_labels(spark.createDataFrame(rows, "date string, sku_code bigint, temp_category string, daily_boxes double").withColumn("date", F.to_date("date")))
+    stats = spark.range(1).select(*[F.lit(0.0).alias(f"{f}_mean") for f in segment.FEATS], *[F.lit(1.0).alias(f"{f}_std") for f in segment.FEATS])
+    centres = [[b if f == "mean_demand" else 0.0 for f in segment.FEATS] for b in (10.0, 100.0)]
+    got = segment.cluster_migration(daily, stats, centres).collect()
+    assert [tuple(r) for r in got] == [(1, "2024-02", 0, 1)]
