@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpulse.llm.tokens import CHUNK, pieces, tokens
-from stockpulse.session import scratch_path
+from stockpulse.session import stored
 
 DISCOUNT, STRENGTH = 0.8, 1.0
 SWEEPS, AVERAGED = 5, 3
@@ -44,7 +44,7 @@ class Parcel(NamedTuple):
     parts: list[bytes]
 
     def arrays(self) -> list[np.ndarray]:
-        return [np.frombuffer(pa.decompress(p[11:], int.from_bytes(p[3:11], "little"), "zstd"), p[:3].decode()) for p in self.parts]
+        return [_opened_array(np.dtype(p[:3].decode()), int.from_bytes(p[3:11], "little"), p[11:]) for p in self.parts]
 
 
 PARCEL = "place long, kind string, source long, parts array<binary>"
@@ -52,7 +52,18 @@ _TYPES = pa.schema([("place", pa.int64()), ("kind", pa.string()), ("source", pa.
 
 
 def parcel(place: int, kind: str, source: int, *arrays: np.ndarray) -> Parcel:
-    return Parcel(int(place), kind, int(source), [a.dtype.str.encode() + a.nbytes.to_bytes(8, "little") + pa.compress(a.tobytes(), "zstd", asbytes=True) for a in arrays])
+    return Parcel(int(place), kind, int(source), [a.dtype.str.encode() + a.nbytes.to_bytes(8, "little") + _closed_array(a) for a in arrays])
+
+
+def _closed_array(a: np.ndarray) -> bytes:
+    """Compressed with the first bytes of all numbers first, then the second ones: high bytes are mostly alike."""
+    planes = np.ascontiguousarray(a).view(np.uint8).reshape(len(a), a.itemsize).T
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _opened_array(kind: np.dtype, size: int, packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, size, "zstd"), np.uint8).reshape(kind.itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 def _batch(parcels: list[Parcel]) -> pa.RecordBatch:
@@ -82,9 +93,15 @@ def _delivered(parcels: DataFrame, places: int, answer: Callable[[list[Parcel]],
 
 
 def _saved(parcels: DataFrame, name: str) -> DataFrame:
-    path = scratch_path(parcels.sparkSession, name)
-    parcels.write.parquet(path)
-    return parcels.sparkSession.read.schema(PARCEL).parquet(path)
+    return stored(parcels, name)
+
+
+def _dropped(parcels: DataFrame) -> None:
+    """Deletes what ``_saved`` wrote."""
+    context = parcels.sparkSession.sparkContext
+    for file in parcels.inputFiles():
+        path = context._jvm.org.apache.hadoop.fs.Path(file)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, False)
 
 
 def _words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -175,10 +192,10 @@ def _opened(held: list[Parcel], buckets: int) -> Iterator[Parcel]:
     seen, many = customers > 0, customers > 1
     pairs, one = np.bincount(word[seen], minlength=len(words)), (known > 0).astype(np.int64)
     shared, place = np.unique(context[many], return_inverse=True)
-    ones = np.ones(len(place), np.int64)
+    ones = np.ones(len(place), "<u4")
     yield parcel(bucket, "book", bucket, known, customers)
     yield parcel(bucket, "words", bucket, words)
-    yield parcel(bucket, "state", bucket, pairs, one, 0 * one, word[many], place, customers[many], ones, 0 * ones, contexts[shared])
+    yield parcel(bucket, "state", bucket, pairs, one, 0 * one, *(x.astype("<u4") for x in (word[many], place, customers[many])), ones, 0 * ones, contexts[shared])
     yield parcel(bucket, "total", bucket, np.array([pairs.sum(), one.sum(), one.sum(), known.sum()], float))
     yield from _mail("mail", bucket, contexts[shared], np.zeros(len(shared), "<f4"), buckets)
     tables = np.bincount(context[seen], minlength=len(contexts))
@@ -210,19 +227,20 @@ def _replies(held: list[Parcel]) -> Iterator[Parcel]:
         yield parcel(p.source, "reply", own.place, tables[at])
 
 
-def seated(customers: np.ndarray, fresh: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
+def seated(customers: np.ndarray, fresh: np.ndarray, growth: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
     """Tables of each word once its customers sat down one by one.
 
-    The next one opens a table with weight ``fresh`` and joins one with weight ``seated - discount * tables``. After
-    the first few, customers come in groups an eighth as large as those who sit, as the weights hardly change.
+    The next one opens a table with weight ``fresh + growth * tables`` and joins one with weight ``seated - discount *
+    tables``. The first 64 customers sit down singly. Later ones come in groups a 32nd as large as those who sit, for
+    which the weights stay as they are: mean and spread of the tables differ from single seating by about 1%.
     """
     tables = (customers > 0).astype(np.float64)
     waiting, sat = np.flatnonzero(customers > 1), 1
     while len(waiting):
-        group = np.minimum(max(1, sat // 8), customers[waiting] - sat)
-        new = fresh[waiting]
-        tables[waiting] += random.binomial(group, new / (new + sat - discount * tables[waiting]))
-        sat += max(1, sat // 8)
+        size = max(1, sat // 32 if sat >= 64 else 1)
+        new = fresh[waiting] + growth[waiting] * tables[waiting]
+        tables[waiting] += random.binomial(np.minimum(size, customers[waiting] - sat), new / (new + sat - discount * tables[waiting]))
+        sat += size
         waiting = waiting[customers[waiting] > sat]
     return tables
 
@@ -235,18 +253,20 @@ def _sweep(held: list[Parcel], number: int, totals: np.ndarray, buckets: int) ->
     *replies, own = held
     pairs, above, above_sum, word, context, customers, tables, tables_sum, contexts = own.arrays()
     size, random = len(pairs), np.random.default_rng([own.place, number])
-    fresh = (STRENGTH + DISCOUNT * totals[1]) / (totals[2] + 1)
-    guests = pairs + np.bincount(word, tables - 1, minlength=size)
-    share = (guests - DISCOUNT * above + fresh) / (STRENGTH + totals[0])
-    around = np.concatenate([np.zeros(0), *(p.arrays()[0] for p in replies)])
-    tables = seated(customers, (STRENGTH + DISCOUNT * around[context]) * share[word], DISCOUNT, random).astype(np.int64)
-    guests = (pairs + np.bincount(word, tables - 1, minlength=size)).astype(np.int64)
-    above = seated(guests, np.full(size, fresh), DISCOUNT, random).astype(np.int64)
+    new_word = 1 / (totals[2] + 1)
+    fresh = (STRENGTH + DISCOUNT * totals[1]) * new_word
+    # A word's customers have left when they are seated anew: their tables count neither here nor in the parent.
+    others = pairs[word] + np.bincount(word, tables - 1, minlength=size)[word] - tables
+    share = (np.where(others > 0, np.maximum(others - DISCOUNT * above[word], 0), 0) + fresh) / (STRENGTH + totals[0])
+    around = np.concatenate([np.zeros(0), *(p.arrays()[0] for p in replies)])[context] - tables
+    tables = seated(customers, (STRENGTH + DISCOUNT * around) * share, DISCOUNT * share, DISCOUNT, random).astype("<u4")
+    guests = (pairs + np.bincount(word, tables.astype(float) - 1, minlength=size)).astype(np.int64)
+    above = seated(guests, fresh - DISCOUNT * above * new_word, np.full(size, DISCOUNT * new_word), DISCOUNT, random).astype("<u4")
     if number >= SWEEPS - AVERAGED:
         tables_sum, above_sum = tables_sum + tables, above_sum + above
     yield parcel(own.place, "state", own.place, pairs, above, above_sum, word, context, customers, tables, tables_sum, contexts)
-    yield parcel(own.place, "total", own.place, np.array([guests.sum(), above.sum()], float))
-    more = (tables_sum / AVERAGED if number == SWEEPS - 1 else tables) - 1
+    yield parcel(own.place, "total", own.place, np.array([guests.sum(), above.sum(dtype=float)], float))
+    more = (tables_sum / AVERAGED if number == SWEEPS - 1 else tables.astype(float)) - 1
     yield from _mail("mail", own.place, contexts, np.bincount(context, more, minlength=len(contexts)).astype("<f4"), buckets)
 
 
@@ -287,6 +307,9 @@ def scored(docs: DataFrame, held_out: str = "false") -> DataFrame:
         seats = _saved(_delivered(replies.unionAll(seats.filter("kind = 'state'")), buckets, lambda held, n=number, t=totals: _sweep(held, n, t, buckets)), "seats")
         guests, above = np.resize(_totals(seats), 2)
         last.append((guests, above))
+        if number:
+            _dropped(before)
+        before = seats
     guests, above = np.mean(last[-AVERAGED:], axis=0)
     unknown = (STRENGTH + DISCOUNT * above) / (types + 1)
     answers = _delivered(homes.unionAll(opened.filter("kind in ('book', 'request')")).unionAll(seats.filter("kind in ('mail', 'state')")), buckets, _answers)

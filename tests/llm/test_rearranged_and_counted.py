@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from stockpulse.llm import exact_duplicates, fill_in_middle, source_divergence
+from stockpulse.llm import exact_duplicates, fill_in_middle, language_model, source_divergence
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, n string, fp string, keep_id string, output string, value double"
 PROSE = "the quick brown fox jumps over one lazy dog while seven other animals watch from a distant green hill today"
@@ -154,3 +154,15 @@ def test_empty_tables_and_no_words(spark, docs):
     assert fill_in_middle.filled_in(none).count() == exact_duplicates.exact_copies(none).count() == source_divergence.source_divergence(none).count() == 0
     bare = spark.createDataFrame([(1, None, "en", "a"), (2, "1 2", "en", "b")], "doc_id long, text string, lang string, source string")
     assert sorted(source_divergence.source_divergence(bare).collect()) == [("en", "a", "pair", "b", 0, 1), ("en", "b", "pair", "a", 0, 1)]
+
+
+def test_group_seating_is_close_to_seating_one_by_one():
+    copies, customers, share, strength = 3000, 2000, 0.02, 3.0
+    random = np.random.default_rng(0)
+    single = np.ones(copies)
+    for sat in range(1, customers):
+        new = (strength + 0.8 * single) * share
+        single += random.random(copies) < new / (new + sat - 0.8 * single)
+    ones = np.ones(copies)
+    groups = language_model.seated(np.full(copies, customers), strength * share * ones, 0.8 * share * ones, 0.8, random)
+    assert groups.mean() == pytest.approx(single.mean(), rel=0.03) and groups.std() == pytest.approx(single.std(), rel=0.1)
