@@ -31,7 +31,7 @@ from stockpulse.session import stored
 
 DISCOUNT, STRENGTH = 0.8, 1.0
 SWEEPS, AVERAGED = 5, 3
-BLOCK = 1 << 24
+BLOCK = 1 << 23
 END = np.uint64(0x5EED0F7E87E0D000)
 
 
@@ -162,8 +162,12 @@ def _counted(texts: DataFrame, buckets: int) -> DataFrame:
             ends = _ends(words, buckets)
             cuts = np.searchsorted(word, ends)
             runs = np.bincount(word, minlength=len(words)).astype("<u4")
-            yield _batch([parcel(i, "count", p.place, words[a:z], runs[a:z], words[before[c:d]], counts[c:d])
-                          for i, (a, z, c, d) in enumerate(zip(ends, ends[1:], cuts, cuts[1:], strict=False)) if z > a])
+            out = []
+            for i, (a, z, c, d) in enumerate(zip(ends, ends[1:], cuts, cuts[1:], strict=False)):
+                if z > a:
+                    contexts, context = np.unique(before[c:d], return_inverse=True)
+                    out.append(parcel(i, "count", p.place, words[a:z], runs[a:z], words[contexts], context.astype("<u4"), counts[c:d]))
+            yield _batch(out)
 
     return texts.mapInArrow(run, PARCEL)
 
@@ -177,7 +181,8 @@ def _mail(kind: str, bucket: int, contexts: np.ndarray, values: np.ndarray, buck
 
 def _opened(held: list[Parcel], buckets: int) -> Iterator[Parcel]:
     """A bucket's pairs with one table each, and which of them every block asked for."""
-    bucket, rows = held[0].place, [p.arrays() for p in held]
+    bucket = held[0].place
+    rows = [(words, runs, contexts[context], counts) for words, runs, contexts, context, counts in (p.arrays() for p in held)]
     words, at = np.unique(np.concatenate([r[0] for r in rows]), return_inverse=True)
     contexts, context = np.unique(np.concatenate([r[2] for r in rows]), return_inverse=True)
     word = np.repeat(at, np.concatenate([r[1] for r in rows]))
