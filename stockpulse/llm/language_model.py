@@ -32,11 +32,16 @@ from stockpulse.session import stored
 DISCOUNT, STRENGTH = 0.8, 1.0
 SWEEPS, AVERAGED = 5, 3
 BLOCK = 1 << 23
+#: Words per bucket. Counting buckets by the text, not by partitions, keeps the parcels between them few.
+BUCKET = 1 << 21
 END = np.uint64(0x5EED0F7E87E0D000)
 
 
 class Parcel(NamedTuple):
-    """Packed arrays for a bucket or block (``place``), from another one or its own (``source``)."""
+    """Packed arrays for a bucket or block (``place``), from another one or its own (``source``).
+
+    A block's own texts have their number of words in place of the source.
+    """
 
     place: int
     kind: str
@@ -134,7 +139,7 @@ def _texts(rows: DataFrame) -> DataFrame:
             for ids, held, text, word in _blocks(b):
                 words, codes = np.unique(word, return_inverse=True)
                 given = ids.is_valid().to_numpy(zero_copy_only=False)
-                yield _batch([parcel(number, "text", number, ids.fill_null(0).to_numpy(), given, held, np.bincount(text, minlength=len(ids)), words, codes.astype("<u4"))])
+                yield _batch([parcel(number, "text", len(word), ids.fill_null(0).to_numpy(), given, held, np.bincount(text, minlength=len(ids)), words, codes.astype("<u4"))])
                 number += 1
 
     return rows.mapInArrow(run, PARCEL)
@@ -300,8 +305,8 @@ def scored(docs: DataFrame, held_out: str = "false") -> DataFrame:
     The model learns from the rows for which the SQL condition ``held_out`` is not true. ``score`` is its log10
     probability of the text; ``base_score`` that of word frequencies with half a count added to each.
     """
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = _saved(_texts(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.expr(held_out).alias("held"))), "texts")
+    buckets = (texts.agg(F.sum("source")).first()[0] or 0) // BUCKET + 1
     opened = _saved(_delivered(_counted(texts, buckets), buckets, lambda held: _opened(held, buckets)), "pairs")
     homes = _saved(_delivered(opened.filter("kind in ('census', 'words')"), buckets, _homes), "restaurants")
     guests, above, types, words = np.resize(_totals(opened), 4)
