@@ -5,22 +5,25 @@ from __future__ import annotations
 from bisect import bisect_right
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockpulse.session import stored
+
 
 def dense_index(df: DataFrame, order: list[Column | str], name: str = "index", start: int = 0) -> DataFrame:
     """Number the rows 0.. (or ``start``..) in ``order``, which must be a total order.
 
-    A global sort range-partitions the rows; ``zipWithIndex`` then counts each
-    partition once and offsets the next, so no task ever holds all rows (an
-    unpartitioned window would).
+    A global sort range-partitions the rows and each partition numbers its own; a table with one row per partition
+    says how many rows come before. No task ever holds all rows, as an unpartitioned window would.
     """
-    spark = df.sparkSession
-    ordered = df.orderBy(*order)
-    schema = ordered.schema.add(name, "long")
-    indexed = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1] + start))
-    return spark.createDataFrame(indexed, schema)
+    numbered = stored(df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()), "numbered")
+    part = F.shiftright("_at", 33)
+    sizes = numbered.groupBy(part.alias("_part")).count()
+    before = F.coalesce(F.sum("count").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    within = F.col("_at").bitwiseAND((1 << 33) - 1)
+    joined = numbered.withColumn("_part", part).join(F.broadcast(sizes.select("_part", before.alias("_before"))), "_part")
+    return joined.select(*df.columns, (F.col("_before") + within + start).alias(name))
 
 
 def exact_median(df: DataFrame, col: str, accuracy: int = 10000) -> DataFrame:

@@ -1,10 +1,15 @@
-"""Inventory against the ledgers and the forecast: months of cover, unexplained differences, and what to order."""
+"""Inventory against the ledgers and the forecast: cover, unexplained differences, age, places, and what to order."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockpulse.functions.ranking import dense_index
+
+#: Amounts up to this are rounding errors.
+NOTHING = 1e-6
+
 
 def distinct_snapshots(inventory: DataFrame) -> DataFrame:
     """One row per (sku_code, snapshot_month); copies of a snapshot collapse."""
@@ -88,3 +93,45 @@ def replenishment_plan(policies: DataFrame, week: DataFrame, inventory: DataFram
             .alias("order_boxes"),
         )
     )
+
+
+def stock_ageing(inventory: DataFrame, inbound: DataFrame) -> DataFrame:
+    """How many pieces of each SKU's latest stock arrived on which day.
+
+    Oldest goods leave first, so stock consists of the latest receipts up to the end of the snapshot's month. A day
+    whose receipts and corrections don't add up to more than 0 adds nothing. Stock beyond all receipts has no day.
+    """
+    latest = distinct_snapshots(inventory).groupBy("sku_code").agg(F.max_by(F.struct("zone", "snapshot_month", F.col("stock_ea").cast("double").alias("stock_ea")), "snapshot_month").alias("s"))
+    month_end = F.last_day(F.try_to_date(F.concat("snapshot_month", F.lit("-01")), "yyyy-MM-dd"))
+    latest = latest.select("sku_code", "s.*").withColumn("month_end", month_end)
+    received = inbound.filter("sku_code is not null").groupBy("sku_code", "date").agg(F.sum("in_qty").alias("received")).filter("received > 0")
+    received = received.withColumnRenamed("sku_code", "_sku")
+    on = (latest.sku_code == received._sku) & (received.date <= latest.month_end)
+    # A SKU has at most one row per day here.
+    newest_first = Window.partitionBy("sku_code").orderBy(F.desc("date"))
+    later = F.coalesce(F.sum("received").over(newest_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    oldest = F.lead(F.lit(True)).over(newest_first).isNull()
+    days = latest.join(received, on, "left").withColumns({"later": later, "oldest": oldest})
+    left = F.col("stock_ea") - F.col("later")
+    in_stock = F.struct(F.col("date").alias("received_on"), F.least("received", left).alias("pieces"))
+    rest = F.struct(F.lit(None).cast("date").alias("received_on"), (left - F.coalesce("received", F.lit(0.0))).alias("pieces"))
+    parts = F.array_compact(F.array(F.when(F.col("received").isNotNull(), in_stock), F.when(F.col("oldest"), rest)))
+    return days.select("sku_code", "zone", "snapshot_month", "month_end", F.inline(parts)).filter(F.col("pieces") > NOTHING).select(
+        "sku_code", "zone", "snapshot_month", "received_on", F.datediff("month_end", "received_on").alias("age_days"), "pieces"
+    )
+
+
+def slotting_plan(inventory: DataFrame, outbound: DataFrame) -> DataFrame:
+    """Where each SKU of the latest snapshot should lie: the more dispatch lines, the nearer to the exit.
+
+    Each zone's present locations are dealt out anew, in the order of their names, as aisle A is nearest. SKUs and
+    locations are each numbered by zone over the whole table. A zone has as many of one as of the other, so equal
+    numbers belong together, and no zone has to fit into one task.
+    """
+    last = inventory.agg(F.max("snapshot_month").alias("snapshot_month"))
+    placed = distinct_snapshots(inventory).join(F.broadcast(last), "snapshot_month").select("sku_code", "zone", F.col("location").alias("from_location"))
+    lines = outbound.filter("sku_code is not null").groupBy("sku_code").agg(F.count(F.lit(1)).alias("lines"))
+    skus = placed.join(lines, "sku_code", "left").fillna(0, ["lines"])
+    skus = dense_index(skus, ["zone", F.desc("lines"), "sku_code"], "place")
+    places = dense_index(placed.select("zone", F.col("from_location").alias("to_location")), ["zone", "to_location"], "place").drop("zone")
+    return skus.join(places, "place").select("sku_code", "zone", "lines", "from_location", "to_location")

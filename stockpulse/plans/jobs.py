@@ -383,6 +383,14 @@ def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stock_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inv.stock_ageing(inventory_snapshot_load(spark, data_dir), _need(inbound_rows(spark, data_dir), "inbound"))
+
+
+def slotting_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inv.slotting_plan(inventory_snapshot_load(spark, data_dir), _need(outbound_rows(spark, data_dir), "outbound"))
+
+
 def question_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "questions")
 
