@@ -50,8 +50,11 @@ def _fingerprints(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def fingerprints(docs: DataFrame, texts: dict[str, str]) -> DataFrame:
-    """``docs`` with the text columns (keys of ``texts``) replaced by their fingerprints, binary, under the names given."""
-    kept = [c for c in docs.columns if c not in texts]
+    """``docs`` with the text columns (keys of ``texts``) replaced by their fingerprints, binary, under the names given.
+
+    These replace any other columns of the same names.
+    """
+    kept = [c for c in docs.columns if c not in texts and c not in texts.values()]
     rows = docs.select(*[F.col(f"`{c}`") for c in kept], *[F.col(c).cast("string") for c in texts])
     schema = rows.select(*[F.col(f"`{c}`") for c in kept], *[F.lit(b"").cast("binary").alias(name) for name in texts.values()]).schema
 

@@ -72,7 +72,7 @@ def base_spans(text: str) -> list[Span]:
     if not _SIGN.search(text):
         return []
     found = [Span("email", a, b, True) for a, b in _emails(text)]
-    found += [Span("ip", *m.span(), True) for m in _IP.finditer(text) if all(len(p) < 10**3 and int(p) <= 255 for p in m[0].split("."))]
+    found += [Span("ip", *m.span(), True) for m in _IP.finditer(text) if all(len(n := p.lstrip("0")) <= 3 and int(n or 0) <= 255 for p in m[0].split("."))]
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 16 <= len(digits) <= 19 and passes_checksum(digits):
