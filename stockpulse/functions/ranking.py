@@ -1,4 +1,4 @@
-"""Distributed dense numbering and exact medians without single-task buffers."""
+"""Distributed dense numbering, exact quantiles and medians without single-task buffers."""
 
 from __future__ import annotations
 
@@ -26,6 +26,23 @@ def dense_index(df: DataFrame, order: list[Column | str], name: str = "index", s
     return joined.select(*df.columns, (F.col("_before") + within + start).alias(name))
 
 
+def exact_quantiles(df: DataFrame, group: str, value: str, shares: list[float]) -> DataFrame:
+    """``group, quantiles``: each group's quantiles of its non-null values, interpolated between neighbours.
+
+    The quantile of share p among n sorted values lies at place p(n - 1), counted from 0. All values are numbered in
+    one global order, in which every group is a run, so a quantile is a lookup of one or two numbers. No group has to
+    fit into one task.
+    """
+    numbered = dense_index(df.select(group, value).filter(F.col(value).isNotNull()), [group, value], "_at")
+    runs = numbered.groupBy(group).agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    places = runs.select(group, "_first", F.posexplode(F.array(*[F.lit(float(p)) * (F.col("_n") - 1) for p in shares])).alias("_i", "_place"))
+    lower = F.floor("_place")
+    near = F.array(*[F.struct((F.col("_first") + lower + up).alias("_at"), weight.alias("_w")) for up, weight in ((0, lower + 1 - F.col("_place")), (1, F.col("_place") - lower))])
+    parts = places.select("_i", F.inline(near)).filter("_w > 0").join(numbered, "_at")
+    found = parts.groupBy(group, "_i").agg(F.sum(F.col("_w") * F.col(value)).alias("_q"))
+    return found.groupBy(group).agg(F.transform(F.sort_array(F.collect_list(F.struct("_i", "_q"))), lambda q: q["_q"]).alias("quantiles"))
+
+
 def exact_median(df: DataFrame, col: str, accuracy: int = 10000) -> DataFrame:
     """One-row frame with the exact median of the non-null ``col`` (mean of the middle two).
 

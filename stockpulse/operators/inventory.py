@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpulse.functions.ranking import dense_index
@@ -88,13 +88,70 @@ def replenishment_plan(policies: DataFrame, week: DataFrame, inventory: DataFram
         .withColumn("target_boxes", F.col("week_boxes") * (1 + F.col("safety_days_max") / 7))
         .select(
             "sku_code", "cluster_rank", "snapshot_month", "stock_box", "week_boxes", "reorder_point", "target_boxes",
-            F.when(stock < reorder - 1e-6, F.greatest(target - stock, F.lit(0.0)))
+            F.when(stock < reorder - NOTHING, F.greatest(target - stock, F.lit(0.0)))
             .when(stock.isNotNull() & reorder.isNotNull(), 0.0)
             .alias("order_boxes"),
         )
     )
 
 
+def replenishment_backtest(daily: DataFrame, policies: DataFrame) -> DataFrame:
+    """How often each SKU would have run short, and how much stock it would have held, had the plan been followed.
+
+    ``daily`` holds the daily demand rows and ``policies`` each SKU's ``cluster_rank`` and safety days. A SKU starts
+    without stock in the week after its first row. On every Monday up to the last week of all SKUs its forecast for
+    the week is the sum, over zones and weekdays, of the mean demand so far, and stock below the reorder point is
+    filled up to the target. Demand beyond the stock is lost. SKUs without a policy and those that first sell in the
+    last week have no row.
+
+    The demand of a week only moves the forecasts after it, so the weeks up to the next one with demand share one
+    forecast and are replayed in one step. A SKU's steps are no more than its weeks with demand.
+    """
+    week = F.floor((F.unix_date("date") + 3) / 7)  # day 0 was a Thursday
+    last = daily.agg(F.max(week).alias("last_week"))
+    policies = policies.filter("safety_days_min is not null and safety_days_max is not null").select(
+        "sku_code", "cluster_rank", (1 + F.col("safety_days_min") / 7).alias("reorder_weeks"), (1 + F.col("safety_days_max") / 7).alias("target_weeks"))
+    alike = Window.partitionBy("sku_code", "temp_category", "weekday").orderBy("date")
+    mean, mean_before = (F.avg("daily_boxes").over(alike.rowsBetween(Window.unboundedPreceding, end)) for end in (0, -1))
+    rows = daily.select("sku_code", "temp_category", "date", "daily_boxes", F.weekday("date").alias("weekday"), week.alias("week")).repartition("sku_code")
+    rows = rows.withColumn("change", mean - F.coalesce(mean_before, F.lit(0.0)))
+    weeks = rows.groupBy("sku_code", "week").agg(F.sum("daily_boxes").alias("demand"), F.sum("change").alias("change"))
+    in_order = Window.partitionBy("sku_code").orderBy("week")
+    steps = weeks.crossJoin(F.broadcast(last)).select(  # one row
+        "sku_code",
+        F.struct(
+            "week",
+            (F.coalesce(F.lead("week").over(in_order), "last_week") - F.col("week")).alias("weeks"),
+            F.sum("change").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("week_boxes"),
+            F.greatest(F.coalesce(F.lead("demand").over(in_order), F.lit(0.0)), F.lit(0.0)).alias("demand"),
+        ).alias("step"),
+    ).filter("step.weeks > 0")
+    replayed = steps.groupBy("sku_code").agg(F.sort_array(F.collect_list("step")).alias("steps")).join(policies, "sku_code")
+
+    def follow(so_far: Column, step: Column) -> Column:
+        """Order on the first Monday, hold the stock until the last week of the step, and meet its demand."""
+        stock, target = so_far["closing_stock"], step["week_boxes"] * F.col("target_weeks")
+        low = stock < step["week_boxes"] * F.col("reorder_weeks") - NOTHING
+        filled = F.when(low, F.greatest(stock, target)).otherwise(stock)
+        short, left = F.greatest(step["demand"] - filled, F.lit(0.0)), F.greatest(filled - step["demand"], F.lit(0.0))
+        return F.struct(
+            (so_far["weeks"] + step["weeks"]).alias("weeks"),
+            (so_far["short_weeks"] + (short > NOTHING).cast("bigint")).alias("short_weeks"),
+            (so_far["demand_boxes"] + step["demand"]).alias("demand_boxes"),
+            (so_far["order_boxes"] + filled - stock).alias("order_boxes"),
+            (so_far["short_boxes"] + short).alias("short_boxes"),
+            (so_far["held"] + filled * (step["weeks"] - 1) + left).alias("held"),
+            left.alias("closing_stock"),
+        )
+
+    counts, amounts = ("weeks", "short_weeks"), ("demand_boxes", "order_boxes", "short_boxes", "held", "closing_stock")
+    start = F.struct(*[F.lit(0).cast("bigint").alias(c) for c in counts], *[F.lit(0.0).alias(c) for c in amounts])
+    return replayed.select("sku_code", "cluster_rank", F.aggregate("steps", start, follow).alias("r")).select(
+        "sku_code", "cluster_rank", "r.weeks", "r.short_weeks", "r.demand_boxes", "r.order_boxes", "r.short_boxes",
+        (F.col("r.held") / F.col("r.weeks")).alias("mean_stock"), "r.closing_stock",
+    )
+
+
 def stock_ageing(inventory: DataFrame, inbound: DataFrame) -> DataFrame:
     """How many pieces of each SKU's latest stock arrived on which day.
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpulse.functions.numeric import round_half_even
-from stockpulse.functions.ranking import dense_index, exact_median
+from stockpulse.functions.ranking import dense_index, exact_median, exact_quantiles
 from stockpulse.operators.components import component_roots
 from stockpulse.operators.features import CLUSTER_FEATURES
 from stockpulse.operators.neighbours import distances, kth_distances, linked_cells
@@ -227,14 +227,14 @@ def cluster_representatives(labelled: DataFrame, n: int = 3) -> DataFrame:
 
 def cluster_demand_distribution(labelled: DataFrame) -> DataFrame:
     """Quartiles (linear interpolation), whiskers within 1.5 IQR and outlier count of mean demand."""
-    q = labelled.groupBy("cluster").agg(F.percentile("mean_demand", [0.25, 0.5, 0.75]).alias("_q"))
-    q = q.select("cluster", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    q = exact_quantiles(labelled, "cluster", "mean_demand", [0.25, 0.5, 0.75])
+    q = q.select("cluster", *[F.col("quantiles")[i].alias(name) for i, name in enumerate(("q1", "median", "q3"))])
     lo = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
     hi = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     x = F.col("mean_demand")
     return (
         labelled.select("cluster", "mean_demand")
-        .join(F.broadcast(q), "cluster")
+        .join(F.broadcast(q), "cluster", "left")  # one row per cluster
         .groupBy("cluster", "q1", "median", "q3")
         .agg(
             F.min(F.when(x >= lo, x)).alias("whisker_low"),

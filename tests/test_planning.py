@@ -76,3 +76,34 @@ def test_orders_fill_up_to_the_target(spark):
     stock = spark.createDataFrame([(1, "2024-01", 90.0), (1, "2024-02", 5.0), (1, "2024-03", None), (2, "2024-02", 20.0), (4, "2024-02", 1.0)], "sku_code bigint, snapshot_month string, stock_box double")
     got = {r.sku_code: (r.snapshot_month, r.reorder_point, r.order_boxes) for r in inventory.replenishment_plan(policies, week, stock).collect()}
     assert got == {1: ("2024-02", 20, 25), 2: ("2024-02", 20, 0), 3: (None, 20, None), 4: ("2024-02", None, None)}
+
+
+def test_replayed_plan_equals_a_loop_over_weeks(spark, rows):
+    """A long pause, demand that takes goods back, a SKU without a policy and one that first sells in the last week."""
+    end = max(r[0] for r in rows)
+    rows = rows + [(START, 5, "a", 40.0), (START + dt.timedelta(1), 5, None, 3.0), (START + dt.timedelta(44), 5, "a", -6.0), (end, 6, "a", 2.0), (START, 7, "a", 2.0)]
+    days = {1: (7, 14), 2: (0, 0), 3: (3, 10), 4: (7, 7), 5: (14, 30), 6: (1, 2), 7: (None, None)}
+    policies = spark.createDataFrame([(s, s % 3, *d) for s, d in days.items()], "sku_code bigint, cluster_rank int, safety_days_min int, safety_days_max int")
+    got = {r.sku_code: r for r in inventory.replenishment_backtest(spark.createDataFrame(rows, DAILY), policies).collect()}
+    assert got.keys() == {1, 2, 3, 4, 5}
+    for sku, r in got.items():
+        own = [(d, z, b) for d, s, z, b in rows if s == sku]
+        first = min(d for d, _, _ in own)
+        monday, stock, held, orders, demands, shorts = first - dt.timedelta(first.weekday() - 7), 0.0, [], 0.0, [], []
+        while monday <= end:
+            alike = {}
+            for d, z, b in own:
+                if d < monday:
+                    alike.setdefault((z, d.weekday()), []).append(b)
+            week = sum(statistics.mean(v) for v in alike.values())
+            if stock < week * (1 + days[sku][0] / 7) - 1e-6:
+                raised = max(stock, week * (1 + days[sku][1] / 7))
+                orders, stock = orders + raised - stock, raised
+            demands.append(max(0.0, sum(b for d, _, b in own if monday <= d < monday + dt.timedelta(7))))
+            shorts.append(max(0.0, demands[-1] - stock))
+            stock = max(0.0, stock - demands[-1])
+            held.append(stock)
+            monday += dt.timedelta(7)
+        assert (r.cluster_rank, r.weeks, r.short_weeks) == (sku % 3, len(held), sum(s > 1e-6 for s in shorts))
+        assert (r.demand_boxes, r.order_boxes, r.short_boxes, r.mean_stock, r.closing_stock) == pytest.approx((sum(demands), orders, sum(shorts), statistics.mean(held), stock))
+        assert r.closing_stock == pytest.approx(r.order_boxes - r.demand_boxes + r.short_boxes)
