@@ -65,28 +65,39 @@ def test_forecast_csv_has_bom_and_korean_text(spark, data_root):
     assert set(r.weekday for r in back.collect()) <= set("월화수목금토일")
 
 
-def test_drift_stream_restart_keeps_model_and_history(spark, data_root):
+def test_drift_stream_flags_equal_a_batch_over_history_and_feed(spark, data_root):
+    from stockpulse.functions.text import strip_space
+    from stockpulse.operators import features
     from stockpulse.streaming import drift
 
-    folder = f"{data_root}/sf0.001"
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    history = jobs.daily_rows(spark, folder)
-    flags = drift.run_cluster_drift(spark, history, folder, root, file_glob="shipment_feed.parquet")
-    first = sorted(tuple(r) for r in flags.read().collect())
-    model_state = tables.SnapshotTable(spark, f"{root}/model", "sku_code bigint, cluster int").state()
-    hist_state = tables.SnapshotTable(spark, f"{root}/history", tables.DAILY_SCHEMA).state()
-    drift.run_cluster_drift(spark, history, folder, root, file_glob="shipment_feed.parquet")
-    assert sorted(tuple(r) for r in flags.read().collect()) == first
-    assert tables.SnapshotTable(spark, f"{root}/model", "sku_code bigint, cluster int").state() == model_state
-    assert tables.SnapshotTable(spark, f"{root}/history", tables.DAILY_SCHEMA).state() == hist_state
-    assert first and all(r[3] > 0 for r in first)
-    # Each day's boxes come from the history up to the cut-off and from the feed after it, never from both.
-    cutoff = hist_state["cutoff"]
-    events = spark.read.parquet(f"{folder}/shipment_feed.parquet").dropDuplicates(["event_id"])
-    boxes = history.filter(F.col("date") <= cutoff).agg(F.sum("daily_boxes")).collect()[0][0]
-    boxes += events.filter(F.to_date("event_time") > F.lit(cutoff).cast("date")).agg(F.sum("box_qty")).collect()[0][0]
-    held = tables.SnapshotTable(spark, f"{root}/history", tables.DAILY_SCHEMA).read()
-    assert held.agg(F.sum("daily_boxes")).collect()[0][0] == pytest.approx(boxes)
+    source = f"{data_root}/sf0.001/shipment_feed.parquet"
+    feed, root = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    history = jobs.daily_rows(spark, f"{data_root}/sf0.001")
+    events = spark.read.parquet(source)
+    middle = events.agg(F.percentile_approx("event_id", 0.5)).collect()[0][0]
+    early, late = events.filter(F.col("event_id") <= middle), events.filter(F.col("event_id") > middle)
+    early.write.mode("append").parquet(feed)
+    first = drift.run_cluster_drift(spark, history, feed, root, lateness="2000 days").collect()
+    again = drift.run_cluster_drift(spark, history, feed, root, lateness="2000 days").collect()
+    assert first and sorted(first) == sorted(again)
+    late_sku = late.select(F.min("sku_code")).collect()[0][0]
+    late = late.filter(F.col("sku_code") == late_sku)
+    late.write.mode("append").parquet(feed)
+    last = {r.sku_code: r for r in drift.run_cluster_drift(spark, history, feed, root, lateness="2000 days").collect()}
+    # The second run of events touches its own SKU only.
+    assert {r for r in first if r.sku_code != late_sku} == {r for s, r in last.items() if s != late_sku}
+
+    model = tables.SnapshotTable(spark, f"{root}/model", "sku_code bigint, cluster int")
+    held = model.state()
+    cutoff = F.lit(held["cutoff"]).cast("date")
+    fed = early.unionByName(late).dropDuplicates(["event_id", "event_time"]).select(
+        F.to_date("event_time").alias("date"), "sku_code", strip_space(F.col("degr")).alias("temp_category"), F.coalesce("box_qty", F.lit(0.0)).alias("daily_boxes"))
+    fed = fed.filter(F.col("date") > cutoff)
+    both = history.filter(F.col("date") <= cutoff).select(*fed.columns).unionByName(fed).join(fed.select("sku_code").distinct(), "sku_code", "left_semi")
+    daily = drift.with_day_labels(both.groupBy("date", "sku_code", "temp_category").agg(F.sum("daily_boxes").alias("daily_boxes")))
+    expected = drift.distance_to_own_centre(features.sku_features(daily), spark.createDataFrame([held["stats"]]), held["centroids"], model.read()).collect()
+    assert {r.sku_code: r.distance for r in expected} == pytest.approx({s: r.distance for s, r in last.items()})
+    assert all(r.drifted == (r.distance > held["threshold"]) for r in last.values())
 
 
 def test_report_text_file_keeps_line_order(spark, data_root):
