@@ -35,6 +35,7 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _SIGN = re.compile(r"[0-9@+]")
 _TOKEN = re.compile(r"\S+")
+_HEX = re.compile(r"[0-9A-Fa-f]{0,4}")
 _CONTEXT = 2
 
 
@@ -89,7 +90,9 @@ def _features(token: str) -> tuple[str, ...]:
     marks = "".join(sorted(set(re.sub(r"[\w]", "", core))))
     size = "many" if len(digits) > 19 else str(len(digits))
     check = f"check={passes_checksum(digits)}" if len(digits) >= 13 else "check=no"
-    return ("any", f"shape={shape[:24]}", f"marks={marks}", f"digits={size}", f"{marks}/{size}", check, f"{check}/{shape[:24]}")
+    groups = core.split(":")
+    colons = "none" if len(groups) == 1 else f"{min(len(groups), 9)}{'::' in core}{all(_HEX.fullmatch(g) for g in groups)}"
+    return ("any", f"colons={colons}", f"ends={core[:1] == '0'}/{size}", f"shape={shape[:24]}", f"marks={marks}", f"digits={size}", f"{marks}/{size}", check, f"{check}/{shape[:24]}")
 
 
 class Tagger(NamedTuple):
