@@ -92,7 +92,7 @@ def _features(token: str) -> tuple[str, ...]:
     check = f"check={passes_checksum(digits)}" if len(digits) >= 13 else "check=no"
     groups = core.split(":")
     colons = "none" if len(groups) == 1 else f"{min(len(groups), 9)}{'::' in core}{all(_HEX.fullmatch(g) for g in groups)}"
-    return ("any", f"colons={colons}", f"ends={core[:1] == '0'}/{size}", f"shape={shape[:24]}", f"marks={marks}", f"digits={size}", f"{marks}/{size}", check, f"{check}/{shape[:24]}")
+    return ("any", f"colons={colons}", f"ends={core[:1] == '0'}/{size}", f"shape={shape[:24]}", f"marks={marks}", f"digits={size}/{len(groups) > 1}", f"{marks}/{size}", check, f"{check}/{shape[:24]}")
 
 
 class Tagger(NamedTuple):
