@@ -192,6 +192,16 @@ def test_top_skus_match_brute_force_on_random_spans(spark):
     assert got == exp
 
 
+def test_top_skus_tie_where_decimal_quantities_add_up_alike(spark):
+    day = dt.date(2024, 1, 1)
+    # Made-up ledger rows: both SKUs received 0.3.
+    rows = [(day, 1, 0.3, "C"), (day, 2, 0.1, "C"), (day + dt.timedelta(days=1), 2, 0.2, "C")]
+    inbound = spark.createDataFrame(rows, "date date, sku_code bigint, in_qty double, in_cntr string")
+    per = spark.createDataFrame([("p", "range", day, day + dt.timedelta(days=9), "x")], "period_id string, kind string, start_date date, end_date date, description string")
+    got = periods.period_top_skus(inbound, None, per).orderBy("rank").collect()
+    assert [(r.sku_code, r.qty) for r in got] == [(1, 0.3), (2, 0.3)]
+
+
 def _pandas_context(folder: str) -> dict:
     """Every period's context document rebuilt with pandas from the stated rules."""
     import math
