@@ -41,3 +41,8 @@ def test_forecasts_share_one_shuffle_by_sku(spark, data_root):
 def test_features_single_shuffle_by_sku(spark, data_root):
     plan = _plan(jobs.sku_features(spark, f"{data_root}/sf0.001"))
     assert plan.count("hashpartitioning(sku_code") == 1
+
+
+def test_period_rows_use_the_whole_cluster_however_small_the_ledger(spark, data_root):
+    rows = jobs.period_rows(spark, f"{data_root}/sf0.001")
+    assert rows.rdd.getNumPartitions() >= 4 * spark.sparkContext.defaultParallelism
