@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse.functions.calendar import with_day_labels
-from stockpulse.operators.demand import DAILY_COLUMNS, daily_demand
+from stockpulse.operators.demand import DAILY_COLUMNS, scoped_demand
 from stockpulse.operators.prepare import prepare_shipments
 from stockpulse.plans import jobs
 from stockpulse.session import scratch_path
@@ -157,17 +157,19 @@ def apply_shipment_files(spark: SparkSession, raw: DataFrame, root: str) -> Mont
     prep.quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("src_file").parquet(
         f"{table.root}/quarantine"
     )
-    prepared = prep.rows.checkpoint(eager=True)
+    # One pass adds up every file's daily rows, in a folder per file, so that a merge reads no other file's rows.
+    by_file = scoped_demand(prep.rows)
+    path = scratch_path(spark, "daily-by-file")
+    by_file.repartition("src_file", "date").write.partitionBy("src_file").parquet(path)
+    by_file = spark.read.schema(by_file.schema).parquet(path)
     for name in pending:
         st = table.state()
         if name in st["applied"]:
             continue
-        # One file's daily rows: small, and cheap to recompute if lost.
-        batch = daily_demand(prepared.filter(F.col("src_file") == name)).persist()
+        batch = by_file.filter(F.col("src_file") == name)
         touched = sorted(r[0] for r in batch.select(F.date_format("date", "yyyy-MM")).distinct().collect())
         merged = merge_daily(table.read(touched), batch)
         table.commit_months(merged, touched, applied=st["applied"] + [name])
-        batch.unpersist()
     return table
 
 
