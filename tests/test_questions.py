@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockpulse.operators import periods, questions
 from stockpulse.plans import jobs
@@ -295,3 +296,24 @@ def test_context_reads_each_ledger_once(spark, data_root):
         counted(ledgers["inbound"], read["inbound"]), None, counted(ledgers["outbound"], read["outbound"]), jobs.report_periods(spark, folder))
     assert context.collect()
     assert {name: seen.value for name, seen in read.items()} == {name: rows.count() for name, rows in ledgers.items()}
+
+
+def test_approximate_counts_of_all_spans_match_the_exact_ones(spark):
+    # Receipts made up for the test: every span of 21 days with gaps between them.
+    first = dt.date(2024, 1, 1)
+    days = [first + dt.timedelta(days=d) for d in range(30) if d % 3]
+    rows = [(day, 10 * (i // 2) + j, f"C{i * j % 7}", 1.0) for i, day in enumerate(days) for j in range(1 + i % 4)]
+    inbound = spark.createDataFrame(rows, "date date, sku_code bigint, in_cntr string, in_qty double")
+    spans = [(first + dt.timedelta(days=a), first + dt.timedelta(days=b)) for a in range(-1, 31) for b in range(a, 32)]
+    log = spark.createDataFrame([(str(i), "range", *span, "") for i, span in enumerate(spans)], "period_id string, kind string, start_date date, end_date date, description string")
+    got = {r.period_id: tuple(r)[1:] for r in periods.approx_period_distinct_counts(inbound, log).collect()}
+    for i, (start, end) in enumerate(spans):
+        own = [r for r in rows if start <= r[0] <= end]
+        assert got[str(i)] == (len(own), len({r[1] for r in own}), len({r[2] for r in own})), (start, end)
+    sketches = periods._half_sketches(_one_sketch_a_day(spark, 1000))
+    # Ten levels and the days themselves, where one row for each pair of days would be 500,500.
+    assert sketches.count() == 11_000
+
+
+def _one_sketch_a_day(spark, n: int):
+    return spark.range(1, n + 1).groupBy(F.col("id").cast("int").alias("day")).agg(F.hll_sketch_agg("id").alias("sketch"))
