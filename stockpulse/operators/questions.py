@@ -37,27 +37,18 @@ def flag_warehouse_questions(questions: DataFrame) -> DataFrame:
     return questions.select("question_id", hit.alias("is_warehouse"))
 
 
-def _numbers(phrase: str, n: int) -> list[Column]:
-    """The first ``n`` numbers of a phrase in the text; NULL for one that is left out."""
-    return [F.regexp_extract("text", phrase, i + 1).try_cast("int") for i in range(n)]
-
-
 def _date(year: Column, month: Column, day: Column) -> Column:
     """The date, or NULL where the calendar has no such day."""
-    return F.try_to_date(F.format_string("%04d-%02d-%02d", year, month, day), "yyyy-MM-dd")
-
-
-def _period(kind: str, start: Column, end: Column, phrase: str = "", label: Column | None = None) -> Column:
-    """A period, or an invalid one described by its phrase where a day does not exist."""
-    exists = start.isNotNull() & end.isNotNull()
-    return F.struct(
-        F.when(exists, kind).otherwise("invalid").alias("kind"),
-        F.when(exists, start).alias("start_date"),
-        F.when(exists, end).alias("end_date"),
-        F.when(exists, F.lit(None).cast("string") if label is None else label)
-        .otherwise(F.trim(F.regexp_extract("text", phrase, 0)))
-        .alias("description"),
-    )
+    first = F.make_date(F.when(year >= 1, year), F.when(month.between(1, 12), month), F.lit(1))
+    date = F.date_add(first, day - 1)
+    return F.when(F.month(date) == month, date)
+
+
+def _form(name: str, phrase: str = "", numbers: tuple[str, ...] = ()) -> Column:
+    """How a text names its period, with the phrase and the numbers in it; NULL for a number that is left out."""
+    groups = {n: F.regexp_extract("text", phrase, i + 1).try_cast("int") for i, n in enumerate(numbers)}
+    none = F.lit(None).cast("int")
+    return F.struct(F.lit(name).alias("form"), F.regexp_extract("text", phrase, 0).alias("phrase"), *[groups.get(n, none).alias(n) for n in ("y", "m1", "d1", "m2", "d2")])
 
 
 def _says(*words: str) -> Column:
@@ -80,40 +71,53 @@ def question_periods(questions: DataFrame, default_year: int | None = None) -> D
     year in which the question was asked. Days that do not exist give kind ``invalid``; a reversed range stays a
     range and matches nothing.
     """
-    asked, text = F.col("asked_on").cast("date"), F.col("text")
-    year = F.coalesce(*_numbers(YEAR, 1), F.year(asked) if default_year is None else F.lit(default_year))
-    today, yesterday = _period("day", asked, asked), _period("day", F.date_sub(asked, 1), F.date_sub(asked, 1))
-    week = _period("week", F.date_sub(asked, 6), asked)
-
-    m1, d1, m2, d2 = _numbers(RANGE, 4)
-    label = F.when(m2.isNull(), F.format_string("%d월 %d일부터 %d일까지", m1, d1, d2)).otherwise(
-        F.format_string("%d월 %d일부터 %d월 %d일까지", m1, d1, m2, d2)
-    )
-    days = _period("range", _date(year, m1, d1), _date(year, F.coalesce(m2, m1), d2), RANGE, label)
-    m1, d1, m2, d2 = _numbers(SLASHED_RANGE, 4)
-    label = F.format_string("%d/%d ~ %d/%d", m1, d1, m2, d2)
-    slashed_days = _period("range", _date(year, m1, d1), _date(year, m2, d2), SLASHED_RANGE, label)
-    (month,) = _numbers(WHOLE_MONTH, 1)
-    first = _date(year, month, F.lit(1))
-    whole_month = _period("range", first, F.last_day(first), WHOLE_MONTH, F.format_string("%d년 %d월 전체", year, month))
-
-    def one_day(phrase: str, date: Column) -> Column:
-        return _period("day", date, date, phrase)
-
+    text = F.col("text")
+    span, day = ("m1", "d1", "m2", "d2"), ("m1", "d1")
     found = (
-        F.when(_says("오늘", "today"), today)
-        .when(_says("어제", "yesterday"), yesterday)
-        .when(_says("일주일", "week"), week)
-        .when(text.rlike(RANGE), days)
-        .when(text.rlike(SLASHED_RANGE), slashed_days)
-        .when(text.rlike(MONTH_DAY), one_day(MONTH_DAY, _date(year, *_numbers(MONTH_DAY, 2))))
-        .when(text.rlike(WHOLE_MONTH), whole_month)
-        .when(text.rlike(FULL_DATE), one_day(FULL_DATE, _date(*_numbers(FULL_DATE, 3))))
-        .when(text.rlike(SLASHED_DAY), one_day(SLASHED_DAY, _date(year, *_numbers(SLASHED_DAY, 2))))
-        .when(text.rlike(SEVEN_DAYS), week)
-        .otherwise(today)
+        F.when(_says("오늘", "today"), _form("today"))
+        .when(_says("어제", "yesterday"), _form("yesterday"))
+        .when(_says("일주일", "week"), _form("week"))
+        .when(text.rlike(RANGE), _form("range", RANGE, span))
+        .when(text.rlike(SLASHED_RANGE), _form("slashed range", SLASHED_RANGE, span))
+        .when(text.rlike(MONTH_DAY), _form("day", MONTH_DAY, day))
+        .when(text.rlike(WHOLE_MONTH), _form("month", WHOLE_MONTH, ("m1",)))
+        .when(text.rlike(FULL_DATE), _form("full date", FULL_DATE, ("y", "m1", "d1")))
+        .when(text.rlike(SLASHED_DAY), _form("day", SLASHED_DAY, day))
+        .when(text.rlike(SEVEN_DAYS), _form("week"))
+        .otherwise(_form("today"))
+    )
+    named = F.regexp_extract("text", YEAR, 1).try_cast("int").alias("named")
+    # inline reads every text once. As plain columns, its expressions would be repeated wherever a number is used.
+    read = questions.select("question_id", F.col("asked_on").cast("date").alias("asked"), F.inline(F.array(F.struct(named, found.alias("f")))))
+    read = read.select("question_id", "asked", "named", "f.*")
+
+    form, asked, m1, d1, m2, d2 = (F.col(c) for c in ("form", "asked", "m1", "d1", "m2", "d2"))
+    year = F.when(form == "full date", F.col("y")).otherwise(F.coalesce("named", F.year(asked) if default_year is None else F.lit(default_year)))
+    month = _date(year, m1, F.lit(1))
+    start = (
+        F.when(form == "today", asked).when(form == "yesterday", F.date_sub(asked, 1)).when(form == "week", F.date_sub(asked, 6))
+        .when(form == "month", month).otherwise(_date(year, m1, d1))
     )
-    return questions.select("question_id", found.alias("p")).select("question_id", "p.*").withColumn("period_id", period_key())
+    end = (
+        F.when(form == "week", asked).when(form == "month", F.last_day(month))
+        .when(form.isin("range", "slashed range"), _date(year, F.coalesce(m2, m1), d2)).otherwise(start)
+    )
+    label = (
+        F.when(form == "month", F.format_string("%d년 %d월 전체", year, m1))
+        .when(form == "slashed range", F.format_string("%d/%d ~ %d/%d", m1, d1, m2, d2))
+        .when((form == "range") & m2.isNull(), F.format_string("%d월 %d일부터 %d일까지", m1, d1, d2))
+        .when(form == "range", F.format_string("%d월 %d일부터 %d월 %d일까지", m1, d1, m2, d2))
+    )
+    kind = F.when(form == "week", "week").when(form.isin("month", "range", "slashed range"), "range").otherwise("day")
+    # A phrase that names no real day describes an invalid period.
+    exists = F.col("start").isNotNull() & F.col("end").isNotNull()
+    return read.select("question_id", kind.alias("kind"), start.alias("start"), end.alias("end"), label.alias("label"), "phrase").select(
+        "question_id",
+        F.when(exists, F.col("kind")).otherwise("invalid").alias("kind"),
+        F.when(exists, F.col("start")).alias("start_date"),
+        F.when(exists, F.col("end")).alias("end_date"),
+        F.when(exists, F.col("label")).otherwise(F.trim("phrase")).alias("description"),
+    ).withColumn("period_id", period_key())
 
 
 def period_key() -> Column:

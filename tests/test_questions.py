@@ -298,6 +298,13 @@ def test_context_reads_each_ledger_once(spark, data_root):
     assert {name: seen.value for name, seen in read.items()} == {name: rows.count() for name, rows in ledgers.items()}
 
 
+def test_a_question_is_read_once_for_its_period(spark):
+    # A chat question made up for the test.
+    q = spark.createDataFrame([(1, "6월 1일~15일 입고", ASKED)], "question_id bigint, text string, asked_on date")
+    plan = questions.question_periods(q)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract(") < 40
+
+
 def test_approximate_counts_of_all_spans_match_the_exact_ones(spark):
     # Receipts made up for the test: every span of 21 days with gaps between them.
     first = dt.date(2024, 1, 1)
