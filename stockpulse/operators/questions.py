@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockpulse.operators.periods import period_context
+from stockpulse.operators.periods import many_tasks, period_context
 
 # Warehouse keywords: outbound, order, delivery, inventory, inbound, anomaly, status, check.
 WAREHOUSE_KEYWORDS = ["출고", "주문", "배송", "재고", "입고", "이상", "현황", "확인"]
@@ -161,15 +161,14 @@ def answer_questions(
     periods = question_periods(asked.select("question_id", "text", "asked_on"), default_year).checkpoint(eager=True)
     distinct = periods.select("period_id", "kind", "start_date", "end_date", "description").distinct()
     ctx = period_context(inbound, inventory, outbound, distinct)
-    with_ctx = periods.select("question_id", "period_id").join(ctx, "period_id")
-    out = q.join(with_ctx, "question_id", "left")
-    flagged = F.col("is_warehouse")
-    return out.select(
-        "question_id",
-        "is_warehouse",
-        F.when(flagged, F.col("period_id")).alias("period_id"),
-        F.when(flagged, F.col("context")).alias("context"),
-        F.when(flagged, build_prompt(F.col("text"), F.col("context"))).otherwise(F.col("text")).alias("prompt"),
+    # The documents are far longer than the questions: they meet last, so that no other shuffle carries them.
+    # The result is far larger than what is joined, so the number of tasks is fixed: sized by their input, a few would write it.
+    of_question = asked.join(periods.select("question_id", "period_id"), "question_id")
+    tasks = many_tasks(questions)
+    grounded = of_question.repartition(tasks, "period_id").join(ctx.repartition(tasks, "period_id"), "period_id")
+    others = q.filter(~F.coalesce("is_warehouse", F.lit(False)))
+    return grounded.select("question_id", "is_warehouse", "period_id", "context", build_prompt(F.col("text"), F.col("context")).alias("prompt")).unionByName(
+        others.select("question_id", "is_warehouse", *[F.lit(None).cast("string").alias(c) for c in ("period_id", "context")], F.col("text").alias("prompt"))
     )
 
 

@@ -305,6 +305,13 @@ def test_a_question_is_read_once_for_its_period(spark):
     assert plan.count("regexp_extract(") < 40
 
 
+def test_documents_travel_once_per_period(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    plan = jobs.grounded_prompts(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    last_join = next(line for line in plan.splitlines() if " Join " in line)
+    assert "period_id" in last_join and "question_id" not in last_join
+
+
 def test_approximate_counts_of_all_spans_match_the_exact_ones(spark):
     # Receipts made up for the test: every span of 21 days with gaps between them.
     first = dt.date(2024, 1, 1)
