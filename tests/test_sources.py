@@ -86,3 +86,18 @@ def test_question_run_rerun_adds_nothing(spark, data_root):
     second = batch.question_answer_run(spark, *args)
     assert second.count() == first == jobs.question_log(spark, folder).count()
     assert second.select("question_id").distinct().count() == first
+
+
+def test_parsers_stay_short(spark):
+    """Each parser names its input once, so that its generated code stays small enough to be compiled."""
+    from stockpulse.functions.text import parse_day, parse_decimal, strip_space
+
+    # Made-up texts.
+    texts = ["　2024.01.05\t", "2024-01-05 10:00:00", "2024.02.30", " 6 ", "-.5", "1,200", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select(parse_day("t").cast("string"), parse_decimal("t"), strip_space("t")).collect()
+    assert [tuple(r) for r in got] == [
+        ("2024-01-05", None, "2024.01.05"), ("2024-01-05", None, texts[1]), (None, None, texts[2]), (None, 6.0, "6"),
+        (None, -0.5, "-.5"), (None, None, "1,200"), (None, None, ""), (None, None, None)]
+    for parser in (parse_day, parse_decimal, strip_space):
+        assert df.select(parser("t"))._jdf.queryExecution().analyzed().toString().split("\n")[0].count("t#") == 1
