@@ -101,3 +101,15 @@ def test_parsers_stay_short(spark):
         (None, -0.5, "-.5"), (None, None, "1,200"), (None, None, ""), (None, None, None)]
     for parser in (parse_day, parse_decimal, strip_space):
         assert df.select(parser("t"))._jdf.queryExecution().analyzed().toString().split("\n")[0].count("t#") == 1
+
+
+def test_quality_report_shuffles_no_text_but_the_file(spark):
+    from stockpulse.operators.prepare import shipment_quality_report
+
+    # Made-up rows: two copies, and two rows that differ only in where a null stands.
+    rows = [("2024.01.05", 1, "a", "2", None, "x", "shipment_202401.csv")] * 2 + [
+        ("2024.01.05", 1, "a", "2", "x", None, "shipment_202401.csv"), ("2023.12.31", None, " ", "12d", None, None, "shipment_202401.csv")]
+    report = shipment_quality_report(spark.createDataFrame(rows, "date string, sku_code bigint, degr string, box_qty string, doc_no string, remark string, src_file string"))
+    assert tuple(report.first()) == ("shipment_202401.csv", 4, 1, 0, 1, 1, 0, 1, 1)
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert "remark" not in plan.split("RepartitionByExpression")[0] and "RepartitionByExpression" in plan
