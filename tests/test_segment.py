@@ -238,3 +238,15 @@ def test_migration_names_the_months_that_change_cluster(spark):
     centres = [[b if f == "mean_demand" else 0.0 for f in segment.FEATS] for b in (10.0, 100.0)]
     got = segment.cluster_migration(daily, stats, centres).collect()
     assert [tuple(r) for r in got] == [(1, "2024-02", 0, 1)]
+
+
+def test_each_pair_of_blocks_meets_once(spark):
+    x = _vectors(spark, np.random.default_rng(5).normal(size=(700, 7))).withColumn("cluster", F.lit(0))
+    met = [frozenset((r.block, r.other_block)) for r in segment.block_pairs(x).select("block", "other_block").collect()]
+    blocks = len(frozenset().union(*met))
+    assert blocks == 4 and len(met) == len(set(met)) == blocks * (blocks + 1) // 2
+
+
+def test_equal_vectors_have_no_silhouette(spark):
+    x = _vectors(spark, [[0.1, 0.2, 0.3, 50.7, 0, 0, 0]] * 6).withColumn("cluster", (F.col("sku_code") % 2).cast("int"))
+    assert {r.silhouette for r in segment.silhouette_scores(x).collect()} == {0.0}
