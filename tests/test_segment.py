@@ -250,3 +250,10 @@ def test_each_pair_of_blocks_meets_once(spark):
 def test_equal_vectors_have_no_silhouette(spark):
     x = _vectors(spark, [[0.1, 0.2, 0.3, 50.7, 0, 0, 0]] * 6).withColumn("cluster", (F.col("sku_code") % 2).cast("int"))
     assert {r.silhouette for r in segment.silhouette_scores(x).collect()} == {0.0}
+
+
+def test_fits_of_several_k_equal_single_fits(spark):
+    x = _vectors(spark, np.random.default_rng(6).normal(size=(80, 7)))
+    several = segment.kmeans_fits(x, [2, 3], n_init=3)
+    for k in (2, 3):
+        assert sorted(map(tuple, several[k].collect())) == sorted(map(tuple, segment.kmeans_fit(x, k, n_init=3).collect()))
