@@ -6,6 +6,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from stockpulse import session
 from stockpulse.operators import periods, questions
 from stockpulse.plans import jobs
 
@@ -298,6 +299,19 @@ def test_context_reads_each_ledger_once(spark, data_root):
     assert {name: seen.value for name, seen in read.items()} == {name: rows.count() for name, rows in ledgers.items()}
 
 
+def test_context_stores_each_ledger_row_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "checkpoint_root", lambda _: str(tmp_path))
+    # Receipts made up for the test: every row has a SKU and a container of its own.
+    inbound = spark.range(3000).selectExpr(
+        "date_add(date'2024-01-01', cast(id % 3 as int)) date", "id sku_code", "1.0D in_qty", "concat('C', id) in_cntr")
+    per = spark.createDataFrame([("p", "range", dt.date(2024, 1, 1), dt.date(2024, 1, 2), "x")],
+                                "period_id string, kind string, start_date date, end_date date, description string")
+    doc = json.loads(periods.period_context(inbound, None, None, per).collect()[0].context)
+    assert (doc["inbound"]["total_records"], doc["inbound"]["unique_skus"], doc["inbound"]["unique_containers"]) == (2000, 2000, 2000)
+    kept = sum(spark.read.parquet(str(folder)).count() for folder in tmp_path.iterdir())
+    assert 3000 <= kept < 3100
+
+
 def test_a_question_is_read_once_for_its_period(spark):
     # A chat question made up for the test.
     q = spark.createDataFrame([(1, "6월 1일~15일 입고", ASKED)], "question_id bigint, text string, asked_on date")

@@ -39,3 +39,12 @@ def test_sums_that_are_equal_as_decimals_tie(spark):
     spans = spark.createDataFrame([(1, 2), (3, 3)], "first int, last int")
     got = span_tops.top_sums(rows, spans, 2).orderBy("first", "rank").collect()
     assert [(r["first"], r["rank"], r["key"], r["value"]) for r in got] == [(1, 1, 1, 0.3), (1, 2, 2, 0.3), (3, 1, 3, 9.0)]
+
+
+def test_each_span_counts_its_keys_over_all_blocks(spark, monkeypatch):
+    monkeypatch.setattr(span_tops, "ROWS", 50)
+    # Every key has three rows on its day.
+    rows = spark.range(300).selectExpr("cast(1 + id % 2 as int) day", "id % 100 key", "cast(id % 100 as double) value")
+    spans = spark.createDataFrame([(1, 1), (1, 2), (2, 2)], "first int, last int")
+    got = span_tops.top_sums(rows, spans, 1, size=150_000).orderBy("first", "last").collect()
+    assert [(r["first"], r["last"], r["key"], r["value"], r["keys"]) for r in got] == [(1, 1, 98, 294.0, 50), (1, 2, 99, 297.0, 100), (2, 2, 99, 297.0, 50)]
